@@ -394,3 +394,125 @@ def order_channel_merge(spark: SparkSession, base: str, channels: tuple[str, ...
     o = T.created_order_records(rec).where(F.col("channel").isin(*channels))
     return o.select("order_id", "channel", F.col("partition").alias("src_partition"),
                     F.col("offset").alias("src_offset"))
+
+
+# Reference SQL (DuckDB) for some of the jobs above; tests compare the jobs with it.
+# CREATED_ORDERS_SQL defines view-like CTEs ``orders_created`` and ``order_items``.
+CREATED_ORDERS_SQL = """
+WITH raw AS (
+  SELECT "partition", "offset", try(decode(value)) AS txt FROM topic_records WHERE topic = 'orders'
+), parsed AS (
+  SELECT "partition", "offset", txt::JSON AS j FROM raw
+  WHERE json_valid(txt) AND ltrim(txt) LIKE '{%'
+), created AS (
+  SELECT "partition", "offset",
+         json_extract_string(j, '$.orderId') AS order_id,
+         json_extract_string(j, '$.userId') AS user_id,
+         json_extract_string(j, '$.productId') AS product_id,
+         TRY_CAST(json_extract_string(j, '$.quantity') AS DOUBLE) AS quantity,
+         TRY_CAST(json_extract_string(j, '$.price') AS DOUBLE) AS price,
+         make_timestamp(TRY_CAST(json_extract_string(j, '$.orderTime') AS BIGINT) * 1000) AS order_time,
+         TRY_CAST(json_extract_string(j, '$.totalAmount') AS DOUBLE) AS total_amount,
+         json_extract_string(j, '$.customerTier') AS customer_tier,
+         json_extract_string(j, '$.channel') AS channel,
+         json_extract_string(j, '$.expressShipping') = 'true' AS express,
+         json_extract(j, '$.items') AS items
+  FROM parsed WHERE json_extract_string(j, '$.eventType') = 'ORDER_CREATED'
+), orders_created AS (
+  SELECT * FROM created WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY "partition", "offset") = 1
+), order_items AS (
+  SELECT o.order_id, o.order_time, e.pos - 1 AS position,
+         json_extract_string(e.it, '$.productId') AS product_id,
+         TRY_CAST(json_extract_string(e.it, '$.quantity') AS DOUBLE) AS quantity,
+         TRY_CAST(json_extract_string(e.it, '$.price') AS DOUBLE) AS price
+  FROM orders_created o,
+       LATERAL (SELECT unnest(json_extract(o.items, '$[*]')) AS it,
+                       generate_subscripts(json_extract(o.items, '$[*]'), 1) AS pos) e
+)
+"""
+
+HOURLY_ORDER_SALES_SQL = CREATED_ORDERS_SQL + """
+SELECT time_bucket(INTERVAL 1 HOUR, order_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, order_time) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS order_count, sum(quantity * price) AS total_amount, avg(quantity * price) AS avg_amount
+FROM orders_created WHERE order_time IS NOT NULL GROUP BY 1, 2
+"""
+
+ORDER_VALUE_CLASS_SQL = CREATED_ORDERS_SQL + """
+SELECT user_id, order_id, quantity * price AS amount,
+       CASE WHEN quantity * price > 1000 THEN 'HIGH' WHEN quantity * price > 100 THEN 'MEDIUM' ELSE 'LOW' END
+         AS value_class,
+       quantity * price * 0.1 AS tax, quantity * price + quantity * price * 0.1 AS total
+FROM orders_created
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = CREATED_ORDERS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, product_id) AS INTEGER) AS rank,
+       product_id, revenue, order_count
+FROM (SELECT product_id, sum(quantity * price) AS revenue, count(DISTINCT order_id) AS order_count
+      FROM order_items WHERE product_id IS NOT NULL GROUP BY product_id)
+ORDER BY revenue DESC NULLS LAST, product_id LIMIT 10
+"""
+
+GLOBAL_ORDER_KPIS_SQL = CREATED_ORDERS_SQL + """
+SELECT count(*) AS total_orders, count(DISTINCT user_id) AS distinct_customers,
+       count(*) FILTER (WHERE total_amount > 1000) AS high_value_orders,
+       count(*) FILTER (WHERE express) AS express_orders,
+       sum(total_amount) AS total_revenue
+FROM orders_created
+"""
+
+LARGE_ORDERS_VS_AVERAGE_SQL = CREATED_ORDERS_SQL + """
+SELECT order_id, user_id, quantity * price AS amount, a AS avg_amount, quantity * price / a AS ratio
+FROM orders_created, (SELECT avg(quantity * price) AS a FROM orders_created)
+WHERE quantity * price > 3 * a
+"""
+
+CART_ABANDONMENT_SQL = CREATED_ORDERS_SQL + """
+, carts AS (
+  SELECT DISTINCT txt FROM (SELECT try(decode(value)) AS txt FROM topic_records WHERE topic = 'cart-events')
+  WHERE json_valid(txt) AND ltrim(txt) LIKE '{%'
+), adds AS (
+  SELECT DISTINCT json_extract_string(txt::JSON, '$.userId') AS user_id,
+         json_extract_string(txt::JSON, '$.productId') AS product_id,
+         make_timestamp(TRY_CAST(json_extract_string(txt::JSON, '$.ts') AS BIGINT) * 1000) AS add_time
+  FROM carts WHERE json_extract_string(txt::JSON, '$.action') = 'add'
+), covered AS (
+  SELECT user_id, product_id, order_time FROM orders_created
+  UNION SELECT o.user_id, i.product_id, o.order_time FROM orders_created o JOIN order_items i USING (order_id)
+)
+SELECT user_id, product_id, add_time FROM adds a
+WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM covered c WHERE c.user_id = a.user_id AND c.product_id = a.product_id
+    AND c.order_time BETWEEN a.add_time AND a.add_time + INTERVAL 1 HOUR)
+"""
+
+ORDER_SHIPMENT_JOIN_SQL = CREATED_ORDERS_SQL + """
+, ships AS (
+  SELECT DISTINCT txt FROM (SELECT try(decode(value)) AS txt FROM topic_records WHERE topic = 'shipping-events')
+  WHERE json_valid(txt) AND ltrim(txt) LIKE '{%'
+), s AS (
+  SELECT json_extract_string(txt::JSON, '$.orderId') AS order_id,
+         make_timestamp(TRY_CAST(json_extract_string(txt::JSON, '$.ts') AS BIGINT) * 1000) AS ship_time,
+         json_extract_string(txt::JSON, '$.shippingMethod') AS shipping_method,
+         TRY_CAST(json_extract_string(txt::JSON, '$.shippingCost') AS DOUBLE) AS shipping_cost
+  FROM ships WHERE json_extract_string(txt::JSON, '$.eventType') = 'SHIPPING_INITIATED'
+)
+SELECT o.order_id, o.order_time, s.ship_time, s.shipping_method, s.shipping_cost
+FROM orders_created o JOIN s ON o.order_id = s.order_id
+ AND s.ship_time BETWEEN o.order_time - INTERVAL 5 MINUTE AND o.order_time + INTERVAL 5 MINUTE
+"""
+
+DAILY_REVENUE_TREND_SQL = CREATED_ORDERS_SQL + """
+, d AS (SELECT CAST(order_time AS DATE) AS day, count(*) AS orders, coalesce(sum(total_amount), 0) AS revenue
+        FROM orders_created WHERE order_time IS NOT NULL GROUP BY 1),
+spine AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d),
+f AS (SELECT s.day, coalesce(d.orders, 0) AS orders, coalesce(d.revenue, 0.0) AS revenue
+      FROM spine s LEFT JOIN d USING (day))
+SELECT day, orders, revenue,
+       sum(revenue) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative,
+       revenue - lag(revenue) OVER (ORDER BY day) AS derivative,
+       avg(revenue) OVER (ORDER BY day ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS moving_avg
+FROM f
+"""
