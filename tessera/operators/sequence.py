@@ -46,3 +46,16 @@ def prior_max(df: DataFrame, keys: Sequence[str], order: str, value: str, out: s
     return (b.join(base, [*keys, "_blk"])
              .withColumn(out, F.greatest(F.col("_before"), inner))
              .drop("_blk", "_before"))
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
+                  block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Inclusive running sum of ``value`` by ``order`` within ``keys`` (``order`` unique per key)."""
+    b = _blocked(df, order, block)
+    sums = b.groupBy(*keys, "_blk").agg(F.sum(value).alias("_s"))
+    wb = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    base = sums.select(*keys, "_blk", F.coalesce(F.sum("_s").over(wb), F.lit(0)).alias("_before"))
+    w = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (b.join(base, [*keys, "_blk"])
+             .withColumn(out, F.col("_before") + F.sum(value).over(w))
+             .drop("_blk", "_before"))
