@@ -8,3 +8,11 @@ hold the named jobs built from them.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions of this library that run on executors (fold steps, the few
+# pandas UDFs) are shipped by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,17 +13,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
-import sys
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-# Ship this library's step functions to Python workers by value, so executors
-# need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules["tessera"])
-
 Step = Callable[[Any, dict], tuple[Any, dict | None]]
 
 

@@ -12,6 +12,7 @@ import datetime
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tessera.functions import text as X
 from tessera.operators.scoring import bm25, postings, top_k
@@ -111,7 +112,7 @@ def phrase_search(spark: SparkSession, base: str) -> DataFrame:
     return phrase_matches(q, d)
 
 
-@F.pandas_udf("int")
+@F.pandas_udf(IntegerType())
 def _osa(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([X.osa_distance(x, y) for x, y in zip(a, b)], dtype="int32")
 
