@@ -36,3 +36,21 @@ def matrix_stats(df: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 def customer_matrix_stats(spark: SparkSession, base: str) -> DataFrame:
     """Moments, covariance and correlation of customer features."""
     return matrix_stats(read_table(spark, base, "customer_profiles"), MATRIX_FIELDS)
+
+
+def row_security(df: DataFrame, entitlements: DataFrame, attribute: str) -> DataFrame:
+    """Rows each principal may see: those whose ``attribute`` equals the principal's attribute value.
+
+    ``entitlements`` holds (principal, value); the result is an extract, it
+    enforces nothing by itself.
+    """
+    return entitlements.join(df, entitlements["value"] == df[attribute]).drop("value")
+
+
+def row_security_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Customer rows visible to each regional analyst role, the role templated on the region attribute."""
+    c = read_table(spark, base, "customer_profiles")
+    roles = c.select(F.col("region").alias("value")).where(F.col("value").isNotNull()).distinct().withColumn(
+        "principal", F.concat(F.lit("analyst-"), F.col("value")))
+    out = row_security(c, roles, "region")
+    return out.select("principal", "customer_id", "region", "plan", "tenure_months", "monthly_spend", "orders_90d")

@@ -516,3 +516,19 @@ SELECT day, orders, revenue,
        avg(revenue) OVER (ORDER BY day ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS moving_avg
 FROM f
 """
+
+
+def sound_alike_users(users: DataFrame) -> DataFrame:
+    """Users whose names share a Soundex code with other users, with the size of that group.
+
+    Group sizes come from an aggregation joined back, so no pairs are formed.
+    """
+    u = users.where(F.col("username").isNotNull()).withColumn("phonetic_code", F.soundex("username"))
+    sizes = u.groupBy("phonetic_code").agg(F.count(F.lit(1)).alias("n"))
+    return u.join(sizes, "phonetic_code").where(F.col("n") > 1).select(
+        "user_id", "username", "phonetic_code", (F.col("n") - 1).alias("sound_alike_users"))
+
+
+def phonetic_name_match(spark: SparkSession, base: str) -> DataFrame:
+    """Current customers whose names sound alike (same Soundex code)."""
+    return sound_alike_users(current_users(T.topic_records(spark, base)))

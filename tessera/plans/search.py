@@ -307,3 +307,79 @@ def product_facets(spark: SparkSession, base: str, top_brands: int = 20) -> Data
     w = Window.partitionBy("facet").orderBy(F.col("count").desc(), "value")
     c = c.withColumn("rk", F.row_number().over(w))
     return c.where((F.col("facet") != "brand") | (F.col("rk") <= top_brands)).select("facet", "value", "count")
+
+
+def highlight(text: Column, tokens: Column, pre: str = "<em>", post: str = "</em>", fragments: int = 2,
+              size: int = 150) -> Column:
+    """Up to ``fragments`` sentences of ``text`` holding a query token, matches wrapped in tags.
+
+    Sentences without a match are skipped; fragments are cut to ``size`` characters.
+    """
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])("), F.array_join(tokens, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    sentences = F.split(X.strip_html(F.coalesce(text, F.lit(""))), r"(?<=[.!?])\s+")
+    hits = F.filter(sentences, lambda s: F.regexp_like(s, pattern))
+    return F.transform(F.slice(hits, 1, fragments), lambda s: F.regexp_replace(
+        F.substring(s, 1, size), pattern, F.lit(f"{pre}$1{post}")))
+
+
+def highlight_snippets(spark: SparkSession, base: str, hits: int = 3) -> DataFrame:
+    """Tagged description fragments around query matches for the top BM25 hits of each query."""
+    q = queries(spark, base)
+    p = products(spark, base)
+    top = top_k(bm25(query_terms(q), product_terms(p)), hits)
+    j = top.join(q, "query").join(p.select("product_id", "description"), "product_id")
+    return j.select("query", "rank", "product_id", highlight(F.col("description"), F.col("tokens")).alias("fragments"))
+
+
+def more_like_this(spark: SparkSession, base: str, max_query_terms: int = 10, k: int = 5,
+                   min_doc_freq: int = 2) -> DataFrame:
+    """For each product, the catalog products most similar in text.
+
+    Each product's most distinctive terms (highest tf-idf, in at least two
+    products) become a query that is BM25-scored against the catalog; the
+    product itself is excluded.
+    """
+    docs = product_terms(products(spark, base))
+    post = postings(docs).drop("positions")
+    n = docs.select(F.count(F.lit(1))).scalar()
+    df = post.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_doc_freq)
+    seed = post.join(df, "term").withColumn("w", F.col("tf") * F.log(n / F.col("df")))
+    w = Window.partitionBy("product_id").orderBy(F.col("w").desc(), "term")
+    seed = seed.withColumn("r", F.row_number().over(w)).where(F.col("r") <= max_query_terms).select(
+        F.col("product_id").alias("query"), "term")
+    s = bm25(seed, docs).where(F.col("query") != F.col("product_id"))
+    return top_k(s, k).select(F.col("query").alias("product_id"), "rank", F.col("product_id").alias("similar_id"),
+                              "score")
+
+
+def faceted_product_search(spark: SparkSession, base: str, page_size: int = 10) -> DataFrame:
+    """The shop search per request: BM25 match, available filter, popularity boost, first page, facets, highlights.
+
+    One row per distinct query: total hits, the first page of hits (boosted
+    score, product, highlighted fragments) and category and price-range facet
+    counts over all hits.
+    """
+    q = queries(spark, base)
+    p = products(spark, base)
+    s = bm25(query_terms(q), product_terms(p))
+    factor = (F.log(1 + 0.001 * F.col("sales_count")) + F.coalesce(F.pow(1.2 * F.col("rating"), 2), F.lit(0.0))
+              + F.coalesce(F.col("boost_score").cast("double"), F.lit(1.0)))
+    avail = p.where(F.col("is_available")).select(
+        "product_id", factor.alias("factor"), F.lower(F.trim("category")).alias("category"),
+        F.col("price").cast("double").alias("price"), "description")
+    m = s.join(avail, "product_id").withColumn("score", F.col("score") * F.col("factor"))
+    rng = None
+    for name, lo, hi in PRICE_RANGES:
+        c = (F.col("price") >= lo) if hi is None else (F.col("price") >= lo) & (F.col("price") < hi)
+        rng = F.when(c, F.lit(name)) if rng is None else rng.when(c, F.lit(name))
+    m = m.withColumn("price_range", rng)
+    total = m.groupBy("query").agg(F.count(F.lit(1)).alias("total"))
+    cat = (m.groupBy("query", "category").agg(F.count(F.lit(1)).alias("n")).where(F.col("category").isNotNull())
+            .groupBy("query").agg(F.map_from_entries(F.collect_list(F.struct("category", "n"))).alias("category_facets")))
+    pr = (m.groupBy("query", "price_range").agg(F.count(F.lit(1)).alias("n")).where(F.col("price_range").isNotNull())
+           .groupBy("query").agg(F.map_from_entries(F.collect_list(F.struct("price_range", "n"))).alias("price_facets")))
+    page = top_k(m, page_size).join(m.select("query", "product_id", "description"), ["query", "product_id"])
+    page = page.join(q, "query").withColumn("fragments", highlight(F.col("description"), F.col("tokens")))
+    hits = page.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("rank", "product_id", "score", "fragments")))
+                                     .alias("hits"))
+    return total.join(hits, "query").join(cat, "query", "left").join(pr, "query", "left")
