@@ -245,3 +245,24 @@ def compacted_log(records: DataFrame) -> DataFrame:
 def compact_small_files(spark: SparkSession, base: str) -> DataFrame:
     """The landed log with its day column, as rewritten by the compaction job."""
     return compacted_log(T.topic_records(spark, base))
+
+
+def compact_files(df: DataFrame, path: str, max_rows: int = 1_000_000) -> None:
+    """Rewrite ``df`` into one folder per day with at most ``max_rows`` rows per file.
+
+    The new files are written next to ``path`` first; only when that write has
+    committed is the old folder replaced, so readers never see a partial set.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    staging = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + ".compacting")
+    retired = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + ".retired")
+    (df.repartition("day").write.mode("overwrite").option("maxRecordsPerFile", max_rows)
+       .partitionBy("day").parquet(str(staging.toString())))
+    if fs.exists(target):
+        fs.rename(target, retired)
+    fs.rename(staging, target)
+    if fs.exists(retired):
+        fs.delete(retired, True)
