@@ -16,11 +16,34 @@ K1 = 1.2
 B = 0.75
 
 
+def by_document(docs: DataFrame, doc: str = "product_id") -> DataFrame:
+    """Spread documents over a fixed number of partitions by id, before any text analysis.
+
+    Analysis is the costly step, and a text table often arrives in few files;
+    hashing raw documents (smaller than their tokens) spreads the work. The
+    partition count is fixed rather than coalesced at run time because scoring
+    later multiplies these rows by the matching queries. Every later per-document
+    step (postings, scores) reuses this partitioning without another shuffle.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.repartition(parts, doc)
+
+
 def postings(doc_terms: DataFrame, doc: str = "product_id", terms: str = "terms") -> DataFrame:
-    """(doc, term, tf, positions, doc_len) from an array of analysed terms per document."""
+    """(term, doc, doc_len, tf, positions) from an array of analysed terms per document.
+
+    When ``doc_terms`` is partitioned by document (``by_document``), each task
+    holds every term of its documents, so a document's full score is computed
+    without a shuffle.
+    """
     x = doc_terms.select(doc, F.size(terms).alias("doc_len"), F.posexplode(terms).alias("pos", "term"))
-    return x.groupBy("term", doc, "doc_len").agg(
-        F.count(F.lit(1)).cast("int").alias("tf"), F.array_sort(F.collect_list(F.col("pos").cast("int"))).alias("positions"))
+    return x.groupBy(doc, "term", "doc_len").agg(
+        F.count(F.lit(1)).cast("int").alias("tf"),
+        F.array_sort(F.collect_list(F.col("pos").cast("int"))).alias("positions"))
+
+
+# Query-term tables up to this many rows are broadcast to the postings; larger ones are shuffled.
+BROADCAST_QUERY_TERMS = 2_000_000
 
 
 def bm25(query_terms: DataFrame, doc_terms: DataFrame, doc: str = "product_id", terms: str = "terms",
@@ -30,13 +53,20 @@ def bm25(query_terms: DataFrame, doc_terms: DataFrame, doc: str = "product_id",
     ``query_terms`` holds (query, term) rows; ``doc_terms`` one row per
     document with its analysed ``terms`` array (possibly empty). Returns
     (query, doc, score, matched) where matched counts the query terms found.
+
+    The query terms, with their document frequencies, are broadcast when their
+    row count (checked first) is within ``BROADCAST_QUERY_TERMS``; the postings
+    then never move, and the scores come out partitioned by document. Beyond
+    that bound both sides are shuffled on the term.
     """
-    n = scalar(doc_terms, F.count(F.lit(1)))
-    avgdl = scalar(doc_terms, F.avg(F.size(terms)))
+    n = scalar(doc_terms.select(doc), F.count(F.lit(1)))
     post = postings(doc_terms, doc, terms).drop("positions")
-    df = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    avgdl = scalar(post, F.sum("tf")) / n
     qt = query_terms.select(query, "term").distinct()
-    j = qt.join(df, "term").join(post, "term")
+    df = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    qdf = qt.join(df, "term")
+    side = F.broadcast(qdf) if qt.count() <= BROADCAST_QUERY_TERMS else qdf
+    j = post.join(side, "term")
     idf = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
     tfn = F.col("tf") * (k1 + 1) / (F.col("tf") + k1 * (1 - b + b * F.col("doc_len") / avgdl))
     return j.groupBy(query, doc).agg(F.sum(idf * tfn).alias("score"), F.count(F.lit(1)).alias("matched"))

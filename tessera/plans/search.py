@@ -15,19 +15,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tessera.functions import text as X
-from tessera.operators.scoring import bm25, postings, top_k
+from tessera.operators.scoring import bm25, by_document, postings, top_k
 from tessera.plans.clickstream import events, search_query
 from tessera.sources.tables import read_table
 
 
 def products(spark: SparkSession, base: str) -> DataFrame:
-    """The catalog, one row per product_id (repeated rows are identical copies)."""
-    return read_table(spark, base, "product_catalog").dropDuplicates(["product_id"])
+    """The catalog, one row per product_id (repeated rows are identical copies), spread by product.
+
+    Partitioning by product id first makes the copy removal local and gives
+    text analysis and scoring a fixed, full-width partitioning to reuse.
+    """
+    return by_document(read_table(spark, base, "product_catalog")).dropDuplicates(["product_id"])
 
 
 def product_terms(p: DataFrame) -> DataFrame:
-    """Each product's name tokens followed by its description tokens."""
-    return p.select("product_id", F.concat(X.analyze(F.col("name")), X.analyze(F.col("description"))).alias("terms"))
+    """Each product's name tokens followed by its description tokens, partitioned by product."""
+    return by_document(p).select("product_id", F.concat(X.analyze(F.col("name")), X.analyze(F.col("description")))
+                                 .alias("terms"))
+
+
+def field_terms(p: DataFrame, field: str) -> DataFrame:
+    """One field's tokens per product, partitioned by product."""
+    return by_document(p).select("product_id", X.analyze(F.col(field)).alias("terms"))
 
 
 def queries(spark: SparkSession, base: str) -> DataFrame:
@@ -87,9 +97,9 @@ def multi_field_search(spark: SparkSession, base: str, k: int = 10, name_boost:
     """Best-fields search: max of 3 x name BM25 and description BM25, each field its own corpus."""
     p = products(spark, base)
     qt = query_terms(queries(spark, base))
-    name = bm25(qt, p.select("product_id", X.analyze(F.col("name")).alias("terms"))).select(
+    name = bm25(qt, field_terms(p, "name")).select(
         "query", "product_id", (F.col("score") * name_boost).alias("s"))
-    desc = bm25(qt, p.select("product_id", X.analyze(F.col("description")).alias("terms"))).select(
+    desc = bm25(qt, field_terms(p, "description")).select(
         "query", "product_id", F.col("score").alias("s"))
     best = name.unionByName(desc).groupBy("query", "product_id").agg(F.max("s").alias("score"))
     return top_k(best.where(F.col("score") > 0), k)
