@@ -186,3 +186,98 @@ def sessions(e: DataFrame, gap: str = "30 minutes") -> DataFrame:
 def session_windows(spark: SparkSession, base: str) -> DataFrame:
     """Clickstream sessions split by 30 minutes of inactivity, per session id or else per user."""
     return sessions(events(spark, base))
+
+
+# Reference SQL (DuckDB) for some of the jobs above; tests compare the jobs with it.
+EVENTS_SQL = "WITH e AS (SELECT * FROM user_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1)\n"
+
+SESSION_SUMMARY_SQL = EVENTS_SQL + """
+, s AS (SELECT * FROM e WHERE session_id IS NOT NULL),
+h AS (SELECT session_id, arg_min_null(user_id, (ts, event_id)) AS user_id, min(ts) AS first_ts, max(ts) AS last_ts,
+             count(*) AS events, count(DISTINCT page_url) AS distinct_pages FROM s GROUP BY 1),
+m AS (SELECT session_id, map_from_entries(list((event_type, n))) AS event_mix
+      FROM (SELECT session_id, event_type, count(*) AS n FROM s GROUP BY 1, 2) GROUP BY 1)
+SELECT session_id, user_id, first_ts, last_ts, (epoch_us(last_ts) - epoch_us(first_ts)) / 1e6 AS duration_s, events, event_mix,
+       distinct_pages
+FROM h JOIN m USING (session_id)
+"""
+
+FUNNEL_CONVERSION_SQL = EVENTS_SQL + """
+, steps AS (SELECT * FROM (VALUES (1, 'page_view'), (2, 'product_view'), (3, 'add_to_cart'), (4, 'checkout'),
+                                  (5, 'purchase')) t(step_no, step)),
+u AS (SELECT event_type, count(DISTINCT user_id) AS users FROM e WHERE user_id IS NOT NULL GROUP BY 1),
+j AS (SELECT step_no, step, coalesce(users, 0) AS users FROM steps LEFT JOIN u ON u.event_type = steps.step)
+SELECT CAST(step_no AS INTEGER) AS step_no, step, users,
+       CASE WHEN step_no = 1 THEN 100.0
+            WHEN lag(users) OVER (ORDER BY step_no) <> 0 THEN users / lag(users) OVER (ORDER BY step_no) * 100 END
+         AS conversion
+FROM j
+"""
+
+FAILED_AUTH_REPORT_SQL = EVENTS_SQL + """
+SELECT user_id, date_trunc('hour', ts) AS hour, count(*) AS failures, count(DISTINCT client_ip) AS ips
+FROM e WHERE event_type = 'login_failed' AND user_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+HIGH_COUNT_USERS_SQL = EVENTS_SQL + """
+, c AS (SELECT user_id, time_bucket(INTERVAL 15 MINUTE, ts) AS bucket_start, count(*) AS count
+        FROM e WHERE user_id IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT avg(count) AS m, stddev_pop(count) AS sd FROM c)
+SELECT user_id, bucket_start, count, (count - m) / sd AS z FROM c, s WHERE count > m + 3 * sd
+"""
+
+RARE_IP_USERS_SQL = EVENTS_SQL + """
+, p AS (SELECT user_id, client_ip, count(*) AS events, min(ts) AS first_seen FROM e
+        WHERE user_id IS NOT NULL AND client_ip IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, client_ip, events, first_seen FROM p
+WHERE client_ip IN (SELECT client_ip FROM p GROUP BY 1 HAVING count(*) = 1)
+  AND user_id IN (SELECT user_id FROM p GROUP BY 1 HAVING count(*) > 1)
+"""
+
+UNUSUAL_HOUR_ACTIVITY_SQL = EVENTS_SQL + """
+, h AS (SELECT user_id, hour(ts) AS hour_of_day, count(*) AS events FROM e WHERE user_id IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT user_id, sum(events) AS total FROM h GROUP BY 1 HAVING sum(events) >= 20)
+SELECT user_id, CAST(hour_of_day AS INTEGER) AS hour_of_day, events, events / total AS share
+FROM h JOIN t USING (user_id) WHERE events / total < 0.05
+"""
+
+TRENDING_SEARCHES_SQL = EVENTS_SQL + """
+, s AS (SELECT lower(trim(search_query)) AS query, ts, user_id FROM e WHERE event_type = 'search'),
+g AS (SELECT query,
+             count(*) FILTER (WHERE ts >= TIMESTAMPTZ '2026-03-24 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-31 00:00:00+00') AS recent,
+             count(*) FILTER (WHERE ts >= TIMESTAMPTZ '2026-03-17 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-24 00:00:00+00') AS previous,
+             count(DISTINCT user_id) FILTER (WHERE ts >= TIMESTAMPTZ '2026-03-24 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-31 00:00:00+00') AS users
+      FROM s WHERE query IS NOT NULL AND query <> '' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY recent DESC, query) AS INTEGER) AS rank, query, recent, previous, users
+FROM g WHERE recent > 0 ORDER BY recent DESC, query LIMIT 20
+"""
+
+HOPPING_USER_ACTIVITY_SQL = EVENTS_SQL + """
+, w AS (SELECT e.*, unnest([time_bucket(INTERVAL 5 MINUTE, ts), time_bucket(INTERVAL 5 MINUTE, ts) - INTERVAL 5 MINUTE])
+          AS window_start FROM e WHERE user_id IS NOT NULL)
+SELECT user_id, window_start, window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS events,
+       count(DISTINCT page_url) AS distinct_pages, coalesce(sum(duration), 0.0) AS total_duration,
+       avg(duration) AS avg_duration
+FROM w GROUP BY 1, 2
+"""
+
+SESSION_WINDOWS_SQL = EVENTS_SQL + """
+, k AS (SELECT *, CASE WHEN session_id IS NOT NULL AND session_id <> '' THEN session_id ELSE user_id END AS session_key
+        FROM e),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000 THEN 1 ELSE 0 END AS st
+      FROM k WHERE session_key IS NOT NULL WINDOW w AS (PARTITION BY session_key ORDER BY ts, event_id)),
+n AS (SELECT *, sum(st) OVER (PARTITION BY session_key ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS sn FROM g)
+SELECT session_key, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
+       count(DISTINCT page_url) AS distinct_pages, (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_s,
+       count(*) / greatest((epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 / 60, 1.0) AS clicks_per_minute,
+       list(page_url ORDER BY ts, event_id) AS page_path
+FROM n GROUP BY session_key, sn
+"""
+
+COMPOSITE_BUCKET_PAGES_SQL = EVENTS_SQL + """
+, b AS (SELECT country, device_type, CAST(ts AS DATE) AS day, count(*) AS events FROM e GROUP BY 1, 2, 3)
+SELECT country, device_type, day, events,
+       CAST(ceil(row_number() OVER (ORDER BY country NULLS FIRST, device_type NULLS FIRST, day NULLS FIRST) / 1000)
+            AS INTEGER) AS page
+FROM b
+"""

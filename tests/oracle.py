@@ -54,8 +54,25 @@ def assert_matches(df, sql: str, base: str, digits: int = 6):
     """Same column names and the same multiset of rows (floats rounded to ``digits``)."""
     cols, expected = duck_rows(sql, base)
     assert df.columns == cols, (df.columns, cols)
-    got = sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=_sortable)
-    exp = sorted((tuple(_norm(v, digits) for v in r) for r in expected), key=_sortable)
+    got = sorted((tuple(_norm(v, 15) for v in r) for r in df.collect()), key=lambda r: _sortable(_round(r, digits)))
+    exp = sorted((tuple(_norm(v, 15) for v in r) for r in expected), key=lambda r: _sortable(_round(r, digits)))
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for g, e in zip(got, exp):
-        assert g == e, f"\nspark : {g}\nduckdb: {e}"
+        assert _close(g, e), f"\nspark : {g}\nduckdb: {e}"
+
+
+def _round(v, digits):
+    if isinstance(v, float):
+        return round(v, digits)
+    if isinstance(v, tuple):
+        return tuple(_round(x, digits) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    """Equal, with floats compared to a relative tolerance of 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
