@@ -259,3 +259,96 @@ def read_model_reconcile(spark: SparkSession, base: str) -> DataFrame:
     diff = (F.col("read_balance") - F.col("write_balance")).cast(MONEY)
     return j.where(F.col("write_balance").isNull() | F.col("read_balance").isNull() | (diff != 0)).select(
         "aggregate_id", "write_balance", "read_balance", diff.alias("diff"))
+
+
+# Reference SQL (DuckDB) for some of the jobs above; tests compare the jobs with it.
+# The fold is written with running window sums here, independently of the aggregation plan above.
+EVENTS_SQL = """
+WITH e AS (
+  SELECT event_id, event_type, aggregate_id, ts, data.owner AS owner, data.initial_balance AS init,
+         data.amount AS amount, data.target_id AS target_id
+  FROM account_events {where} QUALIFY row_number() OVER (PARTITION BY event_id) = 1
+), o AS (
+  SELECT *, sum(CASE WHEN event_type = 'ACCOUNT_CREATED' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY aggregate_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS seg,
+         CASE WHEN event_type = 'MONEY_DEPOSITED' THEN coalesce(amount, 0)
+              WHEN event_type IN ('MONEY_WITHDRAWN', 'MONEY_TRANSFERRED') THEN -coalesce(amount, 0) ELSE 0 END AS signed
+  FROM e
+), a AS (SELECT * FROM o WHERE seg > 0)
+"""
+
+REPLAY_SQL = EVENTS_SQL + """
+, f AS (
+  SELECT aggregate_id, max(seg) AS ms, count(*) AS version, max(ts) AS last_event_time,
+         arg_max(event_type, (ts, event_id)) FILTER (WHERE event_type IN ('ACCOUNT_CREATED', 'ACCOUNT_CLOSED')) AS life
+  FROM a GROUP BY aggregate_id
+), b AS (
+  SELECT a.aggregate_id,
+         arg_max(owner, (ts, event_id)) FILTER (WHERE event_type = 'ACCOUNT_CREATED') AS owner,
+         coalesce(arg_max(init, (ts, event_id)) FILTER (WHERE event_type = 'ACCOUNT_CREATED'), 0)
+           + sum(signed) FILTER (WHERE seg = f.ms) AS balance
+  FROM a JOIN f USING (aggregate_id) GROUP BY a.aggregate_id
+), r AS (
+  SELECT aggregate_id, owner, CAST(balance AS DECIMAL(18, 2)) AS balance,
+         CASE WHEN life = 'ACCOUNT_CLOSED' THEN 'CLOSED' ELSE 'ACTIVE' END AS status, version, last_event_time
+  FROM b JOIN f USING (aggregate_id)
+)
+"""
+
+ACCOUNT_REPLAY_SQL = REPLAY_SQL.format(where="") + "SELECT * FROM r"
+
+ACCOUNT_STATE_AS_OF_SQL = (REPLAY_SQL.format(where="WHERE ts < TIMESTAMPTZ '2026-03-15 00:00:00+00'")
+                           + "SELECT aggregate_id, balance, status, version FROM r")
+
+TOP_ACCOUNTS_BY_BALANCE_SQL = REPLAY_SQL.format(where="") + """
+SELECT CAST(row_number() OVER (ORDER BY balance DESC, aggregate_id) AS INTEGER) AS rank, aggregate_id, balance
+FROM r ORDER BY balance DESC, aggregate_id LIMIT 10
+"""
+
+ACCOUNT_SNAPSHOTS_SQL = EVENTS_SQL.format(where="") + """
+, s AS (
+  SELECT *, row_number() OVER (PARTITION BY aggregate_id ORDER BY ts, event_id) AS version,
+         sum(CASE WHEN event_type = 'ACCOUNT_CREATED' THEN coalesce(init, 0) ELSE signed END)
+           OVER (PARTITION BY aggregate_id, seg ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS balance,
+         last_value(CASE WHEN event_type IN ('ACCOUNT_CREATED', 'ACCOUNT_CLOSED') THEN event_type END IGNORE NULLS)
+           OVER (PARTITION BY aggregate_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS life
+  FROM a
+)
+SELECT aggregate_id, version, CAST(balance AS DECIMAL(18, 2)) AS balance,
+       CASE WHEN life = 'ACCOUNT_CLOSED' THEN 'CLOSED' ELSE 'ACTIVE' END AS status, ts AS snapshot_time
+FROM s WHERE version % 10 = 0
+"""
+
+TRANSFER_LEGS_SQL = EVENTS_SQL.format(where="") + """
+, legs AS (
+  SELECT aggregate_id AS account_id, -amount AS leg FROM e
+  WHERE event_type = 'MONEY_TRANSFERRED' AND amount > 0 AND target_id IS NOT NULL
+  UNION ALL
+  SELECT target_id, amount FROM e WHERE event_type = 'MONEY_TRANSFERRED' AND amount > 0 AND target_id IS NOT NULL
+)
+SELECT account_id, CAST(coalesce(sum(leg) FILTER (WHERE leg < 0), 0) AS DECIMAL(18, 2)) AS debits,
+       CAST(coalesce(sum(leg) FILTER (WHERE leg > 0), 0) AS DECIMAL(18, 2)) AS credits,
+       CAST(sum(leg) AS DECIMAL(18, 2)) AS net, count(*) AS legs
+FROM legs GROUP BY account_id
+"""
+
+ACCOUNT_LEDGER_PROJECTION_SQL = EVENTS_SQL.format(where="") + """
+SELECT aggregate_id,
+       CAST(coalesce(arg_min(init, (ts, event_id)) FILTER (WHERE event_type = 'ACCOUNT_CREATED'), 0)
+            + coalesce(sum(signed) FILTER (WHERE event_type IN ('MONEY_DEPOSITED', 'MONEY_WITHDRAWN', 'MONEY_TRANSFERRED')
+                                            AND amount IS NOT NULL), 0) AS DECIMAL(18, 2)) AS balance,
+       count(*) FILTER (WHERE event_type IN ('MONEY_DEPOSITED', 'MONEY_WITHDRAWN', 'MONEY_TRANSFERRED')
+                        AND amount IS NOT NULL) AS transactions,
+       max(ts) AS last_updated,
+       CASE WHEN bool_or(event_type = 'ACCOUNT_CLOSED') THEN 'CLOSED' ELSE 'ACTIVE' END AS status
+FROM a GROUP BY aggregate_id
+"""
+
+READ_MODEL_RECONCILE_SQL = REPLAY_SQL.format(where="") + """
+, rm AS (SELECT aggregate_id, CAST(sum(coalesce(init, 0) + signed) AS DECIMAL(18, 2)) AS read_balance
+         FROM o GROUP BY aggregate_id)
+SELECT coalesce(r.aggregate_id, rm.aggregate_id) AS aggregate_id, r.balance AS write_balance, rm.read_balance,
+       CAST(rm.read_balance - r.balance AS DECIMAL(18, 2)) AS diff
+FROM r FULL OUTER JOIN rm ON r.aggregate_id = rm.aggregate_id
+WHERE r.balance IS NULL OR rm.read_balance IS NULL OR rm.read_balance <> r.balance
+"""
