@@ -120,3 +120,31 @@ def catalog_partial_update(spark: SparkSession, base: str) -> DataFrame:
     """The catalog after applying partial product updates from the change feed."""
     cat = read_table(spark, base, "product_catalog").dropDuplicates(["product_id"])
     return partial_update(cat, changes(spark, base))
+
+
+# Reference SQL (DuckDB) for some of the jobs above; tests compare the jobs with it.
+CHANGES_SQL = """
+WITH c AS (SELECT * EXCLUDE (op), upper(trim(op)) AS op FROM change_feed
+           QUALIFY row_number() OVER (PARTITION BY change_id) = 1)
+"""
+
+VERSIONED_UPSERT_SQL = CHANGES_SQL + """
+, p AS (SELECT *, max(version) OVER (PARTITION BY source_table, doc_id ORDER BY ts, change_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM c)
+SELECT change_id, source_table, doc_id, version, prev IS NULL OR version > prev AS accepted,
+       CASE WHEN prev IS NULL OR version > prev THEN version ELSE prev END AS current_version
+FROM p
+"""
+
+SNAPSHOT_DIFF_SQL = CHANGES_SQL + """
+, s1 AS (SELECT doc_id, arg_max(op, (ts, change_id)) AS op, arg_max_null(after, (ts, change_id)) AS image FROM c
+         WHERE source_table = 'products' AND ts < TIMESTAMPTZ '2026-03-15 00:00:00+00' GROUP BY 1),
+s2 AS (SELECT doc_id, arg_max(op, (ts, change_id)) AS op, arg_max_null(after, (ts, change_id)) AS image FROM c
+       WHERE source_table = 'products' AND ts < TIMESTAMPTZ '2026-03-31 00:00:00+00' GROUP BY 1),
+a AS (SELECT doc_id, image FROM s1 WHERE op <> 'DELETE'), b AS (SELECT doc_id, image FROM s2 WHERE op <> 'DELETE')
+SELECT coalesce(a.doc_id, b.doc_id) AS doc_id,
+       CASE WHEN a.doc_id IS NULL THEN 'INSERT' WHEN b.doc_id IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS change,
+       a.image AS before, b.image AS after
+FROM a FULL OUTER JOIN b ON a.doc_id = b.doc_id
+WHERE a.doc_id IS NULL OR b.doc_id IS NULL OR a.image IS DISTINCT FROM b.image
+"""

@@ -114,3 +114,29 @@ def step_timeouts(log: DataFrame, limit_s: int = 30) -> DataFrame:
 def saga_step_timeouts(spark: SparkSession, base: str) -> DataFrame:
     """Saga steps still unanswered 30 seconds after they began."""
     return step_timeouts(saga_rows(spark, base))
+
+
+# Reference SQL (DuckDB) for some of the jobs above; tests compare the jobs with it.
+SAGA_ROWS_SQL = "WITH l AS (SELECT DISTINCT * FROM saga_log)\n"
+
+SAGA_COMPENSATION_PLAN_SQL = SAGA_ROWS_SQL + """
+, f AS (SELECT saga_id, min(sequence) AS fs FROM l WHERE event_type IN ('FAIL', 'TIMEOUT') GROUP BY 1),
+d AS (SELECT l.saga_id, step, max(sequence) AS seq FROM l JOIN f USING (saga_id)
+      WHERE event_type = 'SUCCESS' AND step IS NOT NULL AND sequence < fs GROUP BY 1, 2)
+SELECT saga_id, CAST(row_number() OVER (PARTITION BY saga_id ORDER BY seq DESC) AS INTEGER) AS ordinal, step,
+       CASE step WHEN 'PREPARE_SHIPPING' THEN 'CancelShipping' WHEN 'RESERVE_INVENTORY' THEN 'ReleaseInventory'
+                 WHEN 'PROCESS_PAYMENT' THEN 'RefundPayment' WHEN 'CREATE_ORDER' THEN 'CancelOrder' END AS command
+FROM d
+"""
+
+SAGA_STEP_TIMEOUTS_SQL = SAGA_ROWS_SQL + """
+, b AS (SELECT *, lag(ts) OVER (PARTITION BY saga_id ORDER BY sequence) AS began FROM l),
+r AS (SELECT saga_id, step, arg_min(began, sequence) AS began_at, arg_min(ts, sequence) AS replied_at
+      FROM b WHERE step IS NOT NULL AND event_type IN ('SUCCESS', 'FAIL', 'TIMEOUT') GROUP BY 1, 2),
+p AS (SELECT saga_id, step, arg_min(began, sequence) AS began_at FROM b
+      WHERE step IS NOT NULL AND event_type = 'PENDING' GROUP BY 1, 2)
+SELECT coalesce(r.saga_id, p.saga_id) AS saga_id, coalesce(r.step, p.step) AS step,
+       CASE WHEN r.saga_id IS NULL THEN p.began_at ELSE r.began_at END AS began_at, r.replied_at, true AS timed_out
+FROM r FULL OUTER JOIN p ON r.saga_id = p.saga_id AND r.step = p.step
+WHERE (r.saga_id IS NULL) OR (epoch_us(r.replied_at) - epoch_us(r.began_at) > 30000000)
+"""
