@@ -393,3 +393,71 @@ def faceted_product_search(spark: SparkSession, base: str, page_size: int = 10)
     hits = page.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("rank", "product_id", "score", "fragments")))
                                      .alias("hits"))
     return total.join(hits, "query").join(cat, "query", "left").join(pr, "query", "left")
+
+
+# Reference SQL (DuckDB) for some of the jobs above; tests compare the jobs with it.
+PRODUCTS_SQL = r"""
+WITH p AS (SELECT * FROM product_catalog QUALIFY row_number() OVER (PARTITION BY product_id) = 1),
+t AS (
+  SELECT product_id,
+         list_transform(regexp_extract_all(regexp_replace(coalesce(name, ''), '<[^>]*>', '', 'g'),
+                                           '[\p{L}\p{N}]+(?:''[\p{L}\p{N}]+)*'), lambda x: lower(x)) AS nt,
+         list_transform(regexp_extract_all(regexp_replace(coalesce(description, ''), '<[^>]*>', '', 'g'),
+                                           '[\p{L}\p{N}]+(?:''[\p{L}\p{N}]+)*'), lambda x: lower(x)) AS dt
+  FROM p
+), d AS (SELECT product_id, list_concat(nt, dt) AS terms FROM t)
+"""
+
+PRICE_EXTENDED_STATS_SQL = PRODUCTS_SQL + """
+, x AS (SELECT lower(trim(category)) AS category, CAST(price AS DOUBLE) AS v FROM p WHERE price IS NOT NULL)
+SELECT category, count(*) AS n, min(v) AS min, max(v) AS max, avg(v) AS mean, sum(v) AS sum,
+       sum(v * v) AS sum_of_squares, var_pop(v) AS var_pop, stddev_pop(v) AS std_pop,
+       avg(v) + 2 * stddev_pop(v) AS upper, avg(v) - 2 * stddev_pop(v) AS lower
+FROM x GROUP BY category
+"""
+
+CATALOG_INGEST_SQL = PRODUCTS_SQL + """
+SELECT product_id, lower(category) AS category, CAST(price AS DOUBLE) AS price_value,
+       CASE WHEN CAST(price AS DOUBLE) > 1000000 THEN 'premium' WHEN CAST(price AS DOUBLE) > 100000 THEN 'standard'
+            ELSE 'budget' END AS price_category
+FROM p WHERE coalesce(trim(name), '') <> '' AND price IS NOT NULL
+"""
+
+PRODUCT_FACETS_SQL = PRODUCTS_SQL + """
+, a AS (SELECT * FROM p WHERE is_available),
+f AS (
+  SELECT 'category' AS facet, lower(trim(category)) AS value FROM a
+  UNION ALL SELECT 'brand', brand FROM a
+  UNION ALL SELECT 'price', CASE WHEN price >= 0 AND price < 50 THEN '<50' WHEN price >= 50 AND price < 200 THEN '50-200'
+                                 WHEN price >= 200 AND price < 1000 THEN '200-1000' WHEN price >= 1000 THEN '1000+' END
+            FROM a
+  UNION ALL SELECT 'rating', CAST(CAST(floor(rating) AS BIGINT) AS VARCHAR) FROM a
+), c AS (SELECT facet, value, count(*) AS count FROM f WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT facet, value, count FROM c
+QUALIFY facet <> 'brand' OR row_number() OVER (PARTITION BY facet ORDER BY count DESC, value) <= 20
+"""
+
+POSTINGS_BUILD_SQL = PRODUCTS_SQL + """
+, x AS (SELECT product_id, len(terms) AS doc_len, unnest(terms) AS term, generate_subscripts(terms, 1) - 1 AS pos
+        FROM d),
+g AS (SELECT term, product_id, CAST(count(*) AS INTEGER) AS tf, list_sort(list(CAST(pos AS INTEGER))) AS positions,
+             CAST(any_value(doc_len) AS INTEGER) AS doc_len FROM x GROUP BY 1, 2)
+SELECT term, product_id, tf, positions, count(*) OVER (PARTITION BY term) AS df, doc_len FROM g
+"""
+
+BM25_PRODUCT_SEARCH_SQL = PRODUCTS_SQL + r"""
+, q AS (SELECT DISTINCT lower(trim(search_query)) AS query FROM user_events
+        WHERE search_query IS NOT NULL AND lower(trim(search_query)) <> ''),
+qt AS (SELECT DISTINCT query, unnest(list_transform(regexp_extract_all(regexp_replace(query, '<[^>]*>', '', 'g'),
+                                     '[\p{L}\p{N}]+(?:''[\p{L}\p{N}]+)*'), lambda x: lower(x))) AS term FROM q),
+x AS (SELECT product_id, len(terms) AS dl, unnest(terms) AS term FROM d),
+post AS (SELECT term, product_id, count(*) AS tf, any_value(dl) AS dl FROM x GROUP BY 1, 2),
+df AS (SELECT term, count(*) AS df FROM post GROUP BY 1),
+st AS (SELECT count(*) AS n, avg(len(terms)) AS avgdl FROM d),
+s AS (SELECT query, product_id,
+             sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (1 - 0.75 + 0.75 * dl / avgdl))) AS score
+      FROM qt JOIN post USING (term) JOIN df USING (term), st GROUP BY 1, 2)
+SELECT query, CAST(rank AS INTEGER) AS rank, product_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query ORDER BY round(score, 9) DESC, product_id) AS rank FROM s)
+WHERE rank <= 10
+"""
