@@ -266,3 +266,107 @@ def compact_files(df: DataFrame, path: str, max_rows: int = 1_000_000) -> None:
     fs.rename(staging, target)
     if fs.exists(retired):
         fs.delete(retired, True)
+
+
+# Reference SQL (DuckDB) for some of the jobs above; tests compare the jobs with it.
+DISTINCT_RECORDS_SQL = """
+WITH r AS (SELECT * FROM topic_records QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1),
+rj AS (SELECT *, try(decode(value)) AS txt FROM r),
+js AS (SELECT *, txt::JSON AS j FROM rj WHERE json_valid(txt) AND ltrim(txt) LIKE '{%')
+"""
+
+BATCH_MANIFEST_SQL = DISTINCT_RECORDS_SQL + """
+, n AS (SELECT topic, "partition", "offset",
+               row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS n FROM r)
+SELECT topic, "partition", CAST((n - 1) // 100 AS BIGINT) AS batch_no, count(*) AS records,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM n GROUP BY 1, 2, 3
+"""
+
+LOAD_DISTRIBUTION_SQL = DISTINCT_RECORDS_SQL + """
+, g AS (SELECT topic, "partition", count(*) AS records,
+               CAST(sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS BIGINT) AS bytes,
+               min("offset") AS min_offset, max("offset") AS max_offset FROM r GROUP BY 1, 2)
+SELECT topic, "partition", records, bytes, records / sum(records) OVER (PARTITION BY topic) * 100 AS share,
+       min_offset, max_offset
+FROM g
+"""
+
+MESSAGE_DEDUP_SQL = """
+SELECT topic, arg_min("partition", ("partition", "offset")) AS "partition", arg_min("offset", ("partition", "offset")) AS "offset",
+       key, value, arg_min("timestamp", ("partition", "offset")) AS "timestamp", count(*) AS copies
+FROM topic_records WHERE topic <> '__consumer_offsets' GROUP BY topic, key, value
+"""
+
+RETRY_ROUTING_SQL = DISTINCT_RECORDS_SQL + """
+, o AS (SELECT "partition", "offset", value,
+               coalesce(TRY_CAST(decode(list_filter(headers, lambda h: h.key = 'x-retry-count')[1].value) AS INTEGER), 0)
+                 AS attempt,
+               json_valid(try(decode(value))) AND ltrim(try(decode(value))) LIKE '{%' AS ok
+        FROM r WHERE topic = 'orders')
+SELECT "partition", "offset", attempt,
+       CASE WHEN coalesce(ok, false) THEN 'succeeded' WHEN attempt >= 3 THEN 'dead_letter' ELSE 'retry' END AS outcome,
+       CASE WHEN NOT coalesce(ok, false) AND attempt < 3 THEN CAST(pow(2, attempt) AS BIGINT) END AS retry_after_s
+FROM o
+"""
+
+LATE_RECORD_AUDIT_SQL = DISTINCT_RECORDS_SQL + """
+, a AS (
+  SELECT r.topic, r."partition", r."offset", r."timestamp",
+         CASE WHEN json_extract_string(js.j, '$.eventType') = 'ORDER_CREATED'
+              THEN make_timestamp(TRY_CAST(json_extract_string(js.j, '$.orderTime') AS BIGINT) * 1000)
+              ELSE make_timestamp(TRY_CAST(json_extract_string(js.j, '$.ts') AS BIGINT) * 1000) END AS event_time,
+         max(r."timestamp") OVER (PARTITION BY r.topic, r."partition" ORDER BY r."offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM r LEFT JOIN js ON js.topic = r.topic AND js."partition" = r."partition" AND js."offset" = r."offset"
+  WHERE r.topic IN ('orders', 'payment-events', 'inventory-events', 'shipping-events', 'cart-events')
+)
+SELECT topic, "partition", "offset", event_time, "timestamp",
+       (epoch_us("timestamp") - epoch_us(event_time)) // 1000 AS delay_ms,
+       coalesce((epoch_us("timestamp") - epoch_us(event_time)) // 1000 > 3600000, false) AS late,
+       coalesce(seen > "timestamp", false) AS behind
+FROM a
+WHERE coalesce((epoch_us("timestamp") - epoch_us(event_time)) // 1000 > 3600000, false) OR coalesce(seen > "timestamp", false)
+"""
+
+USERS_CHANGELOG_TABLE_SQL = """
+WITH u AS (SELECT decode(key) AS user_id, "timestamp", "partition", "offset", try(decode(value)) AS txt
+           FROM topic_records WHERE topic = 'users' AND key IS NOT NULL),
+l AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY "timestamp" DESC, "partition" DESC,
+                                                  "offset" DESC) = 1)
+SELECT user_id, json_extract_string(txt, '$.username') AS username, json_extract_string(txt, '$.email') AS email,
+       make_timestamp(TRY_CAST(json_extract_string(txt, '$.registeredAt') AS BIGINT) * 1000) AS registered_at,
+       json_extract_string(txt, '$.loyaltyLevel') AS loyalty_level, "timestamp" AS updated_at
+FROM l WHERE txt IS NOT NULL AND json_valid(txt) AND ltrim(txt) LIKE '{%'
+"""
+
+ORDER_DEAD_LETTERS_SQL = DISTINCT_RECORDS_SQL + """
+, o AS (SELECT r."partition", r."offset", r.value, js.j FROM r LEFT JOIN js USING (topic, "partition", "offset")
+        WHERE r.topic = 'orders'),
+e AS (
+  SELECT "partition", "offset", value,
+         CASE WHEN j IS NULL THEN 'malformed_json'
+              WHEN json_extract_string(j, '$.eventType') = 'ORDER_CREATED' THEN
+                CASE WHEN json_extract_string(j, '$.orderId') IS NULL THEN 'missing_order_id'
+                     WHEN json_extract_string(j, '$.userId') IS NULL THEN 'missing_user_id'
+                     WHEN NOT coalesce(TRY_CAST(json_extract_string(j, '$.quantity') AS DOUBLE) >= 0, false)
+                       THEN 'bad_quantity'
+                     WHEN NOT coalesce(TRY_CAST(json_extract_string(j, '$.price') AS DOUBLE) >= 0, false)
+                       THEN 'bad_price' END END AS error
+  FROM o)
+SELECT 'orders' AS src_topic, "partition" AS src_partition, "offset" AS src_offset, error,
+       try(decode(value)) AS raw_value
+FROM e WHERE error IS NOT NULL
+"""
+
+LIFECYCLE_EVENT_INGEST_SQL = DISTINCT_RECORDS_SQL + """
+SELECT topic, "partition" AS src_partition, "offset" AS src_offset, json_extract_string(j, '$.orderId') AS order_id,
+       json_extract_string(j, '$.eventType') AS event_type,
+       make_timestamp(TRY_CAST(json_extract_string(j, '$.ts') AS BIGINT) * 1000) AS event_time,
+       TRY_CAST(json_extract_string(j, '$.amount') AS DOUBLE) AS amount,
+       CASE WHEN topic = 'inventory-events' THEN json_extract_string(j, '$.productId') END AS product_id,
+       CASE WHEN topic = 'inventory-events' THEN TRY_CAST(json_extract_string(j, '$.quantity') AS INTEGER) END AS quantity,
+       CASE WHEN topic = 'shipping-events' THEN json_extract_string(j, '$.shippingMethod') END AS shipping_method
+FROM js WHERE topic IN ('payment-events', 'inventory-events', 'shipping-events')
+  AND json_extract_string(j, '$.orderId') IS NOT NULL AND json_extract_string(j, '$.eventType') IS NOT NULL
+"""
