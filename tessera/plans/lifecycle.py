@@ -187,3 +187,95 @@ def notification_inbox(spark: SparkSession, base: str, as_of: datetime.datetime
     j = g.join(top, "user_id", "left")
     return j.select("user_id", "total", "unread", "high", "medium", "low",
                     F.coalesce(F.col("u.notification_id"), F.array().cast("array<string>")).alias("latest_urgent"))
+
+
+# Reference SQL (DuckDB) for some of the jobs above; tests compare the jobs with it.
+EVENTS_SQL = """
+WITH v AS (SELECT topic, value, min(("partition", "offset")) AS pos FROM topic_records
+           WHERE topic IN ('orders', 'payment-events', 'inventory-events', 'shipping-events') GROUP BY topic, value),
+t AS (SELECT topic, pos[1] AS "partition", pos[2] AS "offset", try(decode(value)) AS txt FROM v),
+e AS (
+  SELECT topic, "partition", "offset", txt::JSON AS j FROM t WHERE json_valid(txt) AND ltrim(txt) LIKE '{%'
+), ev AS (
+  SELECT topic, "partition", "offset", json_extract_string(j, '$.eventType') AS event_type,
+         json_extract_string(j, '$.orderId') AS order_id, json_extract_string(j, '$.userId') AS user_id,
+         TRY_CAST(json_extract_string(j, '$.totalAmount') AS DOUBLE) AS total_amount,
+         TRY_CAST(json_extract_string(j, '$.amount') AS DOUBLE) AS amount,
+         json_extract_string(j, '$.productId') AS product_id,
+         TRY_CAST(json_extract_string(j, '$.quantity') AS INTEGER) AS quantity,
+         make_timestamp(TRY_CAST(json_extract_string(j, CASE WHEN json_extract_string(j, '$.eventType') = 'ORDER_CREATED'
+                                                             THEN '$.orderTime' ELSE '$.ts' END) AS BIGINT) * 1000)
+           AS event_time
+  FROM e
+)
+"""
+
+ORDER_PROJECTION_SQL = EVENTS_SQL + """
+, c AS (SELECT * FROM ev WHERE order_id IS NOT NULL)
+SELECT order_id,
+       arg_min_null(user_id, ("partition", "offset")) FILTER (WHERE event_type = 'ORDER_CREATED') AS user_id,
+       arg_min_null(total_amount, ("partition", "offset")) FILTER (WHERE event_type = 'ORDER_CREATED') AS amount,
+       arg_min_null(event_time, ("partition", "offset")) FILTER (WHERE event_type = 'ORDER_CREATED') AS created_at,
+       min(event_time) FILTER (WHERE event_type = 'PAYMENT_SUCCESS') AS paid_at,
+       min(event_time) FILTER (WHERE event_type = 'ORDER_CANCELLED') AS cancelled_at,
+       min(event_time) FILTER (WHERE event_type = 'SHIPPING_INITIATED') AS shipped_at,
+       min(event_time) FILTER (WHERE event_type = 'PAYMENT_REFUNDED') AS refunded_at,
+       arg_max_null(event_type, (event_time, topic, "partition", "offset")) AS status
+FROM c GROUP BY order_id HAVING count(*) FILTER (WHERE event_type = 'ORDER_CREATED') > 0
+"""
+
+REFUND_MATCH_SQL = EVENTS_SQL + """
+, rq AS (SELECT * FROM ev WHERE topic = 'payment-events' AND event_type = 'REFUND_REQUESTED' AND order_id IS NOT NULL),
+f AS (SELECT order_id, min((event_time, "partition", "offset")) AS first FROM rq GROUP BY 1),
+p AS (SELECT DISTINCT order_id FROM ev WHERE topic = 'payment-events' AND event_type = 'PAYMENT_SUCCESS')
+SELECT rq.order_id, rq.event_time AS request_time, rq."partition" AS src_partition, rq."offset" AS src_offset,
+       CASE WHEN (rq.event_time, rq."partition", rq."offset") <> f.first THEN 'duplicate'
+            WHEN p.order_id IS NOT NULL THEN 'refund' ELSE 'no_payment' END AS decision, rq.amount
+FROM rq JOIN f USING (order_id) LEFT JOIN p USING (order_id)
+"""
+
+INVENTORY_RESERVATION_SQL = EVENTS_SQL + """
+, res AS (SELECT * FROM ev WHERE topic = 'inventory-events' AND event_type = 'INVENTORY_RESERVED'
+          AND order_id IS NOT NULL AND product_id IS NOT NULL),
+und AS (SELECT DISTINCT order_id FROM ev WHERE (topic = 'orders' AND event_type = 'ORDER_CANCELLED')
+        OR (topic = 'payment-events' AND event_type = 'PAYMENT_REFUNDED')),
+g AS (SELECT res.product_id,
+             coalesce(sum(quantity) FILTER (WHERE und.order_id IS NULL), 0) AS reserved,
+             coalesce(sum(quantity) FILTER (WHERE und.order_id IS NOT NULL), 0) AS released
+      FROM res LEFT JOIN und USING (order_id) GROUP BY 1),
+s AS (SELECT product_id, any_value(stock) AS stock FROM product_catalog GROUP BY 1)
+SELECT g.product_id, CAST(coalesce(s.stock, 0) AS INTEGER) AS initial_stock, CAST(reserved AS BIGINT) AS reserved,
+       CAST(released AS BIGINT) AS released, CAST(coalesce(s.stock, 0) - reserved AS BIGINT) AS remaining
+FROM g LEFT JOIN s USING (product_id)
+"""
+
+NOTIFICATIONS_SQL = """
+WITH n AS (
+  SELECT "partition", "offset", txt::JSON AS j FROM (SELECT *, try(decode(value)) AS txt FROM topic_records
+  WHERE topic = 'notifications') WHERE json_valid(txt) AND ltrim(txt) LIKE '{%'
+), f AS (
+  SELECT json_extract_string(j, '$.notificationId') AS notification_id, json_extract_string(j, '$.userId') AS user_id,
+         json_extract_string(j, '$.priority') AS priority, json_extract_string(j, '$.status') AS status,
+         TRY_CAST(json_extract_string(j, '$.createdAt') AS TIMESTAMPTZ) AS created_at,
+         make_timestamp(TRY_CAST(json_extract_string(j, '$.expiresAt') AS BIGINT) * 1000) AS expires_at,
+         "partition", "offset"
+  FROM n WHERE json_extract_string(j, '$.notificationId') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY json_extract_string(j, '$.notificationId') ORDER BY "partition", "offset") = 1
+)
+"""
+
+EXPIRED_NOTIFICATION_PURGE_SQL = NOTIFICATIONS_SQL + """
+SELECT notification_id, user_id, created_at, expires_at FROM f
+WHERE NOT (coalesce(expires_at < TIMESTAMP '2026-03-31 00:00:00', false)
+           OR coalesce(created_at < TIMESTAMPTZ '2026-03-01 00:00:00+00', false))
+"""
+
+NOTIFICATION_INBOX_SQL = NOTIFICATIONS_SQL + """
+, u AS (SELECT * FROM f WHERE expires_at IS NULL OR expires_at >= TIMESTAMP '2026-03-31 00:00:00')
+SELECT user_id, count(*) AS total, count(*) FILTER (WHERE status = 'unread') AS unread,
+       count(*) FILTER (WHERE priority IN ('high', 'urgent')) AS high, count(*) FILTER (WHERE priority = 'medium') AS medium,
+       count(*) FILTER (WHERE priority = 'low') AS low,
+       coalesce(list(notification_id ORDER BY created_at DESC NULLS LAST, notification_id)
+                  FILTER (WHERE priority = 'urgent')[1:5], []) AS latest_urgent
+FROM u GROUP BY user_id
+"""
