@@ -532,3 +532,160 @@ def sound_alike_users(users: DataFrame) -> DataFrame:
 def phonetic_name_match(spark: SparkSession, base: str) -> DataFrame:
     """Current customers whose names sound alike (same Soundex code)."""
     return sound_alike_users(current_users(T.topic_records(spark, base)))
+
+ORDER_ITEM_LINES_SQL = CREATED_ORDERS_SQL + """
+SELECT order_id, CAST(position AS INTEGER) AS position, order_id || '-' || product_id AS line_key, product_id,
+       CAST(quantity AS INTEGER) AS quantity, price, quantity * price AS subtotal
+FROM order_items
+UNION ALL
+SELECT order_id, NULL, NULL, NULL, NULL, NULL, NULL FROM orders_created
+WHERE items IS NULL OR json_type(items) = 'NULL'
+"""
+
+CATEGORY_SALES_SQL = CREATED_ORDERS_SQL + """
+, cat AS (SELECT product_id, lower(trim(any_value(category))) AS category FROM product_catalog GROUP BY 1)
+SELECT c.category, sum(quantity * price) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
+       count(DISTINCT order_id) AS orders
+FROM order_items i LEFT JOIN cat c USING (product_id) GROUP BY c.category
+"""
+
+CUSTOMER_COHORTS_SQL = CREATED_ORDERS_SQL + """
+SELECT user_id, strftime(min(order_time), '%Y-%m') AS cohort_month, count(*) AS order_count,
+       coalesce(sum(total_amount), 0.0) AS lifetime_value
+FROM orders_created WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+ORDER_ENRICHMENT_SQL = CREATED_ORDERS_SQL + """
+SELECT order_id, user_id, total_amount AS amount,
+       CASE WHEN total_amount > 1000 THEN total_amount * 0.10 WHEN total_amount > 500 THEN total_amount * 0.05
+            ELSE 0.0 END AS discount,
+       total_amount - CASE WHEN total_amount > 1000 THEN total_amount * 0.10 WHEN total_amount > 500
+                           THEN total_amount * 0.05 ELSE 0.0 END AS final_amount,
+       CAST(CAST(order_time AS DATE) + CASE WHEN express THEN 2 ELSE 5 END AS DATE) AS delivery_date
+FROM orders_created WHERE user_id IS NOT NULL AND total_amount > 0
+"""
+
+CONDITIONAL_ORDER_FANOUT_SQL = CREATED_ORDERS_SQL + """
+, t AS (SELECT o.order_id, o.customer_tier, json_array_length(o.items) AS n_items,
+               coalesce((SELECT sum(coalesce(i.quantity * i.price, 0)) FROM order_items i WHERE i.order_id = o.order_id),
+                        0.0) AS total
+        FROM orders_created o)
+SELECT order_id, 'failed' AS output, total FROM t WHERE coalesce(n_items, 0) = 0 OR total < 10
+UNION ALL SELECT order_id, 'valid', total FROM t WHERE NOT (coalesce(n_items, 0) = 0 OR total < 10)
+UNION ALL SELECT order_id, 'high_value', total FROM t WHERE NOT (coalesce(n_items, 0) = 0 OR total < 10) AND total > 1000
+UNION ALL SELECT order_id, 'vip', total FROM t WHERE NOT (coalesce(n_items, 0) = 0 OR total < 10) AND customer_tier = 'vip'
+"""
+
+ORDER_BURST_DETECT_SQL = CREATED_ORDERS_SQL + """
+SELECT user_id, time_bucket(INTERVAL 5 MINUTE, order_time) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, order_time) + INTERVAL 5 MINUTE AS window_end, count(*) AS order_count,
+       list_sort(list(order_id)) AS order_ids
+FROM orders_created WHERE user_id IS NOT NULL AND order_time IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 3
+"""
+
+ORDER_CHANNEL_MERGE_SQL = CREATED_ORDERS_SQL + """
+SELECT order_id, channel, "partition" AS src_partition, "offset" AS src_offset FROM created
+WHERE channel IN ('online', 'offline', 'mobile')
+"""
+
+ORDER_PAYMENT_JOIN_SQL = CREATED_ORDERS_SQL + """
+, pay AS (
+  SELECT DISTINCT txt FROM (SELECT try(decode(value)) AS txt FROM topic_records WHERE topic = 'payment-events')
+  WHERE json_valid(txt) AND ltrim(txt) LIKE '{%'
+), p AS (
+  SELECT json_extract_string(txt::JSON, '$.orderId') AS order_id,
+         make_timestamp(TRY_CAST(json_extract_string(txt::JSON, '$.ts') AS BIGINT) * 1000) AS pay_time,
+         json_extract_string(txt::JSON, '$.eventType') AS payment_status,
+         TRY_CAST(json_extract_string(txt::JSON, '$.amount') AS DOUBLE) AS amount
+  FROM pay WHERE json_extract_string(txt::JSON, '$.eventType') IN ('PAYMENT_SUCCESS', 'PAYMENT_FAILED')
+)
+SELECT o.order_id, o.order_time, p.pay_time, p.payment_status, p.amount
+FROM orders_created o JOIN p ON o.order_id = p.order_id
+ AND p.pay_time BETWEEN o.order_time - INTERVAL 10 MINUTE AND o.order_time + INTERVAL 10 MINUTE
+"""
+
+USER_VERSIONS_SQL = """
+, uv AS (
+  SELECT decode(key) AS user_id, "timestamp", "partition", "offset", try(decode(value)) AS txt
+  FROM topic_records WHERE topic = 'users' AND key IS NOT NULL
+), uvp AS (
+  SELECT *, txt IS NOT NULL AND json_valid(txt) AND ltrim(txt) LIKE '{%' AS live FROM uv
+)
+"""
+
+ORDER_USER_ASOF_JOIN_SQL = CREATED_ORDERS_SQL + USER_VERSIONS_SQL + """
+, m AS (
+  SELECT o.order_id, o.user_id, o.order_time,
+         arg_max((u."timestamp", u.live, u.txt), (u."timestamp", u."partition", u."offset")) AS v
+  FROM orders_created o LEFT JOIN uvp u ON u.user_id = o.user_id AND u."timestamp" <= o.order_time
+  GROUP BY 1, 2, 3
+)
+SELECT order_id, user_id, order_time,
+       CASE WHEN v[2] THEN json_extract_string(v[3], '$.username') END AS username,
+       CASE WHEN v[2] THEN json_extract_string(v[3], '$.loyaltyLevel') END AS loyalty_level,
+       v[1] AS user_version_time
+FROM m
+"""
+
+ORDER_USER_PRODUCT_JOIN_SQL = CREATED_ORDERS_SQL + USER_VERSIONS_SQL + """
+, cur AS (SELECT * FROM uvp QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY "timestamp" DESC, "partition" DESC,
+                                                         "offset" DESC) = 1),
+u AS (SELECT user_id, json_extract_string(txt, '$.username') AS username,
+             json_extract_string(txt, '$.loyaltyLevel') AS loyalty_level FROM cur WHERE live),
+p AS (SELECT product_id, any_value(name) AS product_name, any_value(category) AS category FROM product_catalog GROUP BY 1)
+SELECT o.order_id, o.user_id, o.product_id, u.username, u.loyalty_level, p.product_name, p.category
+FROM orders_created o LEFT JOIN u USING (user_id) LEFT JOIN p USING (product_id)
+"""
+
+SALES_METRICS_REPORT_SQL = CREATED_ORDERS_SQL + """
+, pay AS (
+  SELECT DISTINCT txt FROM (SELECT try(decode(value)) AS txt FROM topic_records WHERE topic = 'payment-events')
+  WHERE json_valid(txt) AND ltrim(txt) LIKE '{%'
+), p AS (
+  SELECT json_extract_string(txt::JSON, '$.orderId') AS order_id,
+         bool_or(json_extract_string(txt::JSON, '$.method') = 'card') AS card,
+         bool_or(json_extract_string(txt::JSON, '$.method') = 'bank') AS bank,
+         bool_or(json_extract_string(txt::JSON, '$.method') = 'wallet') AS wallet
+  FROM pay WHERE json_extract_string(txt::JSON, '$.eventType') = 'PAYMENT_SUCCESS' GROUP BY 1
+), d AS (
+  SELECT CAST(o.order_time AS DATE) AS day, sum(o.total_amount) AS revenue, count(*) AS orders,
+         count(*) FILTER (WHERE p.card) AS card, count(*) FILTER (WHERE p.bank) AS bank,
+         count(*) FILTER (WHERE p.wallet) AS wallet
+  FROM orders_created o LEFT JOIN p USING (order_id) WHERE o.order_time IS NOT NULL GROUP BY 1
+)
+SELECT d.day, d.revenue, d.orders, d.revenue / d.orders AS avg_order, d.card, d.bank, d.wallet,
+       CASE WHEN y.revenue <> 0 THEN (d.revenue - y.revenue) / y.revenue * 100 END AS growth
+FROM d LEFT JOIN d y ON y.day = d.day - 1
+"""
+
+FRAUD_SCORE_SQL = CREATED_ORDERS_SQL + """
+, pay AS (
+  SELECT topic, value, min(("partition", "offset")) AS pos FROM topic_records WHERE topic = 'payment-events'
+  GROUP BY topic, value
+), p AS (
+  SELECT pos[1] AS "partition", pos[2] AS "offset", try(decode(value)) AS txt FROM pay
+), s AS (
+  SELECT "partition", "offset", json_extract_string(txt::JSON, '$.orderId') AS order_id,
+         make_timestamp(TRY_CAST(json_extract_string(txt::JSON, '$.ts') AS BIGINT) * 1000) AS pay_time,
+         TRY_CAST(json_extract_string(txt::JSON, '$.amount') AS DOUBLE) AS amount
+  FROM p WHERE json_valid(txt) AND ltrim(txt) LIKE '{%' AND json_extract_string(txt::JSON, '$.eventType') = 'PAYMENT_SUCCESS'
+), j AS (
+  SELECT s.*, o.user_id FROM s JOIN orders_created o USING (order_id)
+  WHERE o.user_id IS NOT NULL AND s.amount IS NOT NULL AND s.pay_time IS NOT NULL
+), w AS (
+  SELECT j.*, unnest([0, 1, 2, 3, 4, 5]) AS k FROM j
+), ww AS (
+  SELECT *, time_bucket(INTERVAL 10 MINUTE, pay_time) - k * INTERVAL 10 MINUTE AS window_start FROM w
+), st AS (
+  SELECT *, avg(amount) OVER x AS m, stddev_pop(amount) OVER x AS sd, count(*) OVER x AS n
+  FROM ww WINDOW x AS (PARTITION BY user_id, window_start ORDER BY pay_time, "partition", "offset"
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), f AS (
+  SELECT *, list_filter([CASE WHEN amount > m + 2 * sd THEN 'UNUSUAL_AMOUNT' END,
+                         CASE WHEN n > 10 THEN 'HIGH_FREQUENCY' END,
+                         CASE WHEN hour(pay_time) BETWEEN 2 AND 5 THEN 'UNUSUAL_TIME' END], lambda r: r IS NOT NULL) AS reasons
+  FROM st
+)
+SELECT order_id, user_id, window_start, pay_time, amount, CAST(len(reasons) * 30 AS INTEGER) AS risk, reasons
+FROM f WHERE len(reasons) > 0
+"""

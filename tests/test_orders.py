@@ -12,6 +12,18 @@ CASES = [
     (orders.cart_abandonment, orders.CART_ABANDONMENT_SQL),
     (orders.order_shipment_join, orders.ORDER_SHIPMENT_JOIN_SQL),
     (orders.daily_revenue_trend, orders.DAILY_REVENUE_TREND_SQL),
+    (orders.order_item_lines, orders.ORDER_ITEM_LINES_SQL),
+    (orders.category_sales, orders.CATEGORY_SALES_SQL),
+    (orders.customer_cohorts, orders.CUSTOMER_COHORTS_SQL),
+    (orders.order_enrichment, orders.ORDER_ENRICHMENT_SQL),
+    (orders.conditional_order_fanout, orders.CONDITIONAL_ORDER_FANOUT_SQL),
+    (orders.order_burst_detect, orders.ORDER_BURST_DETECT_SQL),
+    (orders.order_channel_merge, orders.ORDER_CHANNEL_MERGE_SQL),
+    (orders.order_payment_join, orders.ORDER_PAYMENT_JOIN_SQL),
+    (orders.order_user_asof_join, orders.ORDER_USER_ASOF_JOIN_SQL),
+    (orders.order_user_product_join, orders.ORDER_USER_PRODUCT_JOIN_SQL),
+    (orders.sales_metrics_report, orders.SALES_METRICS_REPORT_SQL),
+    (orders.fraud_score, orders.FRAUD_SCORE_SQL),
 ]
 
 
