@@ -461,3 +461,92 @@ SELECT query, CAST(rank AS INTEGER) AS rank, product_id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY query ORDER BY round(score, 9) DESC, product_id) AS rank FROM s)
 WHERE rank <= 10
 """
+
+ANALYZE_SQL = r"list_transform(regexp_extract_all(regexp_replace(coalesce({x}, ''), '<[^>]*>', '', 'g'), '[\p{{L}}\p{{N}}]+(?:''[\p{{L}}\p{{N}}]+)*'), lambda t: lower(t))"
+QUERIES_SQL = """
+, q AS (SELECT DISTINCT lower(trim(search_query)) AS query FROM user_events
+        WHERE search_query IS NOT NULL AND lower(trim(search_query)) <> ''),
+qa AS (SELECT query, """ + ANALYZE_SQL.format(x="query") + """ AS tokens FROM q)
+"""
+
+PHRASE_SEARCH_SQL = PRODUCTS_SQL + QUERIES_SQL + """
+, qq AS (SELECT * FROM qa WHERE len(tokens) >= 2),
+starts AS (SELECT product_id, dt, unnest(range(1, len(dt) + 1)) AS s FROM t)
+SELECT qq.query, starts.product_id, CAST(count(*) AS INTEGER) AS occurrences
+FROM qq JOIN starts ON starts.dt[starts.s] = qq.tokens[1] AND starts.dt[starts.s:starts.s + len(qq.tokens) - 1] = qq.tokens
+GROUP BY 1, 2
+"""
+
+KEYWORD_SEARCH_SQL = PRODUCTS_SQL + """
+, q AS (SELECT DISTINCT lower(trim(search_query)) AS query FROM user_events
+        WHERE search_query IS NOT NULL AND lower(trim(search_query)) <> ''),
+w AS (SELECT query, unnest(string_split(query, ' ')) AS w FROM q),
+k AS (SELECT DISTINCT query, CASE WHEN starts_with(w, '+') THEN 'required' WHEN starts_with(w, '-') THEN 'excluded'
+                                  ELSE 'optional' END AS kind,
+             unnest(""" + ANALYZE_SQL.format(x="regexp_replace(w, '^[+-]', '')") + """) AS term FROM w WHERE w <> ''),
+need AS (SELECT query, count(*) FILTER (WHERE kind = 'required') AS nreq FROM k GROUP BY 1),
+pt AS (SELECT DISTINCT product_id, unnest(terms) AS term FROM d),
+m AS (SELECT query, product_id, count(*) FILTER (WHERE kind = 'required') AS req,
+             count(*) FILTER (WHERE kind = 'excluded') AS exc, count(*) FILTER (WHERE kind = 'optional') AS opt
+      FROM k JOIN pt USING (term) GROUP BY 1, 2)
+SELECT query, product_id, CAST(opt AS INTEGER) AS matched_optional FROM m JOIN need USING (query)
+WHERE exc = 0 AND req = nreq AND (nreq > 0 OR opt > 0)
+"""
+
+AUTOCOMPLETE_SUGGEST_SQL = PRODUCTS_SQL + """
+, q AS (SELECT DISTINCT lower(trim(search_query)) AS prefix FROM user_events
+        WHERE length(lower(trim(search_query))) BETWEEN 2 AND 10),
+n AS (SELECT name, CAST(sum(sales_count) AS BIGINT) AS weight FROM p WHERE name IS NOT NULL GROUP BY name),
+m AS (SELECT prefix, name, weight FROM q JOIN n ON starts_with(lower(n.name), q.prefix))
+SELECT prefix, CAST(rank AS INTEGER) AS rank, name AS suggestion, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY prefix ORDER BY weight DESC NULLS LAST, lower(name), name) AS rank FROM m)
+WHERE rank <= 5
+"""
+
+SIGNIFICANT_TERMS_SQL = PRODUCTS_SQL + """
+, x AS (SELECT product_id, lower(trim(category)) = 'electronics' AS fg, list_distinct(dt) AS ts FROM t JOIN p USING (product_id)),
+tot AS (SELECT count(*) AS n, count(*) FILTER (WHERE fg) AS nf FROM x),
+g AS (SELECT term, count(*) FILTER (WHERE fg) AS fg_docs, count(*) AS bg_docs
+      FROM (SELECT fg, unnest(ts) AS term FROM x) GROUP BY term),
+s AS (SELECT term, fg_docs, bg_docs,
+             (fg_docs / nf - bg_docs / n) * (fg_docs / nf) / (bg_docs / n) AS score FROM g, tot WHERE fg_docs >= 3)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, term) AS INTEGER) AS rank, term, fg_docs, bg_docs, score
+FROM s ORDER BY score DESC, term LIMIT 20
+"""
+
+SPELLING_SUGGEST_SQL = PRODUCTS_SQL + QUERIES_SQL + """
+, words AS (SELECT DISTINCT unnest(tokens) AS word FROM qa),
+vocab AS (SELECT term, count(*) AS doc_freq FROM (SELECT DISTINCT product_id, unnest(terms) AS term FROM d) GROUP BY 1),
+miss AS (SELECT word FROM words WHERE length(word) >= 4 AND word NOT IN (SELECT term FROM vocab)),
+c AS (SELECT word, term, levenshtein(word, term) AS distance, doc_freq FROM miss JOIN vocab
+      ON substr(word, 1, 1) = substr(term, 1, 1) AND abs(length(word) - length(term)) <= 2
+      WHERE levenshtein(word, term) <= 2)
+SELECT word, arg_min(term, (distance, -doc_freq, term)) AS suggestion,
+       CAST(min(distance) AS INTEGER) AS distance, arg_min(doc_freq, (distance, -doc_freq, term)) AS doc_freq
+FROM c GROUP BY word
+"""
+
+FUZZY_TERM_SEARCH_SQL = PRODUCTS_SQL + QUERIES_SQL + """
+, qs AS (SELECT query FROM qa WHERE len(tokens) = 1 AND tokens[1] = query AND length(query) >= 3),
+nt AS (SELECT DISTINCT product_id, unnest(nt) AS term FROM t),
+v AS (SELECT term, count(*) AS products FROM nt GROUP BY 1)
+SELECT query, term, CAST(damerau_levenshtein(query, term) AS INTEGER) AS distance, products
+FROM qs JOIN v ON substr(query, 1, 1) = substr(term, 1, 1) AND abs(length(query) - length(term)) <= 2
+WHERE damerau_levenshtein(query, term) <= CASE WHEN length(query) > 5 THEN 2 ELSE 1 END
+"""
+
+SAVED_QUERY_PERCOLATE_SQL = PRODUCTS_SQL + """
+, s AS (SELECT lower(trim(search_query)) AS query FROM user_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1),
+sv AS (SELECT query FROM (SELECT * FROM user_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
+       , LATERAL (SELECT lower(trim(search_query)) AS query)
+       WHERE query IS NOT NULL AND query <> '' GROUP BY query HAVING count(DISTINCT user_id) >= 5),
+r AS (SELECT query, list_distinct(""" + ANALYZE_SQL.format(x="query") + """) AS toks FROM sv),
+np AS (SELECT d.product_id, d.terms FROM d JOIN p USING (product_id) WHERE p.created_at >= TIMESTAMPTZ '2026-03-20 00:00:00+00')
+SELECT np.product_id, r.query FROM r JOIN np ON list_has_all(np.terms, r.toks) WHERE len(r.toks) >= 2
+"""
+
+CATALOG_TOKEN_ANALYSIS_SQL = PRODUCTS_SQL + """
+SELECT product_id, 'name' AS field, CAST(generate_subscripts(nt, 1) - 1 AS INTEGER) AS pos, unnest(nt) AS term FROM t
+UNION ALL
+SELECT product_id, 'description', CAST(generate_subscripts(dt, 1) - 1 AS INTEGER), unnest(dt) FROM t
+"""

@@ -10,6 +10,13 @@ CASES = [
     (search.product_facets, search.PRODUCT_FACETS_SQL),
     (search.postings_build, search.POSTINGS_BUILD_SQL),
     (search.bm25_product_search, search.BM25_PRODUCT_SEARCH_SQL),
+    (search.phrase_search, search.PHRASE_SEARCH_SQL),
+    (search.keyword_search, search.KEYWORD_SEARCH_SQL),
+    (search.autocomplete_suggest, search.AUTOCOMPLETE_SUGGEST_SQL),
+    (search.significant_terms, search.SIGNIFICANT_TERMS_SQL),
+    (search.fuzzy_term_search, search.FUZZY_TERM_SEARCH_SQL),
+    (search.saved_query_percolate, search.SAVED_QUERY_PERCOLATE_SQL),
+    (search.catalog_token_analysis, search.CATALOG_TOKEN_ANALYSIS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -51,3 +58,15 @@ def test_osa_distance():
     assert X.osa_distance("abcd", "badc") == 2
     assert X.osa_distance("kitten", "sitting") == 3
     assert X.osa_distance("", "ab") == 2
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_spelling_matches_reference_sql_on_ascii_words(spark, sf, odd, which):
+    """DuckDB's levenshtein counts bytes, so the comparison keeps words written in ASCII only."""
+    from pyspark.sql import functions as F
+
+    base = sf if which == "sf" else odd
+    ascii_only = F.col("word").rlike("^[ -~]*$")
+    got = search.spelling_suggest(spark, base).where(ascii_only)
+    sql = "SELECT * FROM (" + search.SPELLING_SUGGEST_SQL + ") WHERE regexp_matches(word, '^[ -~]*$')"
+    assert_matches(got, sql, base)
