@@ -550,3 +550,54 @@ SELECT product_id, 'name' AS field, CAST(generate_subscripts(nt, 1) - 1 AS INTEG
 UNION ALL
 SELECT product_id, 'description', CAST(generate_subscripts(dt, 1) - 1 AS INTEGER), unnest(dt) FROM t
 """
+
+
+def _bm25_sql(docs: str, name: str) -> str:
+    """CTEs scoring query terms ``qt`` against the (product_id, terms) relation ``docs`` into ``name``."""
+    return f"""
+, {name}_x AS (SELECT product_id, len(terms) AS dl, unnest(terms) AS term FROM {docs}),
+{name}_post AS (SELECT term, product_id, count(*) AS tf, any_value(dl) AS dl FROM {name}_x GROUP BY 1, 2),
+{name}_df AS (SELECT term, count(*) AS df FROM {name}_post GROUP BY 1),
+{name}_st AS (SELECT count(*) AS n, avg(len(terms)) AS avgdl FROM {docs}),
+{name} AS (SELECT query, product_id,
+                  sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (1 - 0.75 + 0.75 * dl / avgdl))) AS score
+           FROM qt JOIN {name}_post USING (term) JOIN {name}_df USING (term), {name}_st GROUP BY 1, 2)
+"""
+
+
+TOP10_SQL = """
+SELECT query, CAST(rank AS INTEGER) AS rank, product_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query ORDER BY round(score, 9) DESC, product_id) AS rank FROM hits)
+WHERE rank <= 10
+"""
+
+QUERY_TERMS_SQL = QUERIES_SQL + ", qt AS (SELECT DISTINCT query, unnest(tokens) AS term FROM qa)\n"
+
+MULTI_FIELD_SEARCH_SQL = (PRODUCTS_SQL + QUERY_TERMS_SQL
+                          + ", nd AS (SELECT product_id, nt AS terms FROM t), dd AS (SELECT product_id, dt AS terms FROM t)"
+                          + _bm25_sql("nd", "ns") + _bm25_sql("dd", "ds") + """
+, hits AS (SELECT query, product_id, max(s) AS score FROM (
+    SELECT query, product_id, 3 * score AS s FROM ns UNION ALL SELECT query, product_id, score FROM ds)
+  GROUP BY 1, 2 HAVING max(s) > 0)
+""" + TOP10_SQL)
+
+FUNCTION_SCORE_RANKING_SQL = PRODUCTS_SQL + QUERY_TERMS_SQL + _bm25_sql("d", "b") + """
+, hits AS (SELECT b.query, b.product_id,
+                  b.score * (ln(1 + 0.001 * p.sales_count) + coalesce(pow(1.2 * CAST(p.rating AS DOUBLE), 2), 0)
+                             + coalesce(CAST(p.boost_score AS DOUBLE), 1.0)) AS score
+           FROM b JOIN p USING (product_id) WHERE p.is_available)
+""" + TOP10_SQL
+
+BOOLEAN_PRODUCT_SEARCH_SQL = PRODUCTS_SQL + QUERIES_SQL + """
+, qq AS (SELECT query, tokens[1] AS must, list_distinct(tokens) AS toks FROM qa WHERE len(tokens) >= 2),
+qt AS (SELECT query, unnest(toks) AS term FROM qq)
+""" + _bm25_sql("d", "b") + """
+, pt AS (SELECT DISTINCT product_id, unnest(terms) AS term FROM d),
+pres AS (SELECT qq.query, pt.product_id, bool_or(pt.term = qq.must) AS has_must,
+                count(*) FILTER (WHERE pt.term <> qq.must) AS shoulds
+         FROM qq JOIN qt USING (query) JOIN pt USING (term) GROUP BY 1, 2),
+ok AS (SELECT product_id FROM p WHERE is_available AND price BETWEEN 10 AND 500
+       AND NOT coalesce(list_contains(tags, 'refurbished'), false)),
+hits AS (SELECT b.query, b.product_id, b.score FROM b JOIN pres USING (query, product_id) JOIN ok USING (product_id)
+         WHERE has_must AND shoulds >= 1)
+""" + TOP10_SQL

@@ -17,6 +17,9 @@ CASES = [
     (search.fuzzy_term_search, search.FUZZY_TERM_SEARCH_SQL),
     (search.saved_query_percolate, search.SAVED_QUERY_PERCOLATE_SQL),
     (search.catalog_token_analysis, search.CATALOG_TOKEN_ANALYSIS_SQL),
+    (search.multi_field_search, search.MULTI_FIELD_SEARCH_SQL),
+    (search.function_score_ranking, search.FUNCTION_SCORE_RANKING_SQL),
+    (search.boolean_product_search, search.BOOLEAN_PRODUCT_SEARCH_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
