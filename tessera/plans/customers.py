@@ -54,3 +54,22 @@ def row_security_extract(spark: SparkSession, base: str) -> DataFrame:
         "principal", F.concat(F.lit("analyst-"), F.col("value")))
     out = row_security(c, roles, "region")
     return out.select("principal", "customer_id", "region", "plan", "tenure_months", "monthly_spend", "orders_90d")
+
+
+# Reference SQL (DuckDB): moments written out explicitly, population skewness and excess kurtosis.
+CUSTOMER_MATRIX_STATS_SQL = """
+WITH c AS (SELECT CAST(tenure_months AS DOUBLE) AS tenure_months, monthly_spend, CAST(orders_90d AS DOUBLE) AS orders_90d,
+                  CAST(support_tickets AS DOUBLE) AS support_tickets FROM customer_profiles
+           WHERE tenure_months IS NOT NULL AND monthly_spend IS NOT NULL AND orders_90d IS NOT NULL
+             AND support_tickets IS NOT NULL),
+l AS (UNPIVOT (SELECT row_number() OVER () AS rid, * FROM c) ON tenure_months, monthly_spend, orders_90d, support_tickets
+      INTO NAME field VALUE x),
+m AS (SELECT field, count(*) AS n, avg(x) AS mean, var_samp(x) AS variance FROM l GROUP BY field),
+d AS (SELECT l.field, avg(pow(x - mean, 2)) AS m2, avg(pow(x - mean, 3)) AS m3, avg(pow(x - mean, 4)) AS m4
+      FROM l JOIN m USING (field) GROUP BY l.field),
+p AS (SELECT a.field, b.field AS other, covar_samp(a.x, b.x) AS covariance, corr(a.x, b.x) AS correlation
+      FROM l a JOIN l b USING (rid) GROUP BY 1, 2)
+SELECT p.field, p.other, m.n, m.mean, m.variance, d.m3 / pow(d.m2, 1.5) AS skewness, d.m4 / pow(d.m2, 2) - 3 AS kurtosis,
+       p.covariance, p.correlation
+FROM p JOIN m ON m.field = p.field JOIN d ON d.field = p.field
+"""

@@ -279,3 +279,61 @@ SELECT user_id, count(*) AS total, count(*) FILTER (WHERE status = 'unread') AS
                   FILTER (WHERE priority = 'urgent')[1:5], []) AS latest_urgent
 FROM u GROUP BY user_id
 """
+
+ORDER_KPIS_SQL = EVENTS_SQL + """
+, all_ev AS (
+  SELECT topic, json_extract_string(j, '$.eventType') AS event_type, json_extract_string(j, '$.orderId') AS order_id
+  FROM (SELECT topic, try(decode(value)) AS txt FROM topic_records WHERE topic IN ('orders', 'shipping-events'))
+       , LATERAL (SELECT txt::JSON AS j WHERE json_valid(txt) AND ltrim(txt) LIKE '{%')
+), firsts AS (
+  SELECT arg_min(TRY_CAST(json_extract_string(j, '$.totalAmount') AS DOUBLE), ("partition", "offset")) AS amount
+  FROM (SELECT "partition", "offset", try(decode(value)) AS txt FROM topic_records WHERE topic = 'orders')
+       , LATERAL (SELECT txt::JSON AS j WHERE json_valid(txt) AND ltrim(txt) LIKE '{%')
+  WHERE json_extract_string(j, '$.eventType') = 'ORDER_CREATED' AND json_extract_string(j, '$.orderId') IS NOT NULL
+  GROUP BY json_extract_string(j, '$.orderId')
+), k AS (
+  SELECT count(DISTINCT order_id) FILTER (WHERE topic = 'orders' AND event_type = 'ORDER_CREATED') AS created,
+         count(DISTINCT order_id) FILTER (WHERE topic = 'orders' AND event_type = 'ORDER_CANCELLED') AS cancelled,
+         count(DISTINCT order_id) FILTER (WHERE topic = 'shipping-events' AND event_type = 'SHIPPING_INITIATED') AS shipped
+  FROM all_ev
+)
+SELECT created, cancelled, shipped, (SELECT sum(amount) FROM firsts) AS revenue,
+       CASE WHEN created > 0 THEN (SELECT sum(amount) FROM firsts) / created END AS avg_order_value,
+       CASE WHEN created > 0 THEN shipped / created * 100 END AS success_rate
+FROM k
+"""
+
+ORDER_STATUS_TRACKING_SQL = EVENTS_SQL + """
+, all_ev AS (
+  SELECT topic, "partition", "offset", json_extract_string(j, '$.eventType') AS event_type,
+         json_extract_string(j, '$.orderId') AS order_id,
+         make_timestamp(TRY_CAST(json_extract_string(j, '$.ts') AS BIGINT) * 1000) AS ts
+  FROM (SELECT topic, "partition", "offset", try(decode(value)) AS txt FROM topic_records
+        WHERE topic IN ('payment-events', 'inventory-events', 'shipping-events'))
+       , LATERAL (SELECT txt::JSON AS j WHERE json_valid(txt) AND ltrim(txt) LIKE '{%')
+), st AS (
+  SELECT order_id, arg_max_null(event_type, (ts, topic, "partition", "offset")) AS last_type,
+         max((ts, topic, "partition", "offset"))[1] AS last_ts,
+         bool_or(event_type = 'PAYMENT_FAILED') AS pay_failed, bool_or(event_type = 'INVENTORY_INSUFFICIENT') AS no_stock
+  FROM all_ev WHERE order_id IS NOT NULL AND event_type IN ('PAYMENT_SUCCESS', 'PAYMENT_FAILED', 'INVENTORY_RESERVED',
+                                                           'INVENTORY_INSUFFICIENT', 'SHIPPING_INITIATED')
+  GROUP BY 1
+), c AS (
+  SELECT order_id, arg_min(event_time, ("partition", "offset")) AS order_time FROM
+    (SELECT json_extract_string(j, '$.orderId') AS order_id, "partition", "offset",
+            make_timestamp(TRY_CAST(json_extract_string(j, '$.orderTime') AS BIGINT) * 1000) AS event_time
+     FROM (SELECT "partition", "offset", try(decode(value)) AS txt FROM topic_records WHERE topic = 'orders')
+          , LATERAL (SELECT txt::JSON AS j WHERE json_valid(txt) AND ltrim(txt) LIKE '{%')
+     WHERE json_extract_string(j, '$.eventType') = 'ORDER_CREATED')
+  WHERE order_id IS NOT NULL GROUP BY 1
+)
+SELECT c.order_id,
+       coalesce(CASE st.last_type WHEN 'PAYMENT_SUCCESS' THEN 'PAYMENT_COMPLETED' WHEN 'PAYMENT_FAILED' THEN 'PAYMENT_FAILED'
+                     WHEN 'INVENTORY_RESERVED' THEN 'INVENTORY_RESERVED'
+                     WHEN 'INVENTORY_INSUFFICIENT' THEN 'INVENTORY_INSUFFICIENT' WHEN 'SHIPPING_INITIATED' THEN 'SHIPPED' END,
+                'CREATED') AS status,
+       CASE WHEN coalesce(st.pay_failed, false) THEN 'ORDER_CANCELLED'
+            WHEN coalesce(st.no_stock, false) THEN 'REFUND_REQUESTED' END AS derived_event,
+       coalesce(st.last_ts, c.order_time) AS status_time
+FROM c LEFT JOIN st USING (order_id)
+"""
