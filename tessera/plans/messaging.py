@@ -370,3 +370,80 @@ SELECT topic, "partition" AS src_partition, "offset" AS src_offset, json_extract
 FROM js WHERE topic IN ('payment-events', 'inventory-events', 'shipping-events')
   AND json_extract_string(j, '$.orderId') IS NOT NULL AND json_extract_string(j, '$.eventType') IS NOT NULL
 """
+
+COMMITS_SQL = """
+, cm AS (
+  SELECT json_extract_string(decode(key), '$.group') AS group_id, json_extract_string(decode(key), '$.topic') AS c_topic,
+         TRY_CAST(json_extract_string(decode(key), '$.partition') AS INTEGER) AS c_partition,
+         TRY_CAST(json_extract_string(decode(value), '$.offset') AS BIGINT) AS committed_offset, "timestamp", "offset"
+  FROM topic_records WHERE topic = '__consumer_offsets' AND json_valid(decode(key))
+), lc AS (
+  SELECT group_id, c_topic AS topic, c_partition AS "partition",
+         arg_max_null(committed_offset, ("timestamp", "offset")) AS committed_offset
+  FROM cm WHERE group_id IS NOT NULL AND c_topic IS NOT NULL AND c_partition IS NOT NULL GROUP BY 1, 2, 3
+)
+"""
+
+CONSUMER_LAG_SQL = "WITH x AS (SELECT 1)" + COMMITS_SQL + """
+, ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM topic_records GROUP BY 1, 2),
+d AS (SELECT lc.group_id, lc.topic, lc."partition", ends.end_offset, lc.committed_offset,
+             ends.end_offset - lc.committed_offset AS lag FROM lc LEFT JOIN ends USING (topic, "partition"))
+SELECT group_id, topic, "partition", end_offset, committed_offset, lag FROM d
+UNION ALL
+SELECT group_id, NULL, NULL, CAST(sum(end_offset) AS BIGINT), CAST(sum(committed_offset) AS BIGINT), CAST(sum(lag) AS BIGINT)
+FROM d GROUP BY group_id
+"""
+
+OFFSET_REPLAY_SQL = DISTINCT_RECORDS_SQL + COMMITS_SQL + """
+SELECT r.topic, r."partition", r."offset", r.key, r.value, r."timestamp"
+FROM r JOIN lc ON lc.topic = r.topic AND lc."partition" = r."partition"
+WHERE lc.group_id = 'analytics' AND r."offset" >= lc.committed_offset
+"""
+
+STRICT_SCHEMA_CHECK_SQL = DISTINCT_RECORDS_SQL + """
+, o AS (SELECT "partition", "offset", j,
+               list_sort(list_filter(json_keys(j), lambda k: NOT list_contains(['eventType', 'orderId', 'userId',
+                 'productId', 'quantity', 'price', 'orderTime', 'status', 'customerTier', 'expressShipping', 'channel',
+                 'totalAmount', 'items'], k))) AS unknown_fields
+        FROM js WHERE topic = 'orders' AND json_extract_string(j, '$.eventType') = 'ORDER_CREATED')
+SELECT "partition" AS src_partition, "offset" AS src_offset, unknown_fields, len(unknown_fields) > 0 AS rejected,
+       coalesce(json_extract_string(j, '$.customerTier'), 'standard') AS customer_tier,
+       CASE WHEN length(json_extract_string(j, '$.status')) <= 256 THEN json_extract_string(j, '$.status') END AS status_kept
+FROM o
+"""
+
+ORDER_STREAM_INGEST_SQL = DISTINCT_RECORDS_SQL + """
+SELECT "partition" AS src_partition, "offset" AS src_offset, json_extract_string(j, '$.orderId') AS order_id,
+       json_extract_string(j, '$.userId') AS user_id, json_extract_string(j, '$.productId') AS product_id,
+       CAST(TRY_CAST(json_extract_string(j, '$.quantity') AS DOUBLE) AS INTEGER) AS quantity,
+       TRY_CAST(json_extract_string(j, '$.price') AS DOUBLE) AS price,
+       make_timestamp(TRY_CAST(json_extract_string(j, '$.orderTime') AS BIGINT) * 1000) AS order_time,
+       json_extract_string(j, '$.status') AS status, json_extract_string(j, '$.customerTier') AS customer_tier,
+       TRY_CAST(json_extract_string(j, '$.expressShipping') AS BOOLEAN) AS express_shipping,
+       json_extract_string(j, '$.channel') AS channel, TRY_CAST(json_extract_string(j, '$.totalAmount') AS DOUBLE) AS total_amount
+FROM js WHERE topic = 'orders' AND json_extract_string(j, '$.eventType') = 'ORDER_CREATED'
+  AND json_extract_string(j, '$.orderId') IS NOT NULL AND json_extract_string(j, '$.userId') IS NOT NULL
+  AND TRY_CAST(json_extract_string(j, '$.quantity') AS DOUBLE) >= 0 AND TRY_CAST(json_extract_string(j, '$.price') AS DOUBLE) >= 0
+"""
+
+KEYED_PARTITION_SINK_SQL = DISTINCT_RECORDS_SQL + """
+, k AS (SELECT topic, "partition", "offset", json_extract_string(j, '$.orderId') AS order_id,
+               make_timestamp(TRY_CAST(json_extract_string(j, CASE WHEN json_extract_string(j, '$.eventType') = 'ORDER_CREATED'
+                                                                   THEN '$.orderTime' ELSE '$.ts' END) AS BIGINT) * 1000) AS et
+        FROM js WHERE topic IN ('orders', 'payment-events', 'shipping-events'))
+SELECT order_id, CAST(row_number() OVER (PARTITION BY order_id ORDER BY et NULLS FIRST, topic, "partition", "offset")
+                      AS INTEGER) AS seq,
+       topic, "partition" AS src_partition, "offset" AS src_offset
+FROM k WHERE order_id IS NOT NULL
+"""
+
+JSON_SCHEMA_PROFILE_SQL = DISTINCT_RECORDS_SQL + """
+, f AS (SELECT topic, unnest(json_keys(j)) AS field, j FROM js),
+t AS (SELECT topic, field, CASE json_type(j -> ('$."' || field || '"'))
+                             WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'long' WHEN 'UBIGINT' THEN 'long'
+                             WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                             WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' END AS json_type FROM f)
+SELECT topic, field, json_type, count(*) AS records FROM t GROUP BY 1, 2, 3
+UNION ALL
+SELECT topic, NULL, 'invalid', count(*) FROM rj WHERE txt IS NULL OR NOT json_valid(txt) GROUP BY topic
+"""
