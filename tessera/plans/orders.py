@@ -689,3 +689,8 @@ FRAUD_SCORE_SQL = CREATED_ORDERS_SQL + """
 SELECT order_id, user_id, window_start, pay_time, amount, CAST(len(reasons) * 30 AS INTEGER) AS risk, reasons
 FROM f WHERE len(reasons) > 0
 """
+
+
+def created_orders_frame(spark: SparkSession, base: str) -> DataFrame:
+    """The deduplicated ORDER_CREATED rows of a landed message log."""
+    return _orders(spark, base)
