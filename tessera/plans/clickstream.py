@@ -281,3 +281,17 @@ SELECT country, device_type, day, events,
             AS INTEGER) AS page
 FROM b
 """
+
+USER_ACTIVITY_METRICS_SQL = EVENTS_SQL + """
+, h AS (SELECT date_trunc('hour', ts) AS hour, count(*) AS events, count(DISTINCT user_id) AS active_users FROM e GROUP BY 1),
+f AS (SELECT date_trunc('hour', ts) AS hour, 'p' AS facet, page_url AS value FROM e
+      UNION ALL SELECT date_trunc('hour', ts), 'c', country FROM e
+      UNION ALL SELECT date_trunc('hour', ts), 'd', device_type FROM e),
+c AS (SELECT hour, facet, value, count(*) AS n FROM f WHERE value IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT hour, facet, list(value ORDER BY n DESC, value)[1:3] AS top FROM c GROUP BY 1, 2)
+SELECT h.hour, events, active_users, events / 60 AS events_per_minute,
+       coalesce((SELECT top FROM r WHERE r.hour = h.hour AND facet = 'p'), []) AS top_pages,
+       coalesce((SELECT top FROM r WHERE r.hour = h.hour AND facet = 'c'), []) AS top_countries,
+       coalesce((SELECT top FROM r WHERE r.hour = h.hour AND facet = 'd'), []) AS top_devices
+FROM h
+"""

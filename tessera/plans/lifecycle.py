@@ -337,3 +337,16 @@ SELECT c.order_id,
        coalesce(st.last_ts, c.order_time) AS status_time
 FROM c LEFT JOIN st USING (order_id)
 """
+
+ORDER_READ_MODEL_STATS_SQL = """
+WITH c AS (
+  SELECT json_extract_string(j, '$.orderId') AS order_id, "partition", "offset",
+         upper(trim(json_extract_string(j, '$.status'))) AS status,
+         TRY_CAST(json_extract_string(j, '$.totalAmount') AS DOUBLE) AS amount
+  FROM (SELECT "partition", "offset", try(decode(value)) AS txt FROM topic_records WHERE topic = 'orders')
+       , LATERAL (SELECT txt::JSON AS j WHERE json_valid(txt) AND ltrim(txt) LIKE '{%')
+  WHERE json_extract_string(j, '$.eventType') = 'ORDER_CREATED'
+), o AS (SELECT * FROM c WHERE order_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY "partition", "offset") = 1)
+SELECT status, count(*) AS orders, sum(amount) AS revenue FROM o GROUP BY ROLLUP (status)
+"""
