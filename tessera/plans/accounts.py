@@ -39,9 +39,15 @@ INSUFFICIENT = "Insufficient balance"
 UNKNOWN = "Unknown event type"
 
 
-def account_events(spark: SparkSession, base: str) -> DataFrame:
-    """Account events with copies removed, flattened, with the (ts, event_id) order key ``ord``."""
-    e = read_table(spark, base, "account_events").dropDuplicates(["event_id"])
+def account_events(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
+    """Account events with copies removed, flattened, with the (ts, event_id) order key ``ord``.
+
+    ``where`` is applied before copies are removed (copies are identical rows), so it reaches the scan.
+    """
+    e = read_table(spark, base, "account_events")
+    if where is not None:
+        e = e.where(where)
+    e = e.dropDuplicates(["event_id"])
     return e.select("event_id", "event_type", "aggregate_id", "ts", "version",
                     F.col("data.owner").alias("owner"), F.col("data.initial_balance").alias("initial_balance"),
                     F.col("data.amount").alias("amount"), F.col("data.target_id").alias("target_id"),
@@ -88,7 +94,7 @@ def account_replay(spark: SparkSession, base: str) -> DataFrame:
 def account_state_as_of(spark: SparkSession, base: str,
                         as_of: datetime.datetime = datetime.datetime(2026, 3, 15)) -> DataFrame:
     """Time travel: each account's state from the events before ``as_of`` (UTC)."""
-    e = account_events(spark, base).where(F.col("ts") < F.lit(as_of))
+    e = account_events(spark, base, F.col("ts") < F.lit(as_of))
     return replay(e).select("aggregate_id", "balance", "status", "version")
 
 
@@ -204,8 +210,8 @@ def guarded_account_replay(spark: SparkSession, base: str) -> DataFrame:
 
 def transfer_legs(spark: SparkSession, base: str) -> DataFrame:
     """Each transfer as a debit and a credit leg that sum to zero, netted per account."""
-    e = account_events(spark, base).where(
-        (F.col("event_type") == TRANSFERRED) & (F.col("amount") > 0) & F.col("target_id").isNotNull())
+    e = account_events(spark, base, (F.col("event_type") == TRANSFERRED) & (F.col("data.amount") > 0)
+                       & F.col("data.target_id").isNotNull())
     legs = e.select(F.explode(F.array(
         F.struct(F.col("aggregate_id").alias("account_id"), (-F.col("amount")).cast(MONEY).alias("leg")),
         F.struct(F.col("target_id").alias("account_id"), F.col("amount").cast(MONEY).alias("leg")))).alias("l")

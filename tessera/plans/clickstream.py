@@ -17,8 +17,17 @@ from tessera.sources.tables import read_table
 FUNNEL_STEPS = ("page_view", "product_view", "add_to_cart", "checkout", "purchase")
 
 
-def events(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "user_events").dropDuplicates(["event_id"])
+def events(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
+    """Clickstream events, one per event_id, keeping only rows that satisfy ``where``.
+
+    Repeated deliveries are identical rows, so filtering before removing them
+    gives the same result; it lets the filter reach the parquet scan and keeps
+    the dedup shuffle to the rows a job needs.
+    """
+    e = read_table(spark, base, "user_events")
+    if where is not None:
+        e = e.where(where)
+    return e.dropDuplicates(["event_id"])
 
 
 def search_query(q: Column) -> Column:
@@ -28,7 +37,7 @@ def search_query(q: Column) -> Column:
 
 def session_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per session id: its user, first and last event, duration, event mix and distinct pages."""
-    e = events(spark, base).where(F.col("session_id").isNotNull())
+    e = events(spark, base, F.col("session_id").isNotNull())
     head = e.groupBy("session_id").agg(
         F.min_by("user_id", F.struct("ts", "event_id")).alias("user_id"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events"),
@@ -43,7 +52,7 @@ def session_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def funnel_conversion(spark: SparkSession, base: str, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
     """Distinct users per funnel step and conversion from the previous step (steps counted independently)."""
-    e = events(spark, base).where(F.col("user_id").isNotNull() & F.col("event_type").isin(*steps))
+    e = events(spark, base, F.col("user_id").isNotNull() & F.col("event_type").isin(*steps))
     per = e.select("event_type", "user_id").distinct().groupBy("event_type").agg(F.count(F.lit(1)).alias("users"))
     spine = F.inline(F.array(*[F.struct(F.lit(i + 1).alias("step_no"), F.lit(s).alias("step"))
                                for i, s in enumerate(steps)]))
@@ -102,7 +111,7 @@ def composite_bucket_pages(spark: SparkSession, base: str, page_size: int = 1000
 
 def failed_auth_report(spark: SparkSession, base: str, min_failures: int = 3) -> DataFrame:
     """Failed logins per user and clock hour, for users with at least three in the hour."""
-    e = events(spark, base).where((F.col("event_type") == "login_failed") & F.col("user_id").isNotNull())
+    e = events(spark, base, (F.col("event_type") == "login_failed") & F.col("user_id").isNotNull())
     g = e.groupBy("user_id", F.date_trunc("hour", "ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("failures"), F.countDistinct("client_ip").alias("ips"))
     return g.where(F.col("failures") >= min_failures)
@@ -110,7 +119,7 @@ def failed_auth_report(spark: SparkSession, base: str, min_failures: int = 3) ->
 
 def high_count_users(spark: SparkSession, base: str, sigmas: float = 3.0) -> DataFrame:
     """(user, 15-minute bucket) counts more than three population sigmas above the mean count."""
-    e = events(spark, base).where(F.col("user_id").isNotNull())
+    e = events(spark, base, F.col("user_id").isNotNull())
     c = e.groupBy("user_id", tumbling_start(F.col("ts"), 900).alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("count"))
     mean = scalar(c, F.avg("count"))
@@ -121,7 +130,7 @@ def high_count_users(spark: SparkSession, base: str, sigmas: float = 3.0) -> Dat
 
 def rare_ip_users(spark: SparkSession, base: str) -> DataFrame:
     """Client IPs used by exactly one user, for users who also use other IPs."""
-    e = events(spark, base).where(F.col("user_id").isNotNull() & F.col("client_ip").isNotNull())
+    e = events(spark, base, F.col("user_id").isNotNull() & F.col("client_ip").isNotNull())
     pairs = e.groupBy("user_id", "client_ip").agg(F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_seen"))
     ip_users = pairs.groupBy("client_ip").agg(F.count(F.lit(1)).alias("ip_users"))
     user_ips = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_ips"))
@@ -133,7 +142,7 @@ def rare_ip_users(spark: SparkSession, base: str) -> DataFrame:
 def unusual_hour_activity(spark: SparkSession, base: str, min_events: int = 20,
                           max_share: float = 0.05) -> DataFrame:
     """Hours of day in which an active user is rarely seen (under 5 % of their events)."""
-    e = events(spark, base).where(F.col("user_id").isNotNull())
+    e = events(spark, base, F.col("user_id").isNotNull())
     per = e.groupBy("user_id", F.hour("ts").alias("hour_of_day")).agg(F.count(F.lit(1)).alias("events"))
     tot = per.groupBy("user_id").agg(F.sum("events").alias("total")).where(F.col("total") >= min_events)
     j = per.join(tot, "user_id").withColumn("share", F.col("events") / F.col("total"))
@@ -144,7 +153,10 @@ def unusual_hour_activity(spark: SparkSession, base: str, min_events: int = 20,
 def trending_searches(spark: SparkSession, base: str, as_of: datetime.datetime = datetime.datetime(2026, 3, 31),
                       k: int = 20) -> DataFrame:
     """Most searched queries of the last 7 days before ``as_of``, with the 7 days before for growth."""
-    e = events(spark, base).where(F.col("event_type") == "search").withColumn("query", search_query(F.col("search_query")))
+    t = F.lit(as_of)
+    window = (F.col("ts") >= t - F.expr("INTERVAL 14 DAYS")) & (F.col("ts") < t)
+    e = events(spark, base, (F.col("event_type") == "search") & window).withColumn(
+        "query", search_query(F.col("search_query")))
     e = e.where(F.col("query").isNotNull() & (F.col("query") != ""))
     t = F.lit(as_of)
     recent = (F.col("ts") >= t - F.expr("INTERVAL 7 DAYS")) & (F.col("ts") < t)
@@ -159,7 +171,7 @@ def trending_searches(spark: SparkSession, base: str, as_of: datetime.datetime =
 
 def hopping_user_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per user, 10-minute windows every 5 minutes: events, distinct pages and durations."""
-    e = events(spark, base).where(F.col("user_id").isNotNull())
+    e = events(spark, base, F.col("user_id").isNotNull())
     g = e.groupBy("user_id", F.window("ts", "10 minutes", "5 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("page_url").alias("distinct_pages"),
         F.coalesce(F.sum("duration"), F.lit(0.0)).alias("total_duration"), F.avg("duration").alias("avg_duration"))

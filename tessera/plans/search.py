@@ -42,8 +42,8 @@ def field_terms(p: DataFrame, field: str) -> DataFrame:
 
 def queries(spark: SparkSession, base: str) -> DataFrame:
     """Distinct normalised search queries typed by users, non-empty, with their analysed tokens."""
-    q = events(spark, base).select(search_query(F.col("search_query")).alias("query")).where(
-        F.col("query").isNotNull() & (F.col("query") != "")).distinct()
+    q = read_table(spark, base, "user_events").where(F.col("search_query").isNotNull()).select(
+        search_query(F.col("search_query")).alias("query")).where(F.col("query") != "").distinct()
     return q.withColumn("tokens", X.analyze(F.col("query")))
 
 
@@ -185,8 +185,8 @@ def boolean_product_search(spark: SparkSession, base: str, k: int = 10) -> DataF
 
 def keyword_search(spark: SparkSession, base: str) -> DataFrame:
     """Query strings with +required, -excluded and optional words, matched against name and description."""
-    q = events(spark, base).select(search_query(F.col("search_query")).alias("query")).where(
-        F.col("query").isNotNull() & (F.col("query") != "")).distinct()
+    q = read_table(spark, base, "user_events").where(F.col("search_query").isNotNull()).select(
+        search_query(F.col("search_query")).alias("query")).where(F.col("query") != "").distinct()
     words = q.select("query", F.explode(F.split("query", " ")).alias("w")).where(F.col("w") != "")
     kind = F.when(F.col("w").startswith("+"), "required").when(F.col("w").startswith("-"), "excluded").otherwise(
         "optional")
@@ -207,8 +207,8 @@ def keyword_search(spark: SparkSession, base: str) -> DataFrame:
 def saved_query_percolate(spark: SparkSession, base: str, min_users: int = 5,
                           since: datetime.datetime = datetime.datetime(2026, 3, 20)) -> DataFrame:
     """For each new product, the saved search queries whose every term it contains."""
-    e = events(spark, base).withColumn("query", search_query(F.col("search_query")))
-    e = e.where(F.col("query").isNotNull() & (F.col("query") != ""))
+    e = events(spark, base, F.col("search_query").isNotNull()).withColumn("query", search_query(F.col("search_query")))
+    e = e.where(F.col("query") != "")
     saved = e.groupBy("query").agg(F.countDistinct("user_id").alias("users")).where(F.col("users") >= min_users)
     saved = saved.withColumn("tokens", F.array_distinct(X.analyze(F.col("query")))).where(F.size("tokens") >= 2)
     rules = saved.select("query", F.size("tokens").alias("n"), F.explode("tokens").alias("term"))
@@ -221,8 +221,8 @@ def saved_query_percolate(spark: SparkSession, base: str, min_users: int = 5,
 def autocomplete_suggest(spark: SparkSession, base: str, k: int = 5, min_len: int = 2,
                          max_len: int = 10) -> DataFrame:
     """Top ``k`` distinct product names completing each typed prefix, by total sales."""
-    q = events(spark, base).select(search_query(F.col("search_query")).alias("prefix")).where(
-        F.length("prefix").between(min_len, max_len)).distinct()
+    q = read_table(spark, base, "user_events").where(F.col("search_query").isNotNull()).select(
+        search_query(F.col("search_query")).alias("prefix")).where(F.length("prefix").between(min_len, max_len)).distinct()
     names = products(spark, base).groupBy("name").agg(F.sum("sales_count").cast("bigint").alias("weight"))
     names = names.where(F.col("name").isNotNull()).withColumn("lname", F.lower("name"))
     pre = names.select("name", "lname", "weight", F.explode(F.transform(
