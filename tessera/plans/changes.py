@@ -148,3 +148,31 @@ SELECT coalesce(a.doc_id, b.doc_id) AS doc_id,
 FROM a FULL OUTER JOIN b ON a.doc_id = b.doc_id
 WHERE a.doc_id IS NULL OR b.doc_id IS NULL OR a.image IS DISTINCT FROM b.image
 """
+
+CATALOG_PARTIAL_UPDATE_SQL = CHANGES_SQL + """
+, pc AS (SELECT doc_id, ts, change_id, after::JSON AS j FROM c
+         WHERE source_table = 'products' AND op IN ('INSERT', 'UPDATE') AND json_valid(after) AND ltrim(after) LIKE '{%'),
+pf AS (SELECT doc_id,
+              arg_max_null(TRY_CAST(json_extract_string(j, '$.price') AS DOUBLE), (ts, change_id))
+                FILTER (WHERE json_exists(j, '$.price')) AS price,
+              bool_or(json_exists(j, '$.price')) AS has_price,
+              arg_max_null(TRY_CAST(json_extract_string(j, '$.stock') AS INTEGER), (ts, change_id))
+                FILTER (WHERE json_exists(j, '$.stock')) AS stock,
+              bool_or(json_exists(j, '$.stock')) AS has_stock,
+              arg_max_null(json_extract_string(j, '$.category'), (ts, change_id))
+                FILTER (WHERE json_exists(j, '$.category')) AS category,
+              bool_or(json_exists(j, '$.category')) AS has_category,
+              arg_max_null(TRY_CAST(json_extract_string(j, '$.is_available') AS BOOLEAN), (ts, change_id))
+                FILTER (WHERE json_exists(j, '$.is_available')) AS is_available,
+              bool_or(json_exists(j, '$.is_available')) AS has_is_available
+       FROM pc GROUP BY doc_id),
+b AS (SELECT product_id, any_value(CAST(price AS DOUBLE)) AS price, any_value(stock) AS stock,
+             any_value(category) AS category, any_value(is_available) AS is_available FROM product_catalog GROUP BY 1)
+SELECT coalesce(b.product_id, pf.doc_id) AS product_id,
+       CASE WHEN coalesce(has_price, false) THEN pf.price ELSE b.price END AS price,
+       CASE WHEN coalesce(has_stock, false) THEN pf.stock ELSE b.stock END AS stock,
+       CASE WHEN coalesce(has_category, false) THEN pf.category ELSE b.category END AS category,
+       CASE WHEN coalesce(has_is_available, false) THEN pf.is_available ELSE b.is_available END AS is_available,
+       coalesce(has_price OR has_stock OR has_category OR has_is_available, false) AS patched
+FROM b FULL OUTER JOIN pf ON b.product_id = pf.doc_id
+"""

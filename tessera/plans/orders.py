@@ -694,3 +694,20 @@ FROM f WHERE len(reasons) > 0
 def created_orders_frame(spark: SparkSession, base: str) -> DataFrame:
     """The deduplicated ORDER_CREATED rows of a landed message log."""
     return _orders(spark, base)
+
+SALES_DASHBOARD_SQL = CREATED_ORDERS_SQL + """
+, cat AS (SELECT product_id, lower(trim(any_value(category))) AS category FROM product_catalog GROUP BY 1),
+it AS (SELECT i.*, coalesce(c.category, 'unknown') AS category, i.quantity * i.price AS revenue
+       FROM order_items i LEFT JOIN cat c USING (product_id) WHERE i.order_time IS NOT NULL),
+r AS (SELECT * FROM (VALUES (1), (5), (15)) t(m)),
+w AS (SELECT it.*, r.m, time_bucket(to_minutes(r.m), it.order_time) AS ws FROM it, r),
+head AS (SELECT m, ws, sum(revenue) AS revenue, count(DISTINCT order_id) AS orders FROM w GROUP BY 1, 2),
+cr AS (SELECT m, ws, map_from_entries(list((category, rv))) AS category_revenue
+       FROM (SELECT m, ws, category, sum(revenue) AS rv FROM w GROUP BY 1, 2, 3) GROUP BY 1, 2),
+tp AS (SELECT m, ws, list(product_id ORDER BY q DESC NULLS LAST, product_id)[1:5] AS top_products
+       FROM (SELECT m, ws, product_id, sum(quantity) AS q FROM w WHERE product_id IS NOT NULL GROUP BY 1, 2, 3) GROUP BY 1, 2)
+SELECT CAST(head.m AS INTEGER) AS window_minutes, head.ws AS window_start, revenue, orders,
+       CASE WHEN orders <> 0 THEN revenue / orders END AS avg_order, category_revenue,
+       coalesce(top_products, []) AS top_products
+FROM head JOIN cr USING (m, ws) LEFT JOIN tp USING (m, ws)
+"""
