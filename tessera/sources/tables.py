@@ -21,5 +21,11 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Load table ``name`` from folder ``base``."""
+    """Load table ``name`` from folder ``base``.
+
+    Every job defines its days, hours and calendar buckets in UTC, so the
+    session time zone is pinned to UTC here before any plan is built.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(base, name))
