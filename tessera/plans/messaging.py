@@ -109,7 +109,7 @@ def keyed_order_events(spark: SparkSession, base: str) -> DataFrame:
 def write_keyed(df: DataFrame, path: str, key: str, order: str, partitions: int) -> None:
     """Write so that all rows of a key share one output file, in ``order`` within it."""
     (df.repartition(partitions, key).sortWithinPartitions(key, order)
-       .write.mode("overwrite").parquet(path))
+       .write.mode("errorifexists").parquet(path))
 
 
 def keyed_partition_sink(spark: SparkSession, base: str) -> DataFrame:
@@ -248,24 +248,23 @@ def compact_small_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def compact_files(df: DataFrame, path: str, max_rows: int = 1_000_000) -> None:
-    """Rewrite ``df`` into one folder per day with at most ``max_rows`` rows per file.
+    """Write ``df`` as one folder per day with at most ``max_rows`` rows per file, at a new ``path``.
 
-    The new files are written next to ``path`` first; only when that write has
-    committed is the old folder replaced, so readers never see a partial set.
+    The files are written to a staging folder next to ``path`` and renamed into
+    place only once the write has committed, so readers never see a partial
+    set; readers switch from the old layout to ``path`` afterwards. Nothing
+    is deleted.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    staging = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + ".compacting")
-    retired = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + ".retired")
-    (df.repartition("day").write.mode("overwrite").option("maxRecordsPerFile", max_rows)
-       .partitionBy("day").parquet(str(staging.toString())))
     if fs.exists(target):
-        fs.rename(target, retired)
-    fs.rename(staging, target)
-    if fs.exists(retired):
-        fs.delete(retired, True)
+        raise FileExistsError(f"{path} exists; compact into a new folder")
+    staging = path.rstrip("/") + ".staging"
+    (df.repartition("day").write.mode("errorifexists").option("maxRecordsPerFile", max_rows)
+       .partitionBy("day").parquet(staging))
+    fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target)
 
 
 # Reference SQL (DuckDB) for some of the jobs above; tests compare the jobs with it.

@@ -711,3 +711,12 @@ SELECT CAST(head.m AS INTEGER) AS window_minutes, head.ws AS window_start, reven
        coalesce(top_products, []) AS top_products
 FROM head JOIN cr USING (m, ws) LEFT JOIN tp USING (m, ws)
 """
+
+
+def write_fanout(routed: DataFrame, path: str) -> None:
+    """Write every output route of the fan-out in one job, one folder per output.
+
+    A single write commits all outputs together: readers that wait for the
+    job's success marker see all of them or none.
+    """
+    routed.write.mode("errorifexists").partitionBy("output").parquet(path)

@@ -73,7 +73,7 @@ def postings_build(spark: SparkSession, base: str) -> DataFrame:
 def write_postings(index: DataFrame, path: str, partitions: int) -> None:
     """Write postings range-partitioned and sorted by term, so parquet statistics skip row groups."""
     index.repartitionByRange(partitions, "term").sortWithinPartitions("term", "product_id").write.mode(
-        "overwrite").parquet(path)
+        "errorifexists").parquet(path)
 
 
 def bm25_product_search(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -291,6 +291,16 @@ def ingest_catalog(p: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok, failed
 
 
+def run_catalog_ingest(p: DataFrame, out_path: str, failure_path: str,
+                       dry_run: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Run the ingest pipeline; write passing rows and failures (with reason) unless ``dry_run``."""
+    ok, failed = ingest_catalog(p)
+    if not dry_run:
+        ok.write.mode("errorifexists").parquet(out_path)
+        failed.write.mode("errorifexists").parquet(failure_path)
+    return ok, failed
+
+
 def catalog_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Products that pass ingest, with lower-cased category, numeric price and price class."""
     return ingest_catalog(products(spark, base))[0]

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tessera.plans import applogs, messaging
@@ -16,7 +18,8 @@ def test_compaction_keeps_rows_and_bounds_files(spark, sf, scratch_dir):
     path = os.path.join(scratch_dir, "log")
     df = messaging.compact_small_files(spark, sf)
     messaging.compact_files(df, path, max_rows=500)
-    messaging.compact_files(df, path, max_rows=500)
+    with pytest.raises(FileExistsError):
+        messaging.compact_files(df, path, max_rows=500)
     back = spark.read.parquet(path)
     assert _rows(back.select(*df.columns)) == _rows(df)
     for day in os.listdir(path):
@@ -55,3 +58,37 @@ def test_dead_letters_and_valid_rows_cover_created_and_malformed_input(spark, sf
     r = T.with_json(T.distinct_records(T.topic_records(spark, sf)).where(F.col("topic") == "orders"))
     created_or_bad = r.where(~F.col("is_obj") | (T.J.get_str(F.col("v"), "eventType") == "ORDER_CREATED")).count()
     assert valid + dead == created_or_bad
+
+
+def test_fanout_outputs_commit_together(spark, sf, scratch_dir):
+    from tessera.plans import orders
+
+    path = os.path.join(scratch_dir, "fanout")
+    df = orders.conditional_order_fanout(spark, sf)
+    orders.write_fanout(df, path)
+    assert os.path.exists(os.path.join(path, "_SUCCESS"))
+    assert _rows(spark.read.parquet(path).select(*df.columns)) == _rows(df)
+
+
+def test_catalog_ingest_dry_run_writes_nothing(spark, sf, scratch_dir):
+    from tessera.plans import search
+
+    ok_path, bad_path = os.path.join(scratch_dir, "ok"), os.path.join(scratch_dir, "bad")
+    ok, bad = search.run_catalog_ingest(search.products(spark, sf), ok_path, bad_path, dry_run=True)
+    assert not os.path.exists(ok_path) and not os.path.exists(bad_path)
+    search.run_catalog_ingest(search.products(spark, sf), ok_path, bad_path)
+    assert _rows(spark.read.parquet(ok_path)) == _rows(ok)
+    assert _rows(spark.read.parquet(bad_path)) == _rows(bad)
+    assert {r["reason"] for r in bad.collect()} <= {"missing_name", "missing_price"}
+
+
+def test_retention_keeps_only_live_tiers(spark, sf, scratch_dir):
+    import datetime
+
+    path = os.path.join(scratch_dir, "retained")
+    logs = applogs.logs(spark, sf)
+    applogs.write_retained(logs, path, as_of=datetime.datetime(2026, 6, 15))
+    kept = spark.read.parquet(path)
+    ages = applogs.log_retention_tiers(spark, sf, as_of=datetime.datetime(2026, 6, 15))
+    live = ages.where("tier <> 'delete'").agg(F.sum("rows")).first()[0] or 0
+    assert kept.count() == live
