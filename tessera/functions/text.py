@@ -90,3 +90,86 @@ def osa_distance(a: str, b: str) -> int:
                 cur[j] = min(cur[j], prev2[j - 2] + 1)
         prev2, prev = prev, cur
     return prev[lb]
+
+
+# English stop words of the standard English analyzer.
+ENGLISH_STOP_WORDS = ("a", "an", "and", "are", "as", "at", "be", "but", "by", "for", "if", "in", "into", "is", "it",
+                      "no", "not", "of", "on", "or", "such", "that", "the", "their", "then", "there", "these", "they",
+                      "this", "to", "was", "will", "with")
+
+
+def drop_stop_words(tokens: Column, stop: tuple[str, ...] = ENGLISH_STOP_WORDS) -> Column:
+    return F.filter(tokens, lambda t: ~t.isin(*stop))
+
+
+def length_filter(tokens: Column, min_len: int = 0, max_len: int = 1 << 30) -> Column:
+    return F.filter(tokens, lambda t: (F.length(t) >= min_len) & (F.length(t) <= max_len))
+
+
+def unique(tokens: Column) -> Column:
+    """Tokens with repeats removed, first occurrence kept."""
+    return F.array_distinct(tokens)
+
+
+def edge_ngrams(token: Column, min_gram: int = 2, max_gram: int = 10) -> Column:
+    """Prefixes of ``min_gram`` to ``max_gram`` characters (autocomplete grams)."""
+    return F.transform(F.filter(F.sequence(F.lit(min_gram), F.lit(max_gram)), lambda n: n <= F.length(token)),
+                       lambda n: F.substring(token, 1, n))
+
+
+def char_ngrams(token: Column, min_gram: int = 3, max_gram: int = 4) -> Column:
+    """Every substring of ``min_gram`` to ``max_gram`` characters, by start then length."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(token), F.lit(1)))
+    return F.flatten(F.transform(starts, lambda s: F.transform(
+        F.filter(F.sequence(F.lit(min_gram), F.lit(max_gram)), lambda n: s + n - 1 <= F.length(token)),
+        lambda n: F.substring(token, s, n))))
+
+
+def shingles(tokens: Column, min_size: int = 2, max_size: int = 3, unigrams: bool = False) -> Column:
+    """Word n-grams of ``min_size`` to ``max_size`` tokens joined by spaces (optionally with single words)."""
+    n = F.size(tokens)
+    grams = F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.transform(
+        F.filter(F.sequence(F.lit(min_size), F.lit(max_size)), lambda k: i + k - 1 <= n),
+        lambda k: F.array_join(F.slice(tokens, i, k), " "))))
+    return F.concat(tokens, grams) if unigrams else grams
+
+
+def path_hierarchy(path: Column, delimiter: str = "/") -> Column:
+    """Every ancestor of a path and the path itself: /a, /a/b, /a/b/c."""
+    parts = F.split(path, "\\" + delimiter if delimiter in ".|*+?()[]{}^$\\" else delimiter)
+    return F.filter(F.transform(F.sequence(F.lit(1), F.size(parts)),
+                                lambda i: F.array_join(F.slice(parts, 1, i), delimiter)), lambda p: p != "")
+
+
+def pattern_tokens(text: Column, pattern: str = r"\W+") -> Column:
+    """Split on a pattern, dropping empty pieces."""
+    return F.filter(F.split(text, pattern), lambda t: t != "")
+
+
+EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+URL_PATTERN = r"https?://[^\s]+"
+
+
+def email_url_tokens(text: Column) -> Column:
+    """Whole e-mail addresses and URLs, plus the user and domain part of each address."""
+    emails = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(EMAIL_PATTERN), 0)
+    parts = F.flatten(F.transform(emails, lambda e: F.split(e, "@")))
+    urls = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(URL_PATTERN), 0)
+    return F.array_distinct(F.concat(emails, parts, urls))
+
+
+# Suffix rules of a light English stemmer, longest first: (suffix, replacement, minimum stem length).
+STEM_RULES = (("sses", "ss", 1), ("ies", "y", 2), ("ing", "", 3), ("ed", "", 3), ("es", "", 3), ("s", "", 3))
+
+
+def light_stem(token: Column) -> Column:
+    """Conflate common English word forms by suffix rules; not Snowball-exact."""
+    out = None
+    for suffix, repl, min_stem in STEM_RULES:
+        keep = F.length(token) - len(suffix)
+        cond = token.endswith(suffix) & (keep >= min_stem)
+        if suffix == "s":
+            cond = cond & ~token.endswith("ss")
+        val = F.concat(token.substr(F.lit(1), keep), F.lit(repl))
+        out = F.when(cond, val) if out is None else out.when(cond, val)
+    return out.otherwise(token)
