@@ -88,3 +88,11 @@ def nested(col: Column, condition) -> Column:
 
 def match_all() -> Column:
     return F.lit(True)
+
+
+def branch(routes: Sequence[tuple[str, Column]], default: str = "default") -> Column:
+    """Name of the first route whose predicate holds (unknown counts as false), else ``default``."""
+    out = None
+    for name, p in routes:
+        out = F.when(known(p), F.lit(name)) if out is None else out.when(known(p), F.lit(name))
+    return F.lit(default) if out is None else out.otherwise(F.lit(default))

@@ -78,3 +78,32 @@ def top_k(scores: DataFrame, k: int = 10, query: str = "query", doc: str = "prod
     w = Window.partitionBy(query).orderBy(F.round(F.col(score), 9).desc(), F.col(doc))
     r = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return r.select(query, F.col("rank").cast("int").alias("rank"), doc, score)
+
+
+def explain_terms(query_terms: DataFrame, doc_terms: DataFrame, doc: str = "product_id", terms: str = "terms",
+                  k1: float = K1, b: float = B, query: str = "query") -> DataFrame:
+    """Each matched term's BM25 contribution per (query, document): idf, tf, length norm and the product."""
+    n = scalar(doc_terms.select(doc), F.count(F.lit(1)))
+    post = postings(doc_terms, doc, terms).drop("positions")
+    avgdl = scalar(post, F.sum("tf")) / n
+    df = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    j = query_terms.select(query, "term").distinct().join(df, "term").join(post, "term")
+    idf = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = 1 - b + b * F.col("doc_len") / avgdl
+    tfn = F.col("tf") * (k1 + 1) / (F.col("tf") + k1 * norm)
+    return j.select(query, doc, "term", "tf", "df", idf.alias("idf"), norm.alias("length_norm"),
+                    (idf * tfn).alias("contribution"))
+
+
+def boosting(scores: DataFrame, negative: DataFrame, factor: float = 0.5, query: str = "query",
+             doc: str = "product_id") -> DataFrame:
+    """Demote, without dropping, documents that also match a negative query: score times ``factor``."""
+    neg = negative.select(query, doc).distinct().withColumn("_neg", F.lit(True))
+    j = scores.join(neg, [query, doc], "left")
+    return j.withColumn("score", F.when(F.col("_neg"), F.col("score") * factor).otherwise(F.col("score"))).drop("_neg")
+
+
+def gauss_decay(value: Column, origin: float, scale: float, offset: float = 0.0, decay: float = 0.5) -> Column:
+    """Gaussian decay: 1 within ``offset`` of ``origin``, ``decay`` at ``offset + scale``."""
+    d = F.greatest(F.abs(value - origin) - offset, F.lit(0.0))
+    return F.pow(F.lit(decay), F.pow(d / scale, 2))
