@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:'[\p{L}\p{N}]+)*"
@@ -173,3 +173,13 @@ def light_stem(token: Column) -> Column:
         val = F.concat(token.substr(F.lit(1), keep), F.lit(repl))
         out = F.when(cond, val) if out is None else out.when(cond, val)
     return out.otherwise(token)
+
+
+def expand_synonyms(tokens: DataFrame, synonyms: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Add synonym tokens at the same position: ``tokens`` (key, pos, term), ``synonyms`` (term, synonym).
+
+    Equivalent sets list each pair both ways; one-way rewrites list one
+    direction. The synonym table is a small dictionary and is broadcast.
+    """
+    extra = tokens.join(F.broadcast(synonyms), "term").select(key, "pos", F.col("synonym").alias("term"))
+    return tokens.select(key, "pos", "term").unionByName(extra).distinct()

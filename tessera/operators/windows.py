@@ -36,3 +36,9 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_s: int, order: S
     return (df.withColumn("_start", start)
               .withColumn("session_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
               .drop("_start"))
+
+
+def sliding(df: DataFrame, keys: Sequence[str], ts: str, seconds: int, aggs: dict[str, Column]) -> DataFrame:
+    """For each row, aggregates over the rows of its key in the ``seconds`` before it, itself included."""
+    w = Window.partitionBy(*keys).orderBy(F.unix_micros(F.col(ts))).rangeBetween(-seconds * 1_000_000, 0)
+    return df.select("*", *[a.over(w).alias(n) for n, a in aggs.items()])

@@ -611,3 +611,20 @@ ok AS (SELECT product_id FROM p WHERE is_available AND price BETWEEN 10 AND 500
 hits AS (SELECT b.query, b.product_id, b.score FROM b JOIN pres USING (query, product_id) JOIN ok USING (product_id)
          WHERE has_must AND shoulds >= 1)
 """ + TOP10_SQL
+
+
+def phrase_prefix_matches(q: DataFrame, doc_terms: DataFrame, vocab: DataFrame, max_expansions: int = 50) -> DataFrame:
+    """(query, doc, occurrences) where the query occurs as a phrase whose last token is a prefix.
+
+    The last token is expanded against the vocabulary (the ``max_expansions``
+    first terms in order) before touching the documents.
+    """
+    last = q.select("query", "tokens", F.element_at("tokens", -1).alias("p"))
+    exp = last.join(vocab, F.col("term").startswith(F.col("p")))
+    w = Window.partitionBy("query").orderBy("term")
+    exp = exp.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_expansions)
+    full = exp.select(F.concat_ws(" ", "query", "term").alias("_key"), "query",
+                      F.concat(F.slice("tokens", 1, F.size("tokens") - 1), F.array("term")).alias("tokens"))
+    m = phrase_matches(full.select(F.col("_key").alias("query"), "tokens"), doc_terms)
+    return m.join(full.select(F.col("_key").alias("query"), F.col("query").alias("q")), "query").groupBy(
+        F.col("q").alias("query"), "product_id").agg(F.sum("occurrences").cast("int").alias("occurrences"))
