@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.buckets import histogram, range_buckets
 from tessera.operators.joins import asof_join, interval_join, scalar
 from tessera.operators.windows import day_spine
 from tessera.sources import topics as T
@@ -720,3 +721,31 @@ def write_fanout(routed: DataFrame, path: str) -> None:
     job's success marker see all of them or none.
     """
     routed.write.mode("errorifexists").partitionBy("output").parquet(path)
+
+
+ORDER_TOTAL_RANGES = (("<50", None, 50.0), ("50-200", 50.0, 200.0), ("200-1000", 200.0, 1000.0), ("1000+", 1000.0, None))
+
+
+def order_amount_histogram(spark: SparkSession, base: str, width: float = 100.0) -> DataFrame:
+    """Orders per fixed-width band of their total, empty bands between the extremes included."""
+    return histogram(_orders(spark, base), "total_amount", width)
+
+
+def order_amount_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per named range of their total, empty ranges included."""
+    return range_buckets(_orders(spark, base), "total_amount", ORDER_TOTAL_RANGES)
+
+
+ORDER_AMOUNT_HISTOGRAM_SQL = CREATED_ORDERS_SQL + """
+, b AS (SELECT floor(total_amount / 100) AS i, count(*) AS n FROM orders_created WHERE total_amount IS NOT NULL GROUP BY 1),
+s AS (SELECT unnest(range(CAST(min(i) AS BIGINT), CAST(max(i) AS BIGINT) + 1)) AS i FROM b)
+SELECT CAST(s.i * 100 AS DOUBLE) AS key, coalesce(b.n, 0) AS doc_count FROM s LEFT JOIN b ON b.i = s.i
+"""
+
+ORDER_AMOUNT_RANGES_SQL = CREATED_ORDERS_SQL + """
+SELECT r.key, count(o.total_amount) AS doc_count
+FROM (VALUES ('<50', NULL, 50.0), ('50-200', 50.0, 200.0), ('200-1000', 200.0, 1000.0), ('1000+', 1000.0, NULL)) r(key, lo, hi)
+LEFT JOIN orders_created o ON o.total_amount IS NOT NULL AND (r.lo IS NULL OR o.total_amount >= r.lo)
+                          AND (r.hi IS NULL OR o.total_amount < r.hi)
+GROUP BY r.key
+"""

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tessera.functions import text as X
-from tessera.operators.scoring import bm25, by_document, postings, top_k
+from tessera.operators.buckets import percentile_ranks
+from tessera.operators.scoring import bm25, by_document, explain_terms, postings, top_k
 from tessera.plans.clickstream import events, search_query
 from tessera.sources.tables import read_table
 
@@ -628,3 +629,25 @@ def phrase_prefix_matches(q: DataFrame, doc_terms: DataFrame, vocab: DataFrame,
     m = phrase_matches(full.select(F.col("_key").alias("query"), "tokens"), doc_terms)
     return m.join(full.select(F.col("_key").alias("query"), F.col("query").alias("q")), "query").groupBy(
         F.col("q").alias("query"), "product_id").agg(F.sum("occurrences").cast("int").alias("occurrences"))
+
+
+def bm25_explain(spark: SparkSession, base: str, hits: int = 3) -> DataFrame:
+    """Each matched term's contribution (idf, tf, length norm) to the top BM25 hits of every query."""
+    qt = query_terms(queries(spark, base))
+    docs = product_terms(products(spark, base))
+    top = top_k(bm25(qt, docs), hits).select("query", "rank", "product_id")
+    return explain_terms(qt, docs).join(top, ["query", "product_id"]).select(
+        "query", "rank", "product_id", "term", "tf", "df", "idf", "length_norm", "contribution")
+
+
+def price_percentile_ranks(spark: SparkSession, base: str, points: tuple[float, ...] = (10.0, 50.0, 100.0, 500.0,
+                                                                                         1000.0)) -> DataFrame:
+    """Share of priced catalog products at or below each price point."""
+    p = products(spark, base).select(F.col("price").cast("double").alias("price"))
+    return percentile_ranks(p, "price", points)
+
+PRICE_PERCENTILE_RANKS_SQL = PRODUCTS_SQL + """
+, x AS (SELECT CAST(price AS DOUBLE) AS v FROM p)
+SELECT pt AS value, count(*) FILTER (WHERE v <= pt) / count(v) * 100 AS percent
+FROM x, (VALUES (10.0), (50.0), (100.0), (500.0), (1000.0)) t(pt) GROUP BY pt
+"""
