@@ -73,3 +73,15 @@ def test_spelling_matches_reference_sql_on_ascii_words(spark, sf, odd, which):
     got = search.spelling_suggest(spark, base).where(ascii_only)
     sql = "SELECT * FROM (" + search.SPELLING_SUGGEST_SQL + ") WHERE regexp_matches(word, '^[ -~]*$')"
     assert_matches(got, sql, base)
+
+
+def test_fingerprint_groups_reordered_and_accented_copies(spark, scratch_dir):
+    import os
+
+    # Made-up product descriptions: the first three share a token set once accents fold and order is ignored.
+    rows = [("p1", "Crème brûlée <b>kit</b>"), ("p2", "kit BRULEE creme creme"), ("p3", "brûlée, crème; kit!"),
+            ("p4", "crème kit"), ("p5", None), ("p6", "<i></i>")]
+    spark.createDataFrame(rows, "product_id string, description string").write.parquet(
+        os.path.join(scratch_dir, "product_catalog.parquet"))
+    got = [tuple(r) for r in search.fingerprint_duplicates(spark, scratch_dir).collect()]
+    assert got == [("brulee creme kit", 3, ["p1", "p2", "p3"])]
