@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import json as J
-from tessera.operators.sequence import prior_max
 from tessera.sources.tables import read_table
 
 # Product fields carried by change images, with their types.

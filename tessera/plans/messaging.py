@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import json as J
-from tessera.operators.dedup import first_by_key
 from tessera.operators.sequence import position_in_partition, prior_max
 from tessera.sources import topics as T
 
