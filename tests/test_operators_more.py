@@ -71,3 +71,14 @@ def test_explain_sums_to_score_and_boosting(spark):
     assert abs(b["d2"] - s["d2"] * 0.5) < 1e-12 and b["d1"] == s["d1"]
     g = spark.createDataFrame([(0.0,), (10.0,)], "x double").select(SC.gauss_decay(F.col("x"), 0.0, 10.0)).collect()
     assert g[0][0] == 1.0 and abs(g[1][0] - 0.5) < 1e-12
+
+
+def test_sizes_round_trip(spark):
+    from tessera.functions import units
+
+    df = spark.createDataFrame([("512mb",), ("1.5 GB",), ("42",), ("12 parsecs",)], "s string")
+    got = [r[0] for r in df.select(units.parse_size(F.col("s"))).collect()]
+    assert got == [512 * 1024 ** 2, int(1.5 * 1024 ** 3), 42, None]
+    txt = [r[0] for r in spark.createDataFrame([(1536,), (10,), (3 * 1024 ** 3,)], "n long").select(
+        units.format_bytes(F.col("n"))).collect()]
+    assert txt == ["1.50 KB", "10.00 B", "3.00 GB"]
