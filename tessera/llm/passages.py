@@ -47,6 +47,17 @@ def window_names(groups: np.ndarray) -> np.ndarray:
     return np.minimum(names[:len(names) - rest], names[rest:]) if rest else names
 
 
+def packed(groups: np.ndarray) -> bytes:
+    """The lower six bytes of each hash: enough to tell groups apart within one shard."""
+    return groups.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpacked(groups: bytes) -> np.ndarray:
+    full = np.zeros((len(groups) // 6, 8), dtype=np.uint8)
+    full[:, :6] = np.frombuffer(groups, dtype=np.uint8).reshape(-1, 6)
+    return full.view("<u8").ravel()
+
+
 def stretches(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last window of each run of equal names."""
     first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
@@ -96,7 +107,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 own = window_names(groups)
                 first, last = stretches(own)
                 keep = np.isin(own[first], np.asarray(shared, dtype=np.int64).view(np.uint64))
-                out += [(own[a].view(np.int64), doc, text, a, groups[a:b + WINDOW - GROUP + 1].view(np.int64))
+                out += [(own[a].view(np.int64), doc, text, a, packed(groups[a:b + WINDOW - GROUP + 1]))
                         for a, b in zip(first[keep], last[keep])]
             yield pd.DataFrame(out, columns=["name", *KEY, "start", "groups"])
 
@@ -114,7 +125,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             yield found(pd.concat(kept))
 
     def found(rows: pd.DataFrame) -> pd.DataFrame:
-        stretch, offset = repeated_windows([np.asarray(g).view(np.uint64) for g in rows["groups"]], rows["_doc"].to_numpy())
+        stretch, offset = repeated_windows([unpacked(g) for g in rows["groups"]], rows["_doc"].to_numpy())
         first = np.flatnonzero(np.append(True, (np.diff(stretch) != 0) | (np.diff(offset) != 1))) if len(stretch) else stretch
         last = np.append(first[1:], len(stretch)) - 1 if len(stretch) else stretch
         row = rows.iloc[stretch[first]]
@@ -125,7 +136,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     shared = listed.groupBy("name").agg(F.min("_doc").alias("a"), F.max("_doc").alias("b")).where("a < b").select("name")
     wanted = listed.join(shared, "name").groupBy(KEY).agg(F.collect_set("name").alias("shared"))
     parts = docs.select(*KEY, "_body").join(wanted, KEY).mapInPandas(
-        cut, "name long, _doc long, _text long, start long, groups array<long>")
+        cut, "name long, _doc long, _text long, start long, groups binary")
     return (parts.repartition("name").sortWithinPartitions("name")
             .mapInPandas(search, "_doc long, _text long, first long, end long")
             .groupBy(KEY).agg(F.collect_set(F.struct("first", "end")).alias("ranges")))
