@@ -144,8 +144,8 @@ def order_validation(records: DataFrame) -> DataFrame:
     r = T.with_json(records)
     v = F.col("v")
     created = J.get_str(v, "eventType") == "ORDER_CREATED"
-    qty_ok = J.get_double(v, "quantity") >= 0
-    price_ok = J.get_double(v, "price") >= 0
+    qty_ok = J.strict_number(v, "quantity", "int") >= 0
+    price_ok = J.strict_number(v, "price", "double") >= 0
     err = (F.when(~F.col("is_obj"), "malformed_json")
             .when(created & J.get_str(v, "orderId").isNull(), "missing_order_id")
             .when(created & J.get_str(v, "userId").isNull(), "missing_user_id")
@@ -166,8 +166,8 @@ def typed_orders(validated: DataFrame) -> DataFrame:
     return ok.select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
         J.get_str(v, "orderId").alias("order_id"), J.get_str(v, "userId").alias("user_id"),
-        J.get_str(v, "productId").alias("product_id"), J.get_int(v, "quantity").alias("quantity"),
-        J.get_double(v, "price").alias("price"), J.get_millis(v, "orderTime").alias("order_time"),
+        J.get_str(v, "productId").alias("product_id"), J.strict_number(v, "quantity", "int").alias("quantity"),
+        J.strict_number(v, "price", "double").alias("price"), J.get_millis(v, "orderTime").alias("order_time"),
         J.get_str(v, "status").alias("status"), J.get_str(v, "customerTier").alias("customer_tier"),
         J.get(v, "$.expressShipping", "boolean").alias("express_shipping"),
         J.get_str(v, "channel").alias("channel"), J.get_double(v, "totalAmount").alias("total_amount"))

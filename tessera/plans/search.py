@@ -174,10 +174,14 @@ def boolean_product_search(spark: SparkSession, base: str, k: int = 10) -> DataF
     clauses = q.select("query", F.col("tokens")[0].alias("must"),
                        F.explode(F.array_distinct(F.col("tokens"))).alias("term"))
     s = bm25(clauses.select("query", "term"), product_terms(p))
-    qt = clauses.select("query", "term", (F.col("term") == F.col("must")).alias("is_must"))
+    # A first word that occurs again is a should term as well.
+    qt = q.select("query", F.col("tokens")[0].alias("must"), F.slice("tokens", 2, F.size("tokens")).alias("rest"),
+                  F.explode(F.array_distinct("tokens")).alias("term")).select(
+        "query", "term", (F.col("term") == F.col("must")).alias("is_must"),
+        F.array_contains("rest", F.col("term")).alias("is_should"))
     terms = product_terms(p).select("product_id", F.explode(F.array_distinct("terms")).alias("term"))
     present = qt.join(terms, "term").groupBy("query", "product_id").agg(
-        F.max("is_must").alias("has_must"), F.count_if(~F.col("is_must")).alias("shoulds"))
+        F.max("is_must").alias("has_must"), F.count_if("is_should").alias("shoulds"))
     ok = p.where(F.col("is_available") & F.col("price").between(10, 500)
                  & ~F.coalesce(F.array_contains("tags", "refurbished"), F.lit(False))).select("product_id")
     hits = present.where(F.col("has_must") & (F.col("shoulds") >= 1)).join(ok, "product_id")
@@ -600,12 +604,12 @@ FUNCTION_SCORE_RANKING_SQL = PRODUCTS_SQL + QUERY_TERMS_SQL + _bm25_sql("d", "b"
 """ + TOP10_SQL
 
 BOOLEAN_PRODUCT_SEARCH_SQL = PRODUCTS_SQL + QUERIES_SQL + """
-, qq AS (SELECT query, tokens[1] AS must, list_distinct(tokens) AS toks FROM qa WHERE len(tokens) >= 2),
+, qq AS (SELECT query, tokens[1] AS must, tokens[2:] AS rest, list_distinct(tokens) AS toks FROM qa WHERE len(tokens) >= 2),
 qt AS (SELECT query, unnest(toks) AS term FROM qq)
 """ + _bm25_sql("d", "b") + """
 , pt AS (SELECT DISTINCT product_id, unnest(terms) AS term FROM d),
 pres AS (SELECT qq.query, pt.product_id, bool_or(pt.term = qq.must) AS has_must,
-                count(*) FILTER (WHERE pt.term <> qq.must) AS shoulds
+                count(*) FILTER (WHERE list_contains(qq.rest, pt.term)) AS shoulds
          FROM qq JOIN qt USING (query) JOIN pt USING (term) GROUP BY 1, 2),
 ok AS (SELECT product_id FROM p WHERE is_available AND price BETWEEN 10 AND 500
        AND NOT coalesce(list_contains(tags, 'refurbished'), false)),
