@@ -200,6 +200,29 @@ def session_windows(spark: SparkSession, base: str) -> DataFrame:
     return sessions(events(spark, base))
 
 
+def search_follow_up(spark: SparkSession, base: str) -> DataFrame:
+    """How often each search query leads to a product view or a purchase before the session's next search.
+
+    A running count of searches numbers the stretches of a session; each stretch then takes one
+    aggregation. Searches outside a session have nothing that follows.
+    """
+    e = events(spark, base, F.col("event_type").isin("search", "product_view", "purchase")).select(
+        "event_id", "session_id", "ts", "event_type", "user_id", F.lower(F.trim("search_query")).alias("query"))
+    order = Window.partitionBy("session_id").orderBy("ts", "event_id")
+    inside = e.where(F.col("session_id").isNotNull()).withColumn("stretch", F.count_if(F.col("event_type") == "search").over(order))
+    is_search = F.col("event_type") == "search"
+    searches = inside.where("stretch > 0").groupBy("session_id", "stretch").agg(
+        F.max(F.when(is_search, F.col("query"))).alias("query"), F.max(F.when(is_search, F.col("user_id"))).alias("user_id"),
+        F.max((F.col("event_type") == "product_view").cast("int")).alias("viewed"),
+        F.max((F.col("event_type") == "purchase").cast("int")).alias("purchased")).drop("session_id", "stretch")
+    alone = e.where(F.col("session_id").isNull() & is_search).select(
+        "query", "user_id", F.lit(0).alias("viewed"), F.lit(0).alias("purchased"))
+    g = searches.unionByName(alone).where("query <> ''").groupBy("query").agg(
+        F.count(F.lit(1)).alias("searches"), F.countDistinct("user_id").alias("users"), F.sum("viewed").alias("viewed"),
+        F.sum("purchased").alias("purchased"))
+    return g.withColumn("view_rate", F.col("viewed") / F.col("searches"))
+
+
 # Reference SQL (DuckDB) for some of the jobs above; tests compare the jobs with it.
 EVENTS_SQL = "WITH e AS (SELECT * FROM user_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1)\n"
 
@@ -307,3 +330,17 @@ SELECT h.hour, events, active_users, events / 60 AS events_per_minute,
        coalesce((SELECT top FROM r WHERE r.hour = h.hour AND facet = 'd'), []) AS top_devices
 FROM h
 """
+
+SEARCH_FOLLOW_UP_SQL = """
+WITH e AS (SELECT *, lower(trim(search_query)) AS q FROM user_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1),
+s AS (SELECT event_id, session_id, ts, user_id, q,
+             lead((ts, event_id)) OVER (PARTITION BY session_id ORDER BY ts, event_id) AS upto FROM e WHERE event_type = 'search'),
+f AS (SELECT s.event_id, s.q, s.user_id,
+             EXISTS (SELECT 1 FROM e v WHERE v.session_id = s.session_id AND v.event_type = 'product_view'
+                     AND (v.ts, v.event_id) > (s.ts, s.event_id) AND (s.upto IS NULL OR (v.ts, v.event_id) < s.upto)) AS v,
+             EXISTS (SELECT 1 FROM e v WHERE v.session_id = s.session_id AND v.event_type = 'purchase'
+                     AND (v.ts, v.event_id) > (s.ts, s.event_id) AND (s.upto IS NULL OR (v.ts, v.event_id) < s.upto)) AS p FROM s)
+SELECT q AS query, count(*) AS searches, count(DISTINCT user_id) AS users, count(*) FILTER (WHERE v) AS viewed,
+       count(*) FILTER (WHERE p) AS purchased, count(*) FILTER (WHERE v) / count(*) AS view_rate
+FROM f WHERE q <> '' GROUP BY 1
+"""

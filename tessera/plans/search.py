@@ -410,6 +410,68 @@ def faceted_product_search(spark: SparkSession, base: str, page_size: int = 10)
     return total.join(hits, "query").join(cat, "query", "left").join(pr, "query", "left")
 
 
+def saved_filter_match(spark: SparkSession, base: str) -> DataFrame:
+    """The products that meet each of the shop's saved catalog filters."""
+    category = F.lower(F.trim("category"))
+    filters = {
+        "terms": category.isin("electronics", "books", "toys"),
+        "range": F.col("price").between(10, 50),
+        "exists": F.col("description").isNotNull() & F.col("price").isNotNull() & F.col("rating").isNotNull(),
+        "wildcard": F.lower("name").rlike("(?s)^s.*ou..*$"),
+        "nested": F.exists("attributes", lambda a: (a["name"] == "color") & a["value"].startswith("c")),
+        "bool": F.col("is_available") & (F.col("price") >= 100) & (category != "grocery")
+                & (F.coalesce(F.col("rating") >= 4.5, F.lit(False)) | F.coalesce(F.col("sales_count") >= 1000, F.lit(False))),
+    }
+    met = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in filters.items()]))
+    p = read_table(spark, base, "product_catalog").dropDuplicates(["product_id"])
+    return p.select(F.explode(met).alias("filter"), "product_id")
+
+
+def catalog_reindex(spark: SparkSession, base: str) -> DataFrame:
+    """The catalog as its next version holds it: chosen fields, prices up by a tenth, a new update time."""
+    p = read_table(spark, base, "product_catalog").dropDuplicates(["product_id"])
+    return p.select("product_id", F.col("name").alias("title"), "category",
+                    F.round(F.col("price") * F.lit(1.1).cast("decimal(2,1)"), 2).cast("decimal(18,2)").alias("price"),
+                    F.lit("2024-01-15T10:00:00Z").cast("timestamp").alias("updated_at"))
+
+
+def write_catalog_version(spark: SparkSession, base: str, table_dir: str, version: str) -> str:
+    """Write the reindexed catalog as a new version beside the others, which stay as they are."""
+    path = f"{table_dir.rstrip('/')}/version={version}"
+    catalog_reindex(spark, base).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def product_search_pages(spark: SparkSession, base: str, size: int = 20) -> DataFrame:
+    """One page of products for every search request, filtered and sorted as it asks, with the total of its hits.
+
+    A product is a hit if it holds a word of the query and meets every option given. Ties in the sort order,
+    and products without the value sorted by, follow by score, then by id.
+    """
+    r = read_table(spark, base, "search_requests").dropDuplicates(["request_id"]).withColumn(
+        "query", search_query(F.col("query"))).where(F.col("query") != "").withColumnRenamed("category", "wanted")
+    asked = r.select("query").distinct().withColumn("tokens", X.analyze(F.col("query")))
+    p = products(spark, base)
+    shown = p.select("product_id", F.lower(F.trim("category")).alias("category"), "brand", F.col("price").cast("double").alias("price"),
+                     "stock", "created_at", "sales_count", "rating")
+    off = lambda option, test: F.col(option).isNull() | F.coalesce(test, F.lit(False))
+    hits = bm25(query_terms(asked), product_terms(p)).select("query", "product_id", "score").join(r, "query").join(
+        shown, "product_id").where(
+        off("wanted", F.col("category") == F.lower(F.trim("wanted"))) & off("brands", F.array_contains("brands", F.col("brand")))
+        & off("price_min", F.col("price") >= F.col("price_min")) & off("price_max", F.col("price") <= F.col("price_max"))
+        & (~F.coalesce("in_stock", F.lit(False)) | F.coalesce(F.col("stock") > 0, F.lit(False))))
+    orders = {"price_asc": -F.col("price"), "price_desc": F.col("price"), "newest": F.unix_micros("created_at"),
+              "bestseller": F.col("sales_count"), "rating": F.col("rating")}
+    value = F.coalesce(*[F.when(F.col("sort_by") == name, by.cast("double")) for name, by in orders.items()])
+    score = F.round("score", 9)
+    best = Window.partitionBy("request_id").orderBy(value.desc_nulls_last(), score.desc(), "product_id")
+    total = hits.groupBy("request_id").agg(F.count(F.lit(1)).alias("total"))
+    length, page = F.coalesce("size", F.lit(size)), F.coalesce("page", F.lit(1))
+    found = hits.withColumn("rank", F.row_number().over(best)).where(
+        (F.col("rank") > (page - 1) * length) & (F.col("rank") <= page * length))
+    return found.join(total, "request_id").select("request_id", "rank", "product_id", "score", "price", "total")
+
+
 # Reference SQL (DuckDB) for some of the jobs above; tests compare the jobs with it.
 PRODUCTS_SQL = r"""
 WITH p AS (SELECT * FROM product_catalog QUALIFY row_number() OVER (PARTITION BY product_id) = 1),
@@ -655,3 +717,21 @@ PRICE_PERCENTILE_RANKS_SQL = PRODUCTS_SQL + """
 SELECT pt AS value, count(*) FILTER (WHERE v <= pt) / count(v) * 100 AS percent
 FROM x, (VALUES (10.0), (50.0), (100.0), (500.0), (1000.0)) t(pt) GROUP BY pt
 """
+
+SAVED_FILTER_MATCH_SQL = """
+WITH p AS (SELECT *, lower(trim(category)) AS cat FROM product_catalog QUALIFY row_number() OVER (PARTITION BY product_id) = 1)
+SELECT 'terms' AS filter, product_id FROM p WHERE cat IN ('electronics', 'books', 'toys')
+UNION ALL SELECT 'range', product_id FROM p WHERE price BETWEEN 10 AND 50
+UNION ALL SELECT 'exists', product_id FROM p WHERE description IS NOT NULL AND price IS NOT NULL AND rating IS NOT NULL
+UNION ALL SELECT 'wildcard', product_id FROM p WHERE name ILIKE 's%ou_%'
+UNION ALL SELECT 'nested', product_id FROM p
+  WHERE len(list_filter(attributes, lambda a: a.name = 'color' AND a.value LIKE 'c%')) > 0
+UNION ALL SELECT 'bool', product_id FROM p
+  WHERE is_available AND price >= 100 AND cat <> 'grocery' AND (rating >= 4.5 OR sales_count >= 1000)
+"""
+
+CATALOG_REINDEX_SQL = """
+SELECT product_id, name AS title, category, CAST(round(price * 1.1, 2) AS DECIMAL(18, 2)) AS price,
+       TIMESTAMPTZ '2024-01-15 10:00:00+00' AS updated_at
+FROM product_catalog QUALIFY row_number() OVER (PARTITION BY product_id) = 1
+"""
