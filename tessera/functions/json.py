@@ -38,15 +38,14 @@ def get_double(variant: Column, field: str) -> Column:
 
 
 def strict_number(variant: Column, field: str, dtype: str) -> Column:
-    """A finite number given as a JSON number or a plain numeric string; true, "NaN" and the like are null.
+    """A number given as a JSON number or a plain numeric string; true, "NaN" and the like are null.
 
     For ``int`` a value without a fraction is needed, however it is written: 2, 2.0 and "2.0" are the same.
     """
-    text = F.when(json_type(F.try_variant_get(variant, f"$.{field}", "variant")).isin("long", "double", "string"),
-                  F.trim(get_str(variant, field)))
-    number = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
-    number = F.when(F.abs(number) < float("inf"), number)
-    return F.when(number == F.floor(number), number.try_cast("int")) if dtype == "int" else number
+    text = F.trim(get_str(variant, field))
+    if dtype == "int":
+        return F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?$"), text.try_cast("double").try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})?$"), text.try_cast("double"))
 
 
 def get_long(variant: Column, field: str) -> Column:
