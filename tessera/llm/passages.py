@@ -1,9 +1,10 @@
 """Removal of passages that an earlier document holds already, word for word.
 
 Every run of ``WINDOW`` words is named after the smallest hash of the ten-word groups inside it, so equal
-runs have equal names wherever they stand. Names that occur in one document only are done with. The
-stretches around the others are sent to the shard of their name, where a compressed full-text index over
-them is searched backwards for every run, ten words a step, and tells the earliest document that has it.
+runs have equal names wherever they stand. Names that occur in one document only are done with. Of the
+stretches around the others, one that an earlier document has in full goes at once. The rest, one for
+each different content, are sent to the shard of their name, where a compressed full-text index over them
+is searched backwards for every run, ten words a step, and tells the earliest document that has it.
 """
 
 from __future__ import annotations
@@ -64,6 +65,12 @@ def stretches(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.append(first[1:], len(names)) - 1
 
 
+def contents(groups: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash over all groups of each stretch."""
+    digests = (xxhash.xxh64_intdigest(groups[a:b + WINDOW - GROUP + 1].tobytes()) for a, b in zip(first, last))
+    return np.fromiter(digests, dtype=np.uint64, count=len(first)).view(np.int64)
+
+
 def repeated_windows(groups: list[np.ndarray], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Stretch and offset of every window that also stands in a stretch of a smaller document."""
     lengths = np.array([len(g) for g in groups])
@@ -94,22 +101,34 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``_doc, _text`` and the ``ranges`` of words to remove, for documents that have any."""
-    @F.pandas_udf("array<long>")
-    def names(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(window_names(g)).view(np.int64) if len(g := word_groups(t)) else [] for t in texts],
-                         dtype=object)
+    @F.pandas_udf("name array<long>, content array<long>")
+    def outline(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            groups = word_groups(text)
+            if not len(groups):
+                rows.append(([], []))
+                continue
+            names = window_names(groups)
+            first, last = stretches(names)
+            rows.append((names[first].view(np.int64), contents(groups, first, last)))
+        return pd.DataFrame(rows, columns=["name", "content"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc, text, body, shared in batch.itertuples(index=False):
+            for doc, text, body, own, copied in zip(*[batch[c] for c in (*KEY, "_body", "own", "copied")]):
                 groups = word_groups(body)
-                own = window_names(groups)
-                first, last = stretches(own)
-                keep = np.isin(own[first], np.asarray(shared, dtype=np.int64).view(np.uint64))
-                out += [(own[a].view(np.int64), doc, text, a, packed(groups[a:b + WINDOW - GROUP + 1]))
+                names = window_names(groups)
+                first, last = stretches(names)
+                content = contents(groups, first, last)
+                keep = np.isin(content, own)
+                out += [(names[a].view(np.int64), doc, text, a, b + WINDOW, packed(groups[a:b + WINDOW - GROUP + 1]))
                         for a, b in zip(first[keep], last[keep])]
-            yield pd.DataFrame(out, columns=["name", *KEY, "start", "groups"])
+                # Whole copies need no search; the document's id spreads them over the shards.
+                gone = np.isin(content, copied)
+                out += [(doc, doc, text, a, b + WINDOW, None) for a, b in zip(first[gone], last[gone])]
+            yield pd.DataFrame(out, columns=["name", *KEY, "first", "end", "groups"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: list[pd.DataFrame] = []
@@ -125,18 +144,29 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             yield found(pd.concat(kept))
 
     def found(rows: pd.DataFrame) -> pd.DataFrame:
+        copied = rows["groups"].isna()
+        whole, rows = rows.loc[copied, [*KEY, "first", "end"]], rows[~copied]
+        if rows.empty:
+            return whole
         stretch, offset = repeated_windows([unpacked(g) for g in rows["groups"]], rows["_doc"].to_numpy())
         first = np.flatnonzero(np.append(True, (np.diff(stretch) != 0) | (np.diff(offset) != 1))) if len(stretch) else stretch
         last = np.append(first[1:], len(stretch)) - 1 if len(stretch) else stretch
         row = rows.iloc[stretch[first]]
-        return pd.DataFrame({"_doc": row["_doc"], "_text": row["_text"], "first": row["start"] + offset[first],
-                             "end": row["start"] + offset[last] + WINDOW})
-
-    listed = docs.select(*KEY, F.explode(names("_body")).alias("name"))
-    shared = listed.groupBy("name").agg(F.min("_doc").alias("a"), F.max("_doc").alias("b")).where("a < b").select("name")
-    wanted = listed.join(shared, "name").groupBy(KEY).agg(F.collect_set("name").alias("shared"))
-    parts = docs.select(*KEY, "_body").join(wanted, KEY).mapInPandas(
-        cut, "name long, _doc long, _text long, start long, groups binary")
+        parts = pd.DataFrame({"_doc": row["_doc"], "_text": row["_text"], "first": row["first"] + offset[first],
+                              "end": row["first"] + offset[last] + WINDOW})
+        return pd.concat([whole, parts])
+
+    listed = (docs.select(*KEY, outline("_body").alias("o"))
+              .select(*KEY, F.explode(F.arrays_zip("o.name", "o.content")).alias("s")).select(*KEY, "s.name", "s.content"))
+    owners = listed.groupBy("name", "content").agg(F.min("_doc").alias("a"), F.max("_doc").alias("b"))
+    shared = owners.groupBy("name").agg(F.min("a").alias("a"), F.max("b").alias("b")).where("a < b").select("name")
+    first_owner = F.col("a") == F.col("_doc")
+    wanted = (listed.join(owners.join(shared, "name").drop("b"), ["name", "content"]).groupBy(KEY)
+              .agg(F.collect_set(F.when(first_owner, F.col("content"))).alias("own"),
+                   F.collect_set(F.when(~first_owner, F.col("content"))).alias("copied")))
+    # All columns of ``docs`` go along, so that the final join can use the same shuffle of the texts.
+    parts = docs.join(wanted, KEY).mapInPandas(
+        cut, "name long, _doc long, _text long, first long, end long, groups binary")
     return (parts.repartition("name").sortWithinPartitions("name")
             .mapInPandas(search, "_doc long, _text long, first long, end long")
             .groupBy(KEY).agg(F.collect_set(F.struct("first", "end")).alias("ranges")))
