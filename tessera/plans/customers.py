@@ -1,10 +1,14 @@
-"""Customer profile statistics."""
+"""Customer profile statistics and purchasing summaries."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.plans.orders import CREATED_ORDERS_SQL
+from tessera.sources import topics as T
 from tessera.sources.tables import read_table
 
 MATRIX_FIELDS = ("tenure_months", "monthly_spend", "orders_90d", "support_tickets")
@@ -73,3 +77,47 @@ SELECT p.field, p.other, m.n, m.mean, m.variance, d.m3 / pow(d.m2, 1.5) AS skewn
        p.covariance, p.correlation
 FROM p JOIN m ON m.field = p.field JOIN d ON d.field = p.field
 """
+
+
+def month_summary(orders: DataFrame) -> DataFrame:
+    """Orders, spending and distinct products per user and calendar month of the order time."""
+    o = orders.where(F.col("user_id").isNotNull() & F.col("order_time").isNotNull()).withColumn(
+        "month", F.trunc("order_time", "month"))
+    totals = o.groupBy("user_id", "month").agg(
+        F.sum("total_amount").alias("total_spent"), F.count(F.lit(1)).alias("order_count"),
+        F.avg("total_amount").alias("avg_order_value"), F.max("total_amount").alias("max_order"),
+        F.max("order_time").alias("last_order_date"))
+    bought = o.select("user_id", "month", F.explode("items.productId").alias("product")).groupBy("user_id", "month").agg(
+        F.count_distinct("product").alias("unique_products"))
+    return totals.join(bought, ["user_id", "month"], "left").select(
+        "user_id", "month", "total_spent", "order_count", "avg_order_value", "max_order",
+        F.coalesce("unique_products", F.lit(0)).alias("unique_products"), "last_order_date")
+
+
+def customer_month_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Purchasing summary of every user and month."""
+    return month_summary(T.created_orders(T.topic_records(spark, base)))
+
+
+def refreshed_month_summary(summary: DataFrame, orders: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``summary`` with only the user months that the ``arrived`` orders touch computed anew from all ``orders``."""
+    key = ["user_id", "month"]
+    touched = arrived.select("user_id", F.trunc("order_time", "month").alias("month")).dropna().distinct()
+    again = orders.withColumn("month", F.trunc("order_time", "month")).join(touched, key, "left_semi").drop("month")
+    return summary.join(touched, key, "left_anti").unionByName(month_summary(again))
+
+
+def write_month_summary(summary: DataFrame, path: str, today: datetime.date, keep_days: int = 90) -> None:
+    """Write the months that began at most ``keep_days`` ago as a new table at ``path``."""
+    oldest = today - datetime.timedelta(days=keep_days)
+    summary.where(F.col("month") >= F.lit(oldest)).write.partitionBy("month").parquet(path)
+
+
+CUSTOMER_MONTH_SUMMARY_SQL = CREATED_ORDERS_SQL + """
+, o AS (SELECT *, CAST(date_trunc('month', order_time) AS DATE) AS month FROM orders_created
+        WHERE user_id IS NOT NULL AND order_time IS NOT NULL),
+bought AS (SELECT o.user_id, o.month, count(DISTINCT i.product_id) AS n FROM o JOIN order_items i USING (order_id) GROUP BY ALL)
+SELECT o.user_id, o.month, sum(total_amount) AS total_spent, count(*) AS order_count, avg(total_amount) AS avg_order_value,
+       max(total_amount) AS max_order, coalesce(any_value(b.n), 0) AS unique_products, max(order_time) AS last_order_date
+FROM o LEFT JOIN bought b ON b.user_id = o.user_id AND b.month = o.month GROUP BY o.user_id, o.month
+"""

@@ -445,3 +445,37 @@ SELECT topic, field, json_type, count(*) AS records FROM t GROUP BY 1, 2, 3
 UNION ALL
 SELECT topic, NULL, 'invalid', count(*) FROM rj WHERE txt IS NULL OR NOT json_valid(txt) GROUP BY topic
 """
+
+
+ORDER_EVENTS = "order-events"
+
+
+def order_messages(orders: DataFrame) -> DataFrame:
+    """One message per order: its id as key, a JSON object as value. Fields that are null are left out."""
+    price = F.when(~F.isnan("price") & (F.abs("price") < float("inf")), F.col("price"))
+    value = F.to_json(F.struct(
+        F.col("order_id").alias("orderId"), F.col("user_id").alias("userId"), F.col("product_id").alias("productId"),
+        "quantity", price.alias("price"), F.col("status").alias("orderStatus"),
+        F.date_format(F.to_utc_timestamp("order_time", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("createdAt")))
+    return orders.select(F.lit(ORDER_EVENTS).alias("topic"), F.col("order_id").alias("key"), value.alias("value"),
+                         F.create_map(F.lit("source"), F.lit(T.ORDERS)).alias("headers"), F.col("order_time").alias("timestamp"))
+
+
+def order_topic_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Every order as a keyed JSON message for other consumers."""
+    return order_messages(T.created_orders(T.topic_records(spark, base)))
+
+
+def as_records(messages: DataFrame) -> DataFrame:
+    """Messages in the column types of a Kafka topic."""
+    headers = F.transform(F.map_entries("headers"), lambda h: F.struct(h.key.alias("key"), h.value.cast("binary").alias("value")))
+    return messages.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                           headers.alias("headers"), "timestamp")
+
+
+def publish_new(messages: DataFrame, published: DataFrame | None, path: str) -> None:
+    """Append the messages whose key is not in ``published`` yet to the landed topic at ``path``."""
+    records = as_records(messages)
+    if published is not None:
+        records = records.join(published.select("topic", "key").distinct(), ["topic", "key"], "left_anti").select(records.columns)
+    records.write.mode("append").parquet(path)
