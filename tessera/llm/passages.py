@@ -157,13 +157,17 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         return pd.concat([whole, parts])
 
     listed = (docs.select(*KEY, outline("_body").alias("o"))
-              .select(*KEY, F.explode(F.arrays_zip("o.name", "o.content")).alias("s")).select(*KEY, "s.name", "s.content"))
-    owners = listed.groupBy("name", "content").agg(F.min("_doc").alias("a"), F.max("_doc").alias("b"))
-    shared = owners.groupBy("name").agg(F.min("a").alias("a"), F.max("b").alias("b")).where("a < b").select("name")
-    first_owner = F.col("a") == F.col("_doc")
-    wanted = (listed.join(owners.join(shared, "name").drop("b"), ["name", "content"]).groupBy(KEY)
-              .agg(F.collect_set(F.when(first_owner, F.col("content"))).alias("own"),
-                   F.collect_set(F.when(~first_owner, F.col("content"))).alias("copied")))
+              .select(*KEY, F.explode(F.arrays_zip("o.name", "o.content")).alias("s")).select(*KEY, "s.name", "s.content")
+              .where("name is not null and content is not null"))
+    owners = listed.groupBy("name", "content").agg(F.min("_doc").alias("owner"), F.max("_doc").alias("last"))
+    # A name needs a search only if different documents were first with different stretches of it.
+    shared = (owners.groupBy("name").agg(F.min("owner").alias("a"), F.max("owner").alias("b"), F.max("last").alias("c"))
+              .where("a < c").select("name", F.expr("a < b").alias("searched")))
+    found_twice = owners.join(shared, "name").where("searched or owner < last").drop("last")
+    is_owner = F.col("owner") == F.col("_doc")
+    wanted = (listed.join(found_twice, ["name", "content"]).where("searched or owner < _doc").groupBy(KEY)
+              .agg(F.collect_set(F.when(is_owner, F.col("content"))).alias("own"),
+                   F.collect_set(F.when(~is_owner, F.col("content"))).alias("copied")))
     # All columns of ``docs`` go along, so that the final join can use the same shuffle of the texts.
     parts = docs.join(wanted, KEY).mapInPandas(
         cut, "name long, _doc long, _text long, first long, end long, groups binary")
