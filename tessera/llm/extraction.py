@@ -181,6 +181,18 @@ def below(node: Node) -> Iterator[Node]:
             yield from below(part)
 
 
+def articles(node: Node) -> list[Node]:
+    """The outermost article and main elements below ``node`` in page order, without those in asides."""
+    found, todo = [], [node]
+    while todo:
+        at = todo.pop()
+        if at is not node and at.tag in ("article", "main"):
+            found.append(at)
+        else:
+            todo += [p for p in reversed(at.parts) if isinstance(p, Node) and not p.aside()]
+    return found
+
+
 def main_text(html: str | None, wrapper: str | None) -> str:
     """The article's blocks joined by blank lines; empty for a null or empty page.
 
@@ -188,21 +200,19 @@ def main_text(html: str | None, wrapper: str | None) -> str:
     or main element, or else as a whole.
     """
     root = parse(html or "")
-    place: Node | None = None
+    places: list[Node] = []
     if wrapper:
         path, template = wrapper_parts(wrapper)
-        place = root
+        places = [root]
         for label in path:
-            place = next((p for p in place.parts if isinstance(p, Node) and p.label == label), None)
-            if place is None:
-                break
-        if place is not None and template:
+            places = [p for place in places for p in place.parts if isinstance(p, Node) and p.label == label]
+        for place in places if template else ():
             for node in [place, *below(place)]:
                 node.parts = [p for p in node.parts if isinstance(p, str) or p.label not in template]
-    if place is None or place.tag in ("", "html", "body", "div"):
-        inside = [n for n in below(place or root) if n.tag in ("article", "main")]
-        place = inside[0] if inside else place or root
-    return "\n\n".join(blocks(place))
+    places = places or [root]
+    if places[0].tag in ("", "html", "body", "div"):
+        places = [n for place in places for n in articles(place)] or places
+    return "\n\n".join(text for place in places for text in blocks(place))
 
 
 def extract(pages: DataFrame, url: Column, html: Column, keep: list[Column]) -> DataFrame:

@@ -144,6 +144,20 @@ def test_page_text_without_template(spark):
     assert got == {i: f"T{i} & co\n\nBody of {i} goes on\n\nNext" for i in range(6)} | {7: "", 8: "only <one>", 9: ""}
 
 
+def page_text(spark, pages):
+    """Main texts of pages of one host, in order."""
+    table = spark.createDataFrame([(i, "http://a.example/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in extraction.extract(table, F.col("url"), F.col("html"), [F.col("page_id")]).sort("page_id").collect()]
+
+
+def test_page_text_has_all_equal_siblings(spark):
+    parts = "".join(f"<section><p>part {k} of {{0}}</p></section>" for k in range(3))
+    want = [f"part 0 of {i}\n\npart 1 of {i}\n\npart 2 of {i}" for i in range(6)]
+    for page in (f"<body><article>{parts}</article></body>", f"<body>{parts}</body>", f"<body>{parts}</body>".replace("section", "article")):
+        assert page_text(spark, [page.format(i) for i in range(6)]) == want
+        assert page_text(spark, [page.format(0)]) == want[:1]
+
+
 def test_pipeline_stages_keep_columns(spark, data_root):
     base = os.path.join(data_root, "odd")
     documents = spark.read.parquet(f"{base}/documents.parquet")
