@@ -3,7 +3,7 @@
 A few pages of each host are aligned by simple tree matching. Nodes whose text is the same on all of
 them are the host's template; the smallest node that holds most of the varying text is its content. The
 wrapper found this way is then applied to every page of the host. Parts that by their name are menus,
-adverts, comments and the like are left out everywhere.
+adverts, comments and the like are left out everywhere, unless they hold the article.
 """
 
 from __future__ import annotations
@@ -38,26 +38,53 @@ ASIDES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs co
                    "footer menu nav navbar navigation newsletter notice notification popup promo promoted related "
                    "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 EXEMPLARS, MOST = 4, 0.8
+# The share of a page's text from which an element holds the article, whatever its name: for elements
+# without an article element inside, with one, and with a main element.
+SHARES = (MOST, 0.5, 0.0)
 
 
 class Node:
-    """An element: its label, and its children, where plain strings are text."""
+    """An element: its label, and its children, where plain strings are text. ``core`` elements hold the article."""
 
-    __slots__ = ("tag", "label", "parts")
+    __slots__ = ("tag", "label", "parts", "parent", "core", "aside")
 
-    def __init__(self, tag: str, names: str = ""):
+    def __init__(self, tag: str, names: str = "", parent: Node | None = None):
         words = re.findall(r"[a-z]+", names.lower())
-        self.tag, self.parts = tag, []
+        self.tag, self.parts, self.parent = tag, [], parent
         self.label = ".".join([tag, *sorted(set(words))])
-
-    def aside(self) -> bool:
-        return self.tag in NEVER or not ASIDES.isdisjoint(self.label.split(".")[1:])
+        self.core, self.aside = False, tag in NEVER or not ASIDES.isdisjoint(words)
+
+
+def settle(nodes: list[Node]) -> None:
+    """Decides which of a page's elements, parents first, hold the article and so are no asides."""
+    shown: dict[int, bool] = {}
+    sizes, holds = dict.fromkeys(map(id, nodes), 0), dict.fromkeys(map(id, nodes), 0)
+    for node in nodes:
+        shown[id(node)] = (node.tag not in NEVER or node.tag == "form") and (node.parent is None or shown[id(node.parent)])
+    for node in reversed(nodes):
+        if shown[id(node)]:
+            key, up = id(node), id(node.parent)
+            sizes[key] += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+            holds[key] = max(holds[key], ("article", "main").index(node.tag) + 1 if node.tag in ("article", "main") else 0)
+            if node.parent is not None:
+                sizes[up] += sizes[key]
+                holds[up] = max(holds[up], holds[key])
+    inside: set[int] = set()
+    for node in nodes:
+        if shown[id(node)]:
+            size = sizes[id(node)]
+            node.core = size > 0 and size >= SHARES[holds[id(node)]] * sizes[id(nodes[0])]
+            # The name of an article tells its subject, that of an article inside another one its part in it.
+            if node.core or node.tag in ("html", "body") or node.tag == "article" and id(node.parent) not in inside:
+                node.aside = False
+            if node.tag == "article" or id(node.parent) in inside:
+                inside.add(id(node))
 
 
 def parse(html: str) -> Node:
     """The element tree of a page; unclosed elements end with their parent, cut tags are dropped."""
     root = Node("")
-    stack, at = [root], 0
+    nodes, stack, at = [root], [root], 0
     while m := TOKEN.match(html, at):
         at, tag = m.end(), (m[2] or "").lower()
         if not tag:
@@ -72,13 +99,15 @@ def parse(html: str) -> Node:
                 del stack[next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == "p"):]
             while stack[-1].tag in CLOSES.get(tag, ()):
                 stack.pop()
-            node = Node(tag, " ".join("".join(g) for g in NAMES.findall(m[3])) if m[3] else "")
+            node = Node(tag, " ".join("".join(g) for g in NAMES.findall(m[3])) if m[3] else "", stack[-1])
             stack[-1].parts.append(node)
+            nodes.append(node)
             if tag in RAW:
                 end = re.compile(f"</{tag}", re.I).search(html, at)
                 at = end.start() if end else len(html)
             if tag not in VOID and not m[3].endswith("/"):
                 stack.append(node)
+    settle(nodes)
     return root
 
 
@@ -101,7 +130,7 @@ def blocks(node: Node) -> list[str]:
             line.append(part)
         elif part.tag == "br":
             line.append(" ")
-        elif not part.aside():
+        elif not part.aside:
             if part.tag in BLOCKS:
                 end()
                 todo.append(None)
@@ -121,7 +150,7 @@ class Shape:
         by_label: dict[str, list[Node]] = {}
         for node in nodes:
             for part in node.parts:
-                if isinstance(part, Node) and not part.aside() and part.tag in BLOCKS:
+                if isinstance(part, Node) and not part.aside and part.tag in BLOCKS:
                     by_label.setdefault(part.label, []).append(part)
         self.children = [Shape(group) for group in by_label.values()]
 
@@ -189,7 +218,7 @@ def articles(node: Node) -> list[Node]:
         if at is not node and at.tag in ("article", "main"):
             found.append(at)
         else:
-            todo += [p for p in reversed(at.parts) if isinstance(p, Node) and not p.aside()]
+            todo += [p for p in reversed(at.parts) if isinstance(p, Node) and not p.aside]
     return found
 
 

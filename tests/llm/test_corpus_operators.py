@@ -158,6 +158,17 @@ def test_page_text_has_all_equal_siblings(spark):
         assert page_text(spark, [page.format(0)]) == want[:1]
 
 
+def test_page_text_stays_in_containers_named_like_asides(spark):
+    text = "<h1>T{0}</h1><p>Body of {0}, long enough to be most of the page</p>"
+    menu, talk = "<div class=sidebar>Menu</div>", "<div id=comments><article class=comment><p>me {0}</p></article></div>"
+    for page in (f"<body class='single has-sidebar'>{menu}{text}</body>", f"<body>{menu}<form>{text}</form></body>",
+                 f"<body><main>{menu}<article class='post comments-open'>{text}</article>{talk}</main></body>",
+                 f"<body><div class='page with-sidebar'><main>{text}</main></div>{menu}</body>"):
+        want = [f"T{i}\n\nBody of {i}, long enough to be most of the page" for i in range(6)]
+        assert page_text(spark, [page.format(i) for i in range(6)]) == want
+        assert page_text(spark, [page.format(0)]) == want[:1]
+
+
 def test_pipeline_stages_keep_columns(spark, data_root):
     base = os.path.join(data_root, "odd")
     documents = spark.read.parquet(f"{base}/documents.parquet")
