@@ -1,20 +1,19 @@
 """Main text of web pages by wrapper induction.
 
-A few pages of each host are aligned by simple tree matching. Nodes whose text is the same on all of
-them are the host's template; the smallest node that holds most of the varying text is its content. The
-wrapper found this way is then applied to every page of the host. Parts that by their name are menus,
+A few pages of each host are aligned by simple tree matching. Places whose text is the same on all of
+them are the host's template. On every page, the content is the
+smallest element outside of which there is nothing but template. Parts that by their name are menus,
 adverts, comments and the like are left out everywhere, unless they hold the article.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable
 from html import unescape
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +43,18 @@ SHARES = (MOST, 0.5, 0.0)
 
 
 class Node:
-    """An element: its label, and its children, where plain strings are text. ``core`` elements hold the article."""
+    """An element: its label, and its children, where plain strings are text. ``core`` elements hold the article.
 
-    __slots__ = ("tag", "label", "parts", "parent", "core", "aside")
+    ``place`` stands for the labels from the root down to the element; equal siblings share it.
+    """
+
+    __slots__ = ("tag", "label", "parts", "parent", "core", "aside", "place")
 
     def __init__(self, tag: str, names: str = "", parent: Node | None = None):
         words = re.findall(r"[a-z]+", names.lower())
         self.tag, self.parts, self.parent = tag, [], parent
         self.label = ".".join([tag, *sorted(set(words))])
+        self.place = xxhash.xxh64_intdigest(self.label, parent.place if parent else 0) >> 1
         self.core, self.aside = False, tag in NEVER or not ASIDES.isdisjoint(words)
 
 
@@ -142,10 +145,10 @@ def blocks(node: Node) -> list[str]:
 class Shape:
     """A node for alignment: siblings with the same label are one, as repeats of a list are."""
 
-    __slots__ = ("label", "text", "children")
+    __slots__ = ("label", "place", "text", "children")
 
     def __init__(self, nodes: list[Node]):
-        self.label = nodes[0].label
+        self.label, self.place = nodes[0].label, nodes[0].place
         self.text = "\n".join(t for n in nodes for t in blocks(n))
         by_label: dict[str, list[Node]] = {}
         for node in nodes:
@@ -169,45 +172,44 @@ def matched(a: Shape, b: Shape) -> tuple[int, list[tuple[Shape, Shape]]]:
     return row[-1][0] + 1, [(a, b), *row[-1][1]]
 
 
-def induce(pages: list[str]) -> str:
-    """Wrapper from pages of one host: the path of labels to its content and the labels of its template."""
+def induce(pages: list[str]) -> list[int]:
+    """Places whose text is the same on all the given pages of one host, without those inside others."""
     shapes = list({s.text: s for s in (Shape([parse(p)]) for p in pages)}.values())
     if len(shapes) < 2:
-        return ""
-    first, constant = shapes[0], None
-    varying: dict[int, int] = {}
-    for other in shapes[1:]:
-        pairs = matched(first, other)[1]
-        same = {id(a) for a, b in pairs if a.text and a.text == b.text}
-        constant = same if constant is None else constant & same
-        for a, b in pairs:
-            if a.text != b.text:
-                varying[id(a)] = varying.get(id(a), 0) + len(a.text) + len(b.text)
-    path, node, template = [], first, []
-    while inner := [c for c in node.children if varying.get(id(c), 0) >= MOST * varying.get(id(node), 1) and c.children]:
-        path.append(inner[0].label)
-        node = inner[0]
-    todo = list(node.children)
+        return []
+    constant = set.intersection(*({id(a) for a, b in matched(shapes[0], other)[1] if a.text and a.text == b.text}
+                                  for other in shapes[1:]))
+    found, todo = [], [shapes[0]]
     while todo:
-        child = todo.pop()
-        if id(child) in constant and "." in child.label:
-            template.append(child.label)
+        shape = todo.pop()
+        if id(shape) in constant:
+            found.append(shape.place)
         else:
-            todo += child.children
-    return json.dumps([path, template])
+            todo += shape.children
+    return found
 
 
-@lru_cache(maxsize=4096)
-def wrapper_parts(wrapper: str) -> tuple[list[str], frozenset[str]]:
-    path, template = json.loads(wrapper)
-    return path, frozenset(template)
+def shown(root: Node) -> list[Node]:
+    """``root`` and all elements below it that are in no aside, parents first, in page order."""
+    found, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        found.append(node)
+        todo += [p for p in reversed(node.parts) if isinstance(p, Node) and not p.aside]
+    return found
 
 
-def below(node: Node) -> Iterator[Node]:
-    for part in node.parts:
-        if isinstance(part, Node):
-            yield part
-            yield from below(part)
+def content(root: Node, template: frozenset[int]) -> Node:
+    """The smallest element with all text of the page that is neither template nor in asides."""
+    at = root
+    while at.tag not in ("article", "main"):
+        left = [p for p in at.parts if (p.strip() if isinstance(p, str) else not p.aside and (p.core or p.place not in template))]
+        if len(left) > 1:
+            left = [p for p in left if isinstance(p, str) or blocks(p)]
+        if len(left) != 1 or isinstance(left[0], str) or not any(isinstance(p, Node) and p.tag in BLOCKS for p in left[0].parts):
+            break
+        at = left[0]
+    return at
 
 
 def articles(node: Node) -> list[Node]:
@@ -222,33 +224,30 @@ def articles(node: Node) -> list[Node]:
     return found
 
 
-def main_text(html: str | None, wrapper: str | None) -> str:
+def main_text(html: str | None, template: Iterable[int] = ()) -> str:
     """The article's blocks joined by blank lines; empty for a null or empty page.
 
-    A page that its host's wrapper doesn't fit, or of a host with a single page, is read from its article
-    or main element, or else as a whole.
+    ``template`` has the places whose text is the same all over the host. Below the content only those with
+    a class, id or role are left out: a bare heading or paragraph belongs to the article even if it recurs.
+    Article and main elements are the content if they have most of its text.
     """
-    root = parse(html or "")
-    places: list[Node] = []
-    if wrapper:
-        path, template = wrapper_parts(wrapper)
-        places = [root]
-        for label in path:
-            places = [p for place in places for p in place.parts if isinstance(p, Node) and p.label == label]
-        for place in places if template else ():
-            for node in [place, *below(place)]:
-                node.parts = [p for p in node.parts if isinstance(p, str) or p.label not in template]
-    places = places or [root]
-    if places[0].tag in ("", "html", "body", "div"):
-        places = [n for place in places for n in articles(place)] or places
-    return "\n\n".join(text for place in places for text in blocks(place))
+    root, template = parse(html or ""), frozenset(template)
+    place = content(root, template)
+    for node in shown(place) if template else ():
+        node.parts = [p for p in node.parts if isinstance(p, str) or p.core or "." not in p.label or p.place not in template]
+    text = "\n\n".join(blocks(place))
+    if place.tag not in ("article", "main"):
+        inside = "\n\n".join(t for node in articles(place) for t in blocks(node))
+        if 2 * len(inside) >= len(text):
+            return inside
+    return text
 
 
 def extract(pages: DataFrame, url: Column, html: Column, keep: list[Column]) -> DataFrame:
     """The columns ``keep`` of every page and its main ``text``.
 
-    Pages are compared within a host; those without a host count as one. A wrapper comes from at most
-    ``EXEMPLARS`` pages of its host, chosen by hash; all pages are read with it.
+    Pages are compared within a host; those without a host count as one. At most ``EXEMPLARS`` pages of a
+    host, chosen by hash, are aligned to find its template.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(*keep, html.alias("_html"), host.alias("_host"))
@@ -256,17 +255,17 @@ def extract(pages: DataFrame, url: Column, html: Column, keep: list[Column]) ->
     chosen = (rows.where("_html is not null").groupBy("_host", F.pmod(mark, F.lit(EXEMPLARS)).alias("slot"))
               .agg(F.min_by("_html", mark).alias("page")).groupBy("_host").agg(F.collect_list("page").alias("pages")))
 
-    @F.pandas_udf("string")
-    def wrappers(hosts: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<long>")
+    def proposed(hosts: pd.Series) -> pd.Series:
         return pd.Series([induce(sorted(h)) for h in hosts], dtype=object)
 
     @F.pandas_udf("string")
-    def texts(htmls: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, w) for h, w in zip(htmls, found)], dtype=object)
+    def texts(htmls: pd.Series, templates: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, () if t is None else t.tolist()) for h, t in zip(htmls, templates)], dtype=object)
 
-    found = chosen.select("_host", wrappers("pages").alias("_wrapper"))
-    return rows.join(found, "_host", "left").withColumn("_text", texts("_html", "_wrapper")).drop(
-        "_html", "_host", "_wrapper").withColumnRenamed("_text", "text")
+    found = chosen.select("_host", proposed("pages").alias("_template"))
+    return rows.join(found, "_host", "left").withColumn("_text", texts("_html", "_template")).drop(
+        "_html", "_host", "_template").withColumnRenamed("_text", "text")
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:

@@ -169,6 +169,15 @@ def test_page_text_stays_in_containers_named_like_asides(spark):
         assert page_text(spark, [page.format(0)]) == want[:1]
 
 
+def test_page_text_has_what_stands_beside_a_long_body(spark):
+    body = "".join(f"<p>paragraph {k} of {{0}}</p>" for k in range(30))
+    page = f"<body><div class=head>Shop</div><div><h1>T{{0}}</h1><p>lead {{0}}</p><div class=body>{body}</div><p>postscript {{0}}</p></div></body>"
+    for html in (page, page.replace("<div><h1>", "<article><h1>").replace("</div></body>", "</article></body>")):
+        for i, text in enumerate(page_text(spark, [html.format(i) for i in range(6)])):
+            lines = text.split("\n\n")
+            assert lines[:3] == [f"T{i}", f"lead {i}", f"paragraph 0 of {i}"] and lines[-1] == f"postscript {i}" and len(lines) == 33
+
+
 def test_pipeline_stages_keep_columns(spark, data_root):
     base = os.path.join(data_root, "odd")
     documents = spark.read.parquet(f"{base}/documents.parquet")
