@@ -1,7 +1,7 @@
 """Main text of web pages by wrapper induction.
 
 A few pages of each host are aligned by simple tree matching. Places whose text is the same on all of
-them are the host's template. On every page, the content is the
+them, and differs on no other page of the host, are the host's template. On every page, the content is the
 smallest element outside of which there is nothing but template. Parts that by their name are menus,
 adverts, comments and the like are left out everywhere, unless they hold the article.
 """
@@ -199,6 +199,21 @@ def shown(root: Node) -> list[Node]:
     return found
 
 
+def place_texts(html: str) -> dict[int, int]:
+    """A hash of the text at each place of a page that has any."""
+    nodes = shown(parse(html))
+    hashes: dict[int, int] = {}
+    for node in reversed(nodes):
+        parts = [" ".join(p.split()) if isinstance(p, str) else str(hashes.get(id(p), "")) for p in node.parts]
+        if any(parts):
+            hashes[id(node)] = xxhash.xxh64_intdigest("\n".join(filter(None, parts)))
+    found: dict[int, int] = {}
+    for node in nodes:
+        if node.tag in BLOCKS and id(node) in hashes:
+            found[node.place] = xxhash.xxh64_intdigest(str(hashes[id(node)]), found.get(node.place, 0)) >> 1
+    return found
+
+
 def content(root: Node, template: frozenset[int]) -> Node:
     """The smallest element with all text of the page that is neither template nor in asides."""
     at = root
@@ -247,7 +262,7 @@ def extract(pages: DataFrame, url: Column, html: Column, keep: list[Column]) ->
     """The columns ``keep`` of every page and its main ``text``.
 
     Pages are compared within a host; those without a host count as one. At most ``EXEMPLARS`` pages of a
-    host, chosen by hash, are aligned to find its template.
+    host, chosen by hash, are aligned to propose its template; what differs on any page of the host is none.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(*keep, html.alias("_html"), host.alias("_host"))
@@ -259,11 +274,21 @@ def extract(pages: DataFrame, url: Column, html: Column, keep: list[Column]) ->
     def proposed(hosts: pd.Series) -> pd.Series:
         return pd.Series([induce(sorted(h)) for h in hosts], dtype=object)
 
+    @F.pandas_udf("place array<long>, hash array<long>")
+    def places(htmls: pd.Series) -> pd.DataFrame:
+        found = [place_texts(h) for h in htmls]
+        return pd.DataFrame({"place": [list(f) for f in found], "hash": [list(f.values()) for f in found]}, dtype=object)
+
     @F.pandas_udf("string")
     def texts(htmls: pd.Series, templates: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, () if t is None else t.tolist()) for h, t in zip(htmls, templates)], dtype=object)
 
-    found = chosen.select("_host", proposed("pages").alias("_template"))
+    same = (rows.where("_html is not null").select("_host", places("_html").alias("p"))
+            .select("_host", F.explode(F.arrays_zip("p.place", "p.hash")).alias("p"))
+            .groupBy("_host", F.col("p.place").alias("place")).agg(F.min("p.hash").alias("a"), F.max("p.hash").alias("b"))
+            .where("a = b"))
+    found = (chosen.select("_host", F.explode(proposed("pages")).alias("place")).join(same, ["_host", "place"])
+             .groupBy("_host").agg(F.collect_set("place").alias("_template")))
     return rows.join(found, "_host", "left").withColumn("_text", texts("_html", "_template")).drop(
         "_html", "_host", "_template").withColumnRenamed("_text", "text")
 

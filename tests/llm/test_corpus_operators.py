@@ -178,6 +178,12 @@ def test_page_text_has_what_stands_beside_a_long_body(spark):
             assert lines[:3] == [f"T{i}", f"lead {i}", f"paragraph 0 of {i}"] and lines[-1] == f"postscript {i}" and len(lines) == 33
 
 
+def test_page_text_loses_only_what_is_equal_on_all_pages(spark):
+    page = "<body><div class=box>Same</div><div><p class=byline>By {1}</p><p>Text {0}</p><p class=legal>All rights</p></div></body>"
+    pages = [page.format(i, "Ann" if i else "Bo") for i in range(40)]
+    assert page_text(spark, pages) == [f"By {'Ann' if i else 'Bo'}\n\nText {i}" for i in range(40)]
+
+
 def test_pipeline_stages_keep_columns(spark, data_root):
     base = os.path.join(data_root, "odd")
     documents = spark.read.parquet(f"{base}/documents.parquet")
