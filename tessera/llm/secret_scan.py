@@ -3,7 +3,7 @@
 A vocabulary learned from ordinary text covers words with few tokens and random strings with many.
 A long string of letters and digits that gets fewer than ``MAX_CHARS_PER_TOKEN`` characters into a
 token is reported as ``random``, unless it has the shape of a digest or an identifier, which look
-random but give nothing away.
+random but give nothing away. Where words are joined to such a string, it is judged without them.
 """
 
 from __future__ import annotations
@@ -27,13 +27,16 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
 # Strings that look random but are no secrets: UUIDs, and digests of the usual lengths with an algorithm's name.
 IDENTIFIER = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
                         r"|(sha1|sha256|sha384|sha512|md5)[-=_][A-Za-z0-9+/=]+"
                         r"|([0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
-MAX_CHARS_PER_TOKEN = 2.2
-SHORTEST = 16
+INNER_IDENTIFIER = re.compile(rf"(?<![A-Za-z0-9])(?:{IDENTIFIER.pattern})(?![A-Za-z0-9])")
+PART = re.compile("[A-Za-z0-9+]+")
+# Words and random letters lie closer together than words and random strings with digits.
+MAX_CHARS_PER_TOKEN, MAX_CHARS_PER_TOKEN_LETTERS = 2.2, 2.1
+SHORTEST, SHORTEST_RANDOM = 16, 20
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -48,6 +51,27 @@ def chars_per_token(text: str, path: str) -> float:
     return len(text) / max(1, len(vocabulary(path).encode_ordinary(text)))
 
 
+def is_random(text: str, path: str) -> bool:
+    limit = MAX_CHARS_PER_TOKEN if re.search("[0-9]", text) else MAX_CHARS_PER_TOKEN_LETTERS
+    return chars_per_token(text, path) < limit
+
+
+def random_stretches(run: str, path: str) -> list[tuple[int, int]]:
+    """Random strings in ``run`` between the words, numbers and identifiers that are joined to them."""
+    skipped = [Span("", *m.span()) for m in INNER_IDENTIFIER.finditer(run)]
+    found: list[tuple[int, int]] = []
+    start = end = -1
+    for m in PART.finditer(run):
+        part = m[0]
+        if (len(part) == 1 or part.isdigit() or part.isalpha() and not is_random(part, path)
+                or skipped and overlaps(*m.span(), skipped)):
+            found.append((start, end))
+            start = -1
+        else:
+            start, end = m.start() if start < 0 else start, m.end()
+    return [(a, b) for a, b in [*found, (start, end)] if a >= 0 and b - a >= SHORTEST_RANDOM and is_random(run[a:b], path)]
+
+
 def find_secrets(text: str | None, path: str) -> list[Span]:
     """All secrets of one text, none for a null or empty one; ``random`` spans never overlap others."""
     if not text:
@@ -61,9 +85,14 @@ def find_secrets(text: str | None, path: str) -> list[Span]:
             found += [Span("access", *m.span()) for m in ACCESS.finditer(text)]
         found += [Span("hex", *m.span()) for m in HEX.finditer(text)]
         known = list(found)
-        found += [Span("random", *m.span()) for m in CANDIDATE.finditer(text)
-                  if not overlaps(*m.span(), known) and not IDENTIFIER.fullmatch(m[0])
-                  and chars_per_token(m[0], path) < MAX_CHARS_PER_TOKEN]
+        for m in CANDIDATE.finditer(text):
+            if IDENTIFIER.fullmatch(m[0]):
+                continue
+            if re.search("[0-9]", m[0]) and not overlaps(*m.span(), known) and is_random(m[0], path):
+                found.append(Span("random", *m.span()))
+            else:
+                spans = [(m.start() + a, m.start() + b) for a, b in random_stretches(m[0], path)]
+                found += [Span("random", *span) for span in spans if not overlaps(*span, known)]
     return found
 
 

@@ -50,6 +50,20 @@ def test_random_strings_are_found_and_identifiers_left():
     assert secret_scan.redact(None, BYTES, "[x]") is None
 
 
+def test_random_strings_without_digits_or_joined_to_words_are_found():
+    rng = random.Random(5)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    for alphabet in (letters, letters + "0123456789"):
+        for before, after in (("", ""), ("https-production-service-account-", ""), ("config/production/", "/settings")):
+            for _ in range(200):
+                key = "".join(rng.choice(alphabet) for _ in range(24))
+                spans = secret_scan.find_secrets(f"use {before}{key}{after} now", BYTES)
+                assert any(s.start <= 4 + len(before) and s.end >= 28 + len(before) for s in spans), key
+    for text in ("internationalization-of-production-services", "a" + "_" * 40, "A-B-C-D-E-F-G-H-I-J-K-L-M",
+                 "production/customers/accounts/123E4567-E89B-12D3-A456-426614174000/international/settings"):
+        assert secret_scan.find_secrets(text, BYTES) == []
+
+
 def test_personal_data_checks():
     text = "a.b@c.de 1.2.3.4 999.1.1.1, 4111 1111 1111 1111, +1 (743) 555-3824 DE89 3704 0044 0532 0130 00"
     assert [s.kind for s in personal_data.find_personal_data(text)] == ["email", "ip", "card", "phone", "iban"]
