@@ -1,7 +1,7 @@
 """Personal data in text: patterns propose, checksums confirm, words nearby settle the rest.
 
 E-mail and IP addresses, card and phone numbers are reported whenever their pattern and check hold.
-Bank accounts (IBAN) need a valid mod-97 remainder. Identity numbers have no checksum; they are
+Bank accounts (IBAN) need the length of their country and a valid mod-97 remainder. Identity numbers have no checksum; they are
 reported if words around them lift their score over ``THRESHOLD``.
 """
 
@@ -22,10 +22,17 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
 DIGIT = re.compile("[0-9]")
+WORD = re.compile("[A-Za-z0-9]")
 IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9]){13,}")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Looks ahead only, so that an account is also found in what follows another one.
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 # Words that speak for or against an identity number nearby, with what they add to its score.
 CONTEXT = {"ssn": 0.5, "social security": 0.5, "identity": 0.3, "taxpayer": 0.4, "born": 0.2, "passport": 0.3,
@@ -47,6 +54,23 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Valid bank accounts without overlap. Words and numbers after one may look like its next groups, so it
+    ends where its country's length says; for other countries, at the last word border that makes it valid."""
+    floor = 0
+    for m in IBAN.finditer(text):
+        if m.start() < floor:
+            continue
+        at = [i for i in range(*m.span(1)) if text[i] != " "]
+        length = IBAN_LENGTHS.get(m[1][:2])
+        for n in range(len(at), 14, -1) if length is None else [length]:
+            end = at[n - 1] + 1 if n <= len(at) else 0
+            if end and not WORD.match(text, end) and mod97(text[m.start():end].replace(" ", "")):
+                floor = end
+                yield m.start(), end
+                break
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost addresses without overlap, looked up from each ``@`` outwards so that long words cost nothing."""
     at, floor = text.find("@"), 0
@@ -67,8 +91,8 @@ def context_score(text: str, start: int, end: int) -> float:
 
 
 def find_personal_data(text: str | None) -> list[Span]:
-    """All spans of one text, none for a null or empty one; bank accounts and identity numbers never
-    overlap the other kinds."""
+    """All spans of one text, none for a null or empty one. The digits of a bank account may also be
+    reported as a card; identity numbers never overlap the pattern kinds."""
     if not text:
         return []
     found = [Span("email", *span) for span in emails(text)] if "@" in text else []
@@ -83,8 +107,7 @@ def find_personal_data(text: str | None) -> list[Span]:
     if "+" in text:
         found += [Span("phone", *m.span()) for m in PHONE.finditer(text) if 10 <= len(digits_of(m[0])) <= 15]
     known = list(found)
-    found += [Span("iban", *m.span()) for m in IBAN.finditer(text)
-              if not overlaps(*m.span(), known) and mod97(m[0].replace(" ", ""))]
+    found += [Span("iban", *span) for span in accounts(text)]
     found += [Span("identity", *m.span()) for m in IDENTITY.finditer(text)
               if not overlaps(*m.span(), known) and context_score(text, *m.span()) >= THRESHOLD]
     return found

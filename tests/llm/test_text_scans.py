@@ -71,6 +71,20 @@ def test_personal_data_checks():
     assert personal_data.find_personal_data("order 123-45-6789") == personal_data.find_personal_data(None) == []
 
 
+def test_bank_accounts_before_other_words_and_with_card_like_digits():
+    account = "DE89370400440532013000"
+    for after in ("", " BIC COBADEFFXXX", " EUR 20", " 2024", " GB", ", x"):
+        found = personal_data.find_personal_data(f"to {account}{after}")
+        assert [(s.start, s.end) for s in found if s.kind == "iban"] == [(3, 25)]
+    both = personal_data.find_personal_data(f"{account} GB29 NWBK 6016 1331 9268 19 EUR")
+    assert [(s.start, s.end) for s in both if s.kind == "iban"] == [(0, 22), (23, 50)]
+    for k in range(10**9, 10**9 + 300):
+        digits = f"37040044{k}"
+        account = f"DE{98 - int(digits + '131400') % 97:02}{digits}"
+        kinds = [s.kind for s in personal_data.find_personal_data(account)]
+        assert kinds in (["iban"], ["card", "iban"])
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_scans_keep_every_row(spark, data_root, folder):
     base = os.path.join(data_root, folder)
