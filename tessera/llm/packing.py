@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.simhash import near_duplicates
 from tessera.sources.tables import read_table
 
 CAPACITY, DOCS_PER_SHARD = 8192, 4096
@@ -83,6 +84,17 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     return pack_documents(docs, F.col("doc_id"), F.octet_length("text"), F.col("source"), F.xxhash64("text"))
 
 
+def pack_raw_texts(docs: DataFrame) -> DataFrame:
+    """Like ``pack_texts``, for texts that may hold near copies: these are one group of duplicates, too.
+
+    Texts without words all have the same fingerprint, so only exact copies of them are a group.
+    """
+    keys = [F.col("doc_id"), F.octet_length("text").alias("size"), F.col("source"), F.xxhash64("text").alias("copy")]
+    rows = near_duplicates(docs, keys, F.col("text"), shingle=3, max_bits=3)
+    cluster = F.when(F.col("fingerprint") == 0, F.col("copy")).otherwise(F.col("component"))
+    return pack_documents(rows, F.col("doc_id"), F.col("size"), F.col("source"), cluster)
+
+
 def document_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into sequences of 8,192 bytes."""
-    return pack_texts(read_table(spark, base, "documents"))
+    return pack_raw_texts(read_table(spark, base, "documents"))

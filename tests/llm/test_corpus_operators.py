@@ -115,6 +115,15 @@ def test_packing_covers_all_and_keeps_conflicts_apart(spark):
     assert packing.pack_texts(docs(spark, [])).count() == 0
 
 
+def test_packing_keeps_near_copies_apart(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(i, t, f"s{i}", "x", 1) for i, t in enumerate([text, text.upper(), text.title(), "another text", " ", "\n", None])]
+    pieces = packing.pack_raw_texts(docs(spark, rows)).collect()
+    assert sorted(p["doc_id"] for p in pieces) == list(range(6))
+    sequences = {p["doc_id"]: p["sequence_id"] for p in pieces}
+    assert len({sequences[i] for i in range(3)}) == len(set(sequences.values())) == 3
+
+
 def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     rng = np.random.default_rng(6)
     vectors = rng.standard_normal((800, 16)).astype(np.float32)
