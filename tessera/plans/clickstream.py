@@ -91,9 +91,9 @@ def user_activity_metrics(spark: SparkSession, base: str, k: int = 3) -> DataFra
 
 def approx_distinct_users(spark: SparkSession, base: str, lg_k: int = 12) -> DataFrame:
     """Approximate distinct users per day and event type from mergeable HLL sketches."""
-    e = read_table(spark, base, "user_events").where(F.col("user_id").isNotNull())
+    e = read_table(spark, base, "user_events")
     g = e.groupBy(F.to_date("ts").alias("day"), "event_type").agg(F.hll_sketch_agg("user_id", lg_k).alias("sk"))
-    return g.select("day", "event_type", F.hll_sketch_estimate("sk").alias("users"))
+    return g.select("day", "event_type", F.coalesce(F.hll_sketch_estimate("sk"), F.lit(0)).alias("users"))
 
 
 def composite_bucket_pages(spark: SparkSession, base: str, page_size: int = 1000) -> DataFrame:

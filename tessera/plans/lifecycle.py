@@ -149,10 +149,11 @@ def order_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_read_model_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Orders and revenue per normalised status, plus a total row with a null status."""
+    """Orders and revenue per normalised status, plus a row that ``is_total``; orders without a status form their own row."""
     o = T.created_orders(T.topic_records(spark, base)).withColumn("status", F.upper(F.trim("status")))
-    g = o.rollup("status").agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
-    return g.select("status", "orders", "revenue")
+    g = o.rollup("status").agg((F.grouping("status") == 1).alias("is_total"), F.count(F.lit(1)).alias("orders"),
+                               F.sum("total_amount").alias("revenue"))
+    return g.select("status", "is_total", "orders", "revenue")
 
 
 def purge_notifications(n: DataFrame, as_of: datetime.datetime, max_age_days: int = 30) -> DataFrame:
@@ -348,5 +349,5 @@ WITH c AS (
   WHERE json_extract_string(j, '$.eventType') = 'ORDER_CREATED'
 ), o AS (SELECT * FROM c WHERE order_id IS NOT NULL
          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY "partition", "offset") = 1)
-SELECT status, count(*) AS orders, sum(amount) AS revenue FROM o GROUP BY ROLLUP (status)
+SELECT status, grouping(status) = 1 AS is_total, count(*) AS orders, sum(amount) AS revenue FROM o GROUP BY ROLLUP (status)
 """

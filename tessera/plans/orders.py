@@ -330,20 +330,25 @@ def sales_dashboard(spark: SparkSession, base: str, sizes_min: tuple[int, ...] =
                     top_n: int = 5) -> DataFrame:
     """Revenue, orders, mean order, revenue per category and top products per 1, 5 and 15 minutes.
 
-    Item rows are pre-aggregated per (resolution, window, product) before the
-    per-window maps and top lists are built, so no window collects raw items.
+    Orders and items are added up per minute first; the larger windows add up minutes. An order without items counts
+    with no revenue.
     """
-    items = _item_rows(_orders(spark, base)).where(F.col("order_time").isNotNull())
+    orders = _orders(spark, base).where(F.col("order_time").isNotNull())
+    minute = F.date_trunc("minute", "order_time").alias("minute")
     cat = catalog_products(spark, base).select("product_id", F.lower(F.trim("category")).alias("category"))
-    items = (items.join(cat, "product_id", "left")
-                  .withColumn("category", F.coalesce("category", F.lit("unknown")))
-                  .withColumn("window_minutes", F.explode(F.array(*[F.lit(m) for m in sizes_min]))))
-    items = items.withColumn("window_start", F.timestamp_micros(
-        F.floor(F.unix_micros("order_time") / (F.col("window_minutes") * 60_000_000))
-        * (F.col("window_minutes") * 60_000_000)))
-    keys = ["window_minutes", "window_start"]
-    head = items.groupBy(*keys).agg(F.sum("revenue").alias("revenue"),
-                                    F.countDistinct("order_id").alias("orders"))
+    items = _item_rows(orders).join(cat, "product_id", "left").groupBy(
+        minute, "product_id", F.coalesce("category", F.lit("unknown")).alias("category")).agg(
+        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"))
+    per_order = F.aggregate("items", F.lit(0.0), lambda a, i: a + F.coalesce(i.quantity * i.price, F.lit(0.0)))
+    head = orders.groupBy(minute).agg(F.sum(F.coalesce(per_order, F.lit(0.0))).alias("revenue"), F.count("*").alias("orders"))
+
+    def windows(df: DataFrame) -> DataFrame:
+        sized = df.withColumn("window_minutes", F.explode(F.array(*map(F.lit, sizes_min))))
+        width = F.col("window_minutes") * 60
+        return sized.withColumn("window_start", F.timestamp_seconds(F.floor(F.unix_timestamp("minute") / width) * width))
+
+    items, keys = windows(items), ["window_minutes", "window_start"]
+    head = windows(head).groupBy(*keys).agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
     cats = (items.groupBy(*keys, "category").agg(F.sum("revenue").alias("r"))
                  .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("category", "r")))
                                       .alias("category_revenue")))
@@ -355,7 +360,8 @@ def sales_dashboard(spark: SparkSession, base: str, sizes_min: tuple[int, ...] =
                .select(*keys, F.col("t.product_id").alias("top_products")))
     out = head.join(cats, keys, "left").join(top, keys, "left")
     return out.select(F.col("window_minutes").cast("int").alias("window_minutes"), "window_start", "revenue",
-                      "orders", F.try_divide("revenue", "orders").alias("avg_order"), "category_revenue",
+                      "orders", F.try_divide("revenue", "orders").alias("avg_order"),
+                      F.coalesce("category_revenue", F.create_map().cast("map<string,double>")).alias("category_revenue"),
                       F.coalesce("top_products", F.array().cast("array<string>")).alias("top_products"))
 
 
@@ -702,15 +708,17 @@ it AS (SELECT i.*, coalesce(c.category, 'unknown') AS category, i.quantity * i.p
        FROM order_items i LEFT JOIN cat c USING (product_id) WHERE i.order_time IS NOT NULL),
 r AS (SELECT * FROM (VALUES (1), (5), (15)) t(m)),
 w AS (SELECT it.*, r.m, time_bucket(to_minutes(r.m), it.order_time) AS ws FROM it, r),
-head AS (SELECT m, ws, sum(revenue) AS revenue, count(DISTINCT order_id) AS orders FROM w GROUP BY 1, 2),
+ow AS (SELECT o.order_id, r.m, time_bucket(to_minutes(r.m), o.order_time) AS ws FROM orders_created o, r WHERE o.order_time IS NOT NULL),
+head AS (SELECT ow.m, ow.ws, coalesce(any_value(s.revenue), 0) AS revenue, count(*) AS orders
+         FROM ow LEFT JOIN (SELECT m, ws, sum(revenue) AS revenue FROM w GROUP BY 1, 2) s ON s.m = ow.m AND s.ws = ow.ws GROUP BY 1, 2),
 cr AS (SELECT m, ws, map_from_entries(list((category, rv))) AS category_revenue
        FROM (SELECT m, ws, category, sum(revenue) AS rv FROM w GROUP BY 1, 2, 3) GROUP BY 1, 2),
 tp AS (SELECT m, ws, list(product_id ORDER BY q DESC NULLS LAST, product_id)[1:5] AS top_products
        FROM (SELECT m, ws, product_id, sum(quantity) AS q FROM w WHERE product_id IS NOT NULL GROUP BY 1, 2, 3) GROUP BY 1, 2)
 SELECT CAST(head.m AS INTEGER) AS window_minutes, head.ws AS window_start, revenue, orders,
-       CASE WHEN orders <> 0 THEN revenue / orders END AS avg_order, category_revenue,
+       CASE WHEN orders <> 0 THEN revenue / orders END AS avg_order, coalesce(category_revenue, MAP {}) AS category_revenue,
        coalesce(top_products, []) AS top_products
-FROM head JOIN cr USING (m, ws) LEFT JOIN tp USING (m, ws)
+FROM head LEFT JOIN cr USING (m, ws) LEFT JOIN tp USING (m, ws)
 """
 
 

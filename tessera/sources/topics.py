@@ -62,8 +62,8 @@ def _items(v: Column) -> Column:
     return F.transform(arr, lambda e: F.struct(
         F.try_variant_get(e, "$.productId", "string").alias("productId"),
         F.try_variant_get(e, "$.name", "string").alias("name"),
-        F.try_variant_get(e, "$.quantity", "int").alias("quantity"),
-        F.try_variant_get(e, "$.price", "double").alias("price"),
+        J.strict_number(e, "quantity", "int").alias("quantity"),
+        J.strict_number(e, "price", "double").alias("price"),
     ))
 
 
@@ -73,14 +73,14 @@ def order_columns(v: Column) -> list[Column]:
         J.get_str(v, "orderId").alias("order_id"),
         J.get_str(v, "userId").alias("user_id"),
         J.get_str(v, "productId").alias("product_id"),
-        J.get_int(v, "quantity").alias("quantity"),
-        J.get_double(v, "price").alias("price"),
+        J.strict_number(v, "quantity", "int").alias("quantity"),
+        J.strict_number(v, "price", "double").alias("price"),
         J.get_millis(v, "orderTime").alias("order_time"),
         J.get_str(v, "status").alias("status"),
         J.get_str(v, "customerTier").alias("customer_tier"),
         J.get(v, "$.expressShipping", "boolean").alias("express_shipping"),
         J.get_str(v, "channel").alias("channel"),
-        J.get_double(v, "totalAmount").alias("total_amount"),
+        J.strict_number(v, "totalAmount", "double").alias("total_amount"),
         _items(v).alias("items"),
     ]
 
@@ -107,7 +107,7 @@ def lifecycle_columns(v: Column) -> list[Column]:
     return [
         J.get_str(v, "orderId").alias("order_id"),
         J.get_millis(v, "ts").alias("event_time"),
-        J.get_double(v, "amount").alias("amount"),
+        J.strict_number(v, "amount", "double").alias("amount"),
         J.get_str(v, "method").alias("method"),
         J.get_str(v, "paymentId").alias("payment_id"),
         J.get_str(v, "productId").alias("product_id"),
