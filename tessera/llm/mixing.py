@@ -128,4 +128,5 @@ def document_mix(spark: SparkSession, base: str) -> DataFrame:
     taken = F.aggregate("turns", F.lit(0).cast("long"), lambda a, t: a + t.words)
     mix = mixed(sized, schedules)
     return mix.select("doc_id", "size", "source_size", "target", taken.alias("taken"),
-                      F.get("turns", F.lit(0)).position.alias("first_position")).orderBy("first_position")
+                      F.get("turns", F.lit(0)).position.alias("first_position")).orderBy(
+                          F.asc_nulls_last("first_position"), "doc_id")
