@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import json as J
 from tessera.operators.watch import watch
-from tessera.session import checkpoint_path
+from tessera.session import working_folder
 from tessera.sources import topics as T
 from tessera.sources.keyed_table import lookup, store_by_key
 from tessera.sources.tables import read_table
@@ -60,7 +58,7 @@ def process_orders(records: DataFrame, path: str) -> dict[str, tuple[int, int, i
 
 def order_flow_counts(spark: SparkSession, base: str) -> DataFrame:
     """Records received, passed on and failed at each stage of order processing."""
-    counts = process_orders(T.topic_records(spark, base), checkpoint_path(spark, f"order-flow-{uuid.uuid4().hex}"))
+    counts = process_orders(T.topic_records(spark, base), working_folder(spark, "order-flow"))
     return spark.createDataFrame([(stage, *n) for stage, n in counts.items()],
                                  "stage string, received long, passed long, errors long")
 
@@ -75,7 +73,7 @@ def user_spending(records: DataFrame) -> DataFrame:
 def stored_table_lookup(spark: SparkSession, base: str, users: tuple[str, ...] = ("u-000000001",), products: tuple[str, ...] = (
         "p-000000000", "p-000000001", "p-000000002", "p-unknown")) -> DataFrame:
     """The spending of some users and the stock of some products, looked up in tables stored by key."""
-    folder = checkpoint_path(spark, f"lookup-{uuid.uuid4().hex}")
+    folder = working_folder(spark, "lookup")
     stock = read_table(spark, base, "product_catalog").dropDuplicates(["product_id"]).select(
         F.col("product_id").alias("id"), F.col("stock").cast("double").alias("value"))
     wanted = {"user_order_counts": (user_spending(T.topic_records(spark, base)), users), "products": (stock, products)}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def working_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for intermediate tables below the shared checkpoint folder.
+
+    Only a local session may leave ``spark.checkpoint.dir`` unset; it gets a temporary folder.
+    """
+    try:
+        root = checkpoint_root(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise
+        root = tempfile.mkdtemp(prefix="tessera-")
+    return f"{root}/{name}-{uuid.uuid4().hex}"
