@@ -20,7 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DecimalType, StringType, StructField, StructType)
 
+from tessera.operators.dedup import last_by_key
 from tessera.operators.folds import ordered_fold
+from tessera.sources import versioned
+from tessera.sources.folders import folder_names
 from tessera.sources.tables import read_table
 
 CREATED = "ACCOUNT_CREATED"
@@ -125,35 +128,67 @@ def running_states(events: DataFrame) -> DataFrame:
 
 
 def snapshots(events: DataFrame, every: int = 10) -> DataFrame:
-    """A snapshot row after each applied event whose version is a multiple of ``every``."""
+    """A snapshot row after each applied event whose version is a multiple of ``every``, with that event's id."""
     s = running_states(events).where(F.col("version") % every == 0)
-    return s.select("aggregate_id", "version", "balance", "status", F.col("ts").alias("snapshot_time"))
+    return s.select("aggregate_id", "version", "balance", "status", F.col("ts").alias("snapshot_time"), "event_id")
 
 
 def account_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Account snapshots every 10 applied events."""
-    return snapshots(account_events(spark, base))
+    return snapshots(account_events(spark, base)).drop("event_id")
+
+
+def since_snapshots(events: DataFrame, snaps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events after each account's latest snapshot, and per account how many versions they leave out.
+
+    The snapshot itself stands before them as a creation with its balance, followed by a closure if it was closed.
+    """
+    latest = last_by_key(snaps, ["aggregate_id"], ["version"])
+    closed = F.col("status") == "CLOSED"
+    # The creation sorts before every event of its time, the closure in the place of the snapshot's event.
+    created = F.struct(F.lit(CREATED).alias("event_type"), F.lit("").alias("event_id"))
+    started = latest.select("aggregate_id", F.col("snapshot_time").alias("ts"), F.col("balance").alias("initial_balance"), F.inline(
+        F.when(closed, F.array(created, F.struct(F.lit(CLOSED).alias("event_type"), "event_id"))).otherwise(F.array(created))))
+    after = latest.select("aggregate_id", F.struct(F.col("snapshot_time").alias("ts"), "event_id").alias("taken"))
+    tail = events.join(after, "aggregate_id", "left").where(F.col("taken").isNull() | (F.col("ord") > F.col("taken"))).drop("taken")
+    skipped = latest.select("aggregate_id", (F.col("version") - F.when(closed, 2).otherwise(1)).alias("skipped"))
+    return tail.unionByName(started.withColumn("ord", F.struct("ts", "event_id")), allowMissingColumns=True), skipped
+
+
+def _with_skipped(states: DataFrame, skipped: DataFrame) -> DataFrame:
+    joined = states.join(skipped, "aggregate_id", "left")
+    return joined.withColumn("version", F.col("version") + F.coalesce("skipped", F.lit(0))).drop("skipped")
 
 
 def restore(events: DataFrame, snaps: DataFrame) -> DataFrame:
-    """Current state from the latest snapshot plus the events applied after it.
+    """Current state from the latest snapshots plus the events after them; accounts without one are replayed in full."""
+    tail, skipped = since_snapshots(events, snaps)
+    return _with_skipped(replay(tail), skipped).select("aggregate_id", "balance", "status", "version")
 
-    Accounts without a snapshot are replayed in full. Equal to ``replay`` on
-    the same events.
+
+def append_snapshots(events: DataFrame, path: str, every: int = 10) -> None:
+    """Add the snapshots that are due since the last call to the table at ``path``, replaying only later events."""
+    spark = events.sparkSession
+    if not folder_names(spark, path, "part-"):
+        snapshots(events, every).write.parquet(path)
+        return
+    tail, skipped = since_snapshots(events, spark.read.parquet(path))
+    states = _with_skipped(running_states(tail), skipped).where((F.col("version") % every == 0) & (F.col("event_id") != ""))
+    known = spark.read.parquet(path).select("aggregate_id", "version")
+    states.select("aggregate_id", "version", "balance", "status", F.col("ts").alias("snapshot_time"), "event_id").join(
+        known, ["aggregate_id", "version"], "left_anti").write.mode("append").parquet(path)
+
+
+def update_ledger(events: DataFrame, arrived: DataFrame, table: str) -> None:
+    """Bring the stored read model ``table/accounts`` and its ``table/ledger`` up to date for the accounts of ``arrived``.
+
+    Both are tables with versions. ``events`` holds everything so far; only the touched accounts are worked out again,
+    so events may come late, twice or in any order.
     """
-    states = running_states(events)
-    latest = snaps.groupBy("aggregate_id").agg(F.max("version").alias("snap_version"))
-    tail = states.join(latest, "aggregate_id", "left").where(
-        F.col("snap_version").isNull() | (F.col("version") > F.col("snap_version")))
-    last_tail = tail.groupBy("aggregate_id").agg(
-        F.max_by(F.struct("version", "balance", "status"), "version").alias("t"))
-    snap_rows = snaps.join(latest, "aggregate_id").where(F.col("version") == F.col("snap_version"))
-    cur = snap_rows.join(last_tail, "aggregate_id", "full")
-    return cur.select(
-        "aggregate_id",
-        F.coalesce("t.balance", "balance").alias("balance"),
-        F.coalesce("t.status", "status").alias("status"),
-        F.coalesce("t.version", "version").alias("version"))
+    touched = events.join(arrived.select("aggregate_id").distinct(), "aggregate_id", "left_semi")
+    accounts, ledger = ledger_projection(touched)
+    versioned.change(events.sparkSession, f"{table}/accounts", "aggregate_id", accounts)
+    versioned.change(events.sparkSession, f"{table}/ledger", "event_id", ledger)
 
 
 _GUARD_SCHEMA = StructType([

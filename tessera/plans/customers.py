@@ -52,14 +52,18 @@ def row_security(df: DataFrame, entitlements: DataFrame, attribute: str) -> Data
 
 
 def row_security_extract(spark: SparkSession, base: str) -> DataFrame:
-    """Customer rows visible to each regional analyst role, the role templated on the region attribute."""
-    c = read_table(spark, base, "customer_profiles")
-    roles = c.select(F.col("region").alias("value")).where(F.col("value").isNotNull()).distinct().withColumn(
-        "principal", F.concat(F.lit("analyst-"), F.col("value")))
-    out = row_security(c, roles, "region")
-    return out.select("principal", "customer_id", "region", "plan", "tenure_months", "monthly_spend", "orders_90d")
+    """The customers that each member of staff may see: those of their own region. Staff without a region see none."""
+    staff = read_table(spark, base, "staff_accounts").where(F.col("region").isNotNull()).select(
+        "staff_id", "role", F.col("region").alias("value"))
+    out = row_security(read_table(spark, base, "customer_profiles"), staff, "region")
+    return out.select("staff_id", "role", "customer_id", "region", "plan", "tenure_months", "monthly_spend", "orders_90d")
 
 
+ROW_SECURITY_EXTRACT_SQL = """
+SELECT staff_id, role, customer_id, c.region, plan, tenure_months, monthly_spend, orders_90d
+FROM staff_accounts s JOIN customer_profiles c ON s.region = c.region
+"""
+
 # Reference SQL (DuckDB): moments written out explicitly, population skewness and excess kurtosis.
 CUSTOMER_MATRIX_STATS_SQL = """
 WITH c AS (SELECT CAST(tenure_months AS DOUBLE) AS tenure_months, monthly_spend, CAST(orders_90d AS DOUBLE) AS orders_90d,

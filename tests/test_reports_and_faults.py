@@ -88,6 +88,8 @@ def test_critical_alerts_hide_warnings_and_repeats_wait(spark):
     hours = lambda h: at + datetime.timedelta(hours=h)
     rows = [("HighCPU", "a", "warning", at), ("HighCPU", "a", "critical", at), ("HighCPU", "a", "critical", hours(5)),
             ("HighCPU", "a", "critical", hours(12)), ("HighCPU", "b", "warning", at)]
-    alerts = spark.createDataFrame(rows, "alertname string, target string, severity string, fired_at timestamp")
-    sent = metrics.route_alerts(alerts).select("target", "severity", "fired_at").collect()
+    rows = [(str(i), name, severity, target, target, None, None, start, start) for i, (name, target, severity, start) in enumerate(rows)]
+    alerts = spark.createDataFrame(rows, "alert_id string, alertname string, severity string, cluster string, namespace string, "
+                                         "service string, team string, starts_at timestamp, ends_at timestamp")
+    sent = metrics.route_alerts(alerts).select("cluster", "receiver", "sent_at").collect()
     assert sorted(map(tuple, sent)) == [("a", "critical", at), ("a", "critical", hours(12)), ("b", "warning", at)]
