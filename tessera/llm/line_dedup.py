@@ -48,13 +48,14 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     later = windows.join(first.where("first < last"), ["h1", "h2"]).where(place > F.col("first"))
     cut = later.groupBy(*key).agg(F.collect_set("at").alias("_cut"))
-    found = _with_lines(docs.withColumns(row_key(id_col, text_col)).join(cut, key, "left"), text_col)
+    packed = docs.select(F.struct("*").alias("row"), *[c.alias(k) for k, c in row_key(id_col, text_col).items()])
+    found = _with_lines(packed.join(cut, key, "left"), f"row.`{text_col}`")
     covered = F.flatten(F.transform("_cut", lambda i: F.slice("_solid", i, WINDOW)))
     found = found.withColumn("_kept", F.when(F.col("_cut").isNotNull(), F.array_except(
         F.sequence(F.lit(0), F.size("_lines") - 1), covered)))
-    text = F.when(F.col("_kept").isNull(), F.col(text_col)).otherwise(
+    text = F.when(F.col("_kept").isNull(), F.col("row")[text_col]).otherwise(
         F.array_join(F.transform("_kept", lambda i: F.get("_lines", i)), "\n"))
-    out = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != removed_col]
+    out = [text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != removed_col]
     if removed_col:
         out.append(F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).cast("long").alias(removed_col))
     return found.select(out)

@@ -179,7 +179,8 @@ def keep_one_per_group(docs: DataFrame, shingle: int, max_bits: int, id_col: str
     key = row_key(id_col, text_col)
     rows = near_duplicates(docs, [c.alias(k) for k, c in key.items()], F.col(text_col), shingle, max_bits)
     first = rows.groupBy("component").agg(F.min(F.struct(*key)).alias("k")).select("k.*")
-    return docs.withColumns(key).join(first, [*key], "left_semi").dropDuplicates([*key]).select(docs.columns)
+    packed = docs.select(F.struct("*").alias("row"), *[c.alias(k) for k, c in key.items()])
+    return packed.join(first, [*key], "left_semi").dropDuplicates([*key]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

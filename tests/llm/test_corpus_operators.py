@@ -202,3 +202,16 @@ def test_pipeline_stages_keep_columns(spark, data_root):
         assert left.columns == documents.columns
         assert 0 < left.count() <= before, name
     assert corpus_pipeline.run(spark, base).count() > 0
+
+
+def test_columns_named_like_working_ones_stay(spark):
+    """Input columns keep their values whatever they are called."""
+    names = ["_id", "_text", "_no_id", "_cut", "_lines", "_solid", "_kept", "row", "component", "fingerprint", "k"]
+    texts = ["a\nb\nc\nd", "x\na\nb\nc", "one two three four", "one two three four", None]
+    rows = [(i, text, *[f"{name}{i}" for name in names]) for i, text in enumerate(texts)]
+    wide = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *[f"{name} string" for name in names]]))
+    cut = line_dedup.remove_repeated_lines(wide).collect()
+    assert sorted((r[0], *r[2:]) for r in cut) == [(r[0], *r[2:]) for r in rows] and {r.doc_id: r.text for r in cut}[1] == "x"
+    kept = simhash.keep_one_per_group(wide, 3, 3)
+    assert kept.columns == wide.columns
+    assert sorted(map(tuple, kept.collect())) == [r for r in rows if r[0] != 3]
