@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,63 +26,93 @@ from tessera.sources.tables import read_table
 
 LONGEST, LEAST_COUNT = 4, 30
 CONTAINED_PERCENT = 80
-# Texts are read in chunks of about this many words; each part of the first pass gets the runs of so many bytes of text.
-CHUNK_WORDS, PART_BYTES = 1 << 21, 12 << 20
+# Texts are read in chunks of about this many bytes; each part of the first pass gets the runs of so many bytes of text.
+CHUNK_BYTES, PART_BYTES = 4 << 20, 12 << 20
 # Counters kept for each one that the guarantee needs: more of them let fewer rare runs through.
 SPARE = 4
 FILTER_BITS, MAP_BITS = 28, 15
 
-BREAK = b"."
+BREAK, SPACE = b".", b" "
 LOWER = b"abcdefghijklmnopqrstuvwxyz"
-FOLD = bytes.maketrans(LOWER.upper() + b".,;:!?\n\v\f\r", LOWER + BREAK * 10)
+FOLD = bytes.maketrans(LOWER.upper() + b".,;:!?\n\v\f\r\t", LOWER + BREAK * 10 + SPACE)
+
+
+# A word's hash is the sum of a random number per byte, each times a power that depends on the byte's place.
+_random = np.random.default_rng(29)
+BYTE_HASHES = _random.integers(0, 2**64, 256, dtype=np.uint64)
+PLACES, WORDS_AT_ONCE, ROWS_AT_ONCE = 1 << 12, 1 << 16, 1 << 16
+PLACE_HASHES = _random.integers(0, 2**63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class Chunk:
-    """Whole texts as numbers of their words. Each language numbers its own words; 0 ends a piece."""
+    """Whole texts as a row of words and ends of pieces, each language's texts together.
 
-    def __init__(self):
-        self.words, self.langs, self.numbers, self.texts, self.size = [BREAK], [""], {}, [], 0
+    ``hashes`` has a hash for each word, never 0, and 0 for each end; ``word`` is the word's place in ``words``.
+    """
 
-    def add(self, lang: str, text: bytes) -> None:
-        known = self.numbers.setdefault(lang, {BREAK: 0})
-        words = text.translate(FOLD).replace(BREAK, b" . ").split()
-        for word in set(words) - known.keys():
-            known[word] = len(self.words)
-            self.words.append(word)
-            self.langs.append(lang)
-        self.texts += [np.fromiter(map(known.__getitem__, words), np.int64, len(words)), np.zeros(1, np.int64)]
-        self.size += len(words) + 1
+    def __init__(self, texts: dict[str, list[bytes]]):
+        parts = [self._read(lang, own) for lang, own in texts.items()]
+        self.langs = list(texts)
+        self.lang = np.repeat(np.arange(len(parts)), [len(hashes) for hashes, _ in parts])
+        self.hashes = np.concatenate([*(hashes for hashes, _ in parts), np.zeros(LONGEST, np.uint64)])
+        self.word = np.cumsum(self.hashes > 0) - 1
+        self.words = pa.concat_arrays([words for _, words in parts])
+
+    @staticmethod
+    def _read(lang: str, texts: list[bytes]) -> tuple[np.ndarray, pa.LargeBinaryArray]:
+        data = np.frombuffer(BREAK.join([*texts, b""]).translate(FOLD), np.uint8)
+        ends = data == BREAK[0]
+        solid = ~ends & (data != SPACE[0])
+        edges = np.flatnonzero(np.diff(solid, prepend=False))
+        begins, sizes = edges[::2], edges[1::2] - edges[::2]
+        offsets, letters = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)]), data[solid]
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begins), [
+            None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        ends[begins] = True
+        places = np.flatnonzero(ends)
+        hashes = np.zeros(len(places), np.uint64)
+        own = np.zeros(len(begins), np.uint64)
+        for at in range(0, len(begins), WORDS_AT_ONCE):
+            first, size = offsets[at:at + WORDS_AT_ONCE], sizes[at:at + WORDS_AT_ONCE]
+            first = first[:len(size)] - offsets[at]
+            part = letters[offsets[at]:offsets[at] + size.sum()]
+            place = np.arange(len(part)) - np.repeat(first, size) & PLACES - 1
+            own[at:at + len(size)] = np.add.reduceat(BYTE_HASHES[part] * PLACE_HASHES[place], first)
+        hashes[solid[places]] = own ^ np.uint64(xxhash.xxh64_intdigest(lang)) | np.uint64(1)
+        return hashes, words
 
     def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For one to ``LONGEST`` words: the runs' first places and hashes. A mask sent back narrows the longer ones."""
-        ids = np.concatenate([*self.texts, np.zeros(LONGEST, np.int64)])
-        seeds = {lang: xxhash.xxh64_intdigest(lang) for lang in self.numbers}
-        one = np.fromiter((xxhash.xxh64_intdigest(w, seeds.get(lang, 0)) for w, lang in zip(self.words, self.langs)),
-                          np.uint64, len(self.words))
-        at = np.flatnonzero(ids)
-        hashes = one[ids[at]]
+        """For one to ``LONGEST`` words: the runs' first places and hashes. A choice sent back narrows the longer ones."""
+        at = np.flatnonzero(self.hashes)
+        hashes = _stirred(self.hashes[at])
         for n in range(1, LONGEST + 1):
             keep = yield at, hashes
             if n == LONGEST:
                 return
             if keep is not None:
                 at, hashes = at[keep], hashes[keep]
-            on = ids[at + n] > 0
-            at, hashes = at[on], hashes[on]
-            hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + one[ids[at + n]]
-            hashes ^= hashes >> np.uint64(29)
+            after = self.hashes[at + n]
+            on = after > 0
+            at, hashes = at[on], _stirred(hashes[on] + after[on])
 
 
-def chunks(frames: Iterator[pd.DataFrame], most_words: int) -> Iterator[Chunk]:
-    chunk = Chunk()
-    for frame in frames:
-        for lang, text in zip(frame.lang, frame.text):
-            chunk.add(lang, text)
-            if chunk.size >= most_words:
-                yield chunk
-                chunk = Chunk()
-    if chunk.size:
-        yield chunk
+def _stirred(hashes: np.ndarray) -> np.ndarray:
+    """Spreads each value over all bits, the leading ones above all."""
+    hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+    return (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def chunks(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[Chunk]:
+    texts, size = {}, 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"]):
+            texts.setdefault(lang.as_py(), []).append(text.as_py())
+            size += len(texts[lang.as_py()][-1])
+            if size >= most_bytes:
+                yield Chunk(texts)
+                texts, size = {}, 0
+    if texts:
+        yield Chunk(texts)
 
 
 class Summary:
@@ -117,19 +149,20 @@ class Summary:
 
 def _summaries(part_bits: int, least: int):
     """Of each chunk, the counts of its runs by the 32 hash bits after those that name the part."""
-    most_words = CHUNK_WORDS
+    most_bytes = CHUNK_BYTES
 
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks(frames, most_words):
-            keys, counts = np.unique(np.concatenate([h for _, h in chunk.runs()]) >> np.uint64(32 - part_bits),
-                                     return_counts=True)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, most_bytes):
+            hashes = np.concatenate([h for _, h in chunk.runs()])
+            hashes >>= np.uint64(32 - part_bits)
+            keys, counts = np.unique(hashes, return_counts=True)
             counts = np.minimum(counts, least).astype(np.min_scalar_type(least))
             parts, first = np.unique(keys >> np.uint64(32), return_index=True)
             last = [*first[1:], len(keys)]
-            yield pd.DataFrame({
+            yield pa.record_batch({
                 "part": parts.astype(np.int64), "mass": [int(counts[a:b].sum(dtype=np.int64)) for a, b in zip(first, last)],
-                "keys": [keys[a:b].astype("<u4").tobytes() for a, b in zip(first, last)],
-                "counts": [counts[a:b].tobytes() for a, b in zip(first, last)]})
+                "keys": pa.array((keys[a:b].astype("<u4").tobytes() for a, b in zip(first, last)), pa.binary()),
+                "counts": pa.array((counts[a:b].tobytes() for a, b in zip(first, last)), pa.binary())})
 
     return read
 
@@ -153,7 +186,7 @@ def _frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
     """First pass: a bitmap of ``2**FILTER_BITS`` bits over the leading hash bits of all runs that may be frequent."""
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     part_bits = min(FILTER_BITS, (size // PART_BYTES).bit_length())
-    sums = texts.mapInPandas(_summaries(part_bits, least), "part long, mass long, keys binary, counts binary")
+    sums = texts.mapInArrow(_summaries(part_bits, least), "part long, mass long, keys binary, counts binary")
     sums = sums.withColumn("total", F.sum("mass").over(Window.partitionBy("part")))
     places = sums.groupBy("part").applyInPandas(_survivors(part_bits, least), "place long")
     maps = places.groupBy(F.bitmap_bucket_number("place").alias("map")).agg(
@@ -166,33 +199,42 @@ def _frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
 
 def _exact_counts(marked: Broadcast):
     """Second pass: of each chunk, the marked runs with their words and counts, and each language's number of words."""
-    most_words = CHUNK_WORDS
+    most_bytes = CHUNK_BYTES
+
+    def counted(chunk: Chunk, lang: np.ndarray, phrases: pa.Array, n: int, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"lang": pa.array(chunk.langs, pa.string()).take(pa.array(lang)), "phrase": phrases.cast(pa.binary()),
+                                "n_words": np.full(len(lang), n, np.int32), "f": counts.astype(np.int64)})
 
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = marked.value
-        for chunk in chunks(frames, most_words):
-            out = []
-            ids = np.concatenate([*chunk.texts, np.zeros(LONGEST, np.int64)])
-            number, runs = np.zeros(len(ids), np.int64), chunk.runs()
+        for chunk in chunks(batches, most_bytes):
+            totals = np.bincount(chunk.lang[chunk.hashes[:len(chunk.lang)] > 0], minlength=len(chunk.langs))
+            yield counted(chunk, np.arange(len(totals)), pa.nulls(len(totals)), 0, totals)
+            number, word, runs = np.zeros(len(chunk.hashes), np.int64), np.zeros(len(chunk.hashes), np.int64), chunk.runs()
             at, hashes = next(runs)
-            names = {lang: i for i, lang in enumerate(chunk.numbers)}
-            of = np.array([names.get(lang, 0) for lang in chunk.langs])
-            for lang, n in zip(names, np.bincount(of[ids[at]], minlength=len(names))):
-                out.append((lang, None, 0, int(n)))
             for n in range(1, LONGEST + 1):
                 place = hashes >> np.uint64(64 - FILTER_BITS)
                 keep = np.flatnonzero(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
                 at = at[keep]
-                # A run is numbered by its beginning, already numbered, and its last word: no two share a number.
-                _, first, which, counts = np.unique(number[at] * len(chunk.words) + ids[at + n - 1], return_index=True,
-                                                    return_inverse=True, return_counts=True)
+                if n == 1:
+                    marked_words = chunk.words.take(pa.array(chunk.word[at])).dictionary_encode()
+                    names = marked_words.dictionary
+                    word[at], number[at] = marked_words.indices.to_numpy() + 1, chunk.lang[at]
+                # A run is numbered by its beginning (for one word, its language) and its last word: no two share a number.
+                last = word[at + n - 1]
+                at, keep, last = at[last > 0], keep[last > 0], last[last > 0]
+                which, found = pd.factorize(number[at] * (len(names) + 1) + last)
                 number[at] = which
-                for start, count in zip(at[first].tolist(), counts.tolist()):
-                    words = ids[start:start + n].tolist()
-                    out.append((chunk.langs[words[0]], b" ".join([chunk.words[w] for w in words]).decode(errors="replace"), n, count))
+                first = np.zeros(len(found), np.int64)
+                first[which] = at
+                counts = np.bincount(which, minlength=len(first))
+                for i in range(0, len(first), ROWS_AT_ONCE):
+                    start = first[i:i + ROWS_AT_ONCE]
+                    phrases = pc.binary_join_element_wise(*(names.take(pa.array(word[start + k] - 1)) for k in range(n)),
+                                                          pa.scalar(b" ", pa.large_binary()))
+                    yield counted(chunk, chunk.lang[start], phrases, n, counts[i:i + ROWS_AT_ONCE])
                 if n < LONGEST:
                     at, hashes = runs.send(keep)
-            yield pd.DataFrame(out, columns=["lang", "phrase", "n_words", "f"])
 
     return read
 
@@ -208,9 +250,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, lang_col: str =
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("binary").alias("text")).where("length(text) > 0")
     marked = docs.sparkSession.sparkContext.broadcast(_frequent_runs(texts, least))
-    counts = texts.mapInPandas(_exact_counts(marked), "lang string, phrase string, n_words int, f long")
-    total = counts.groupBy("lang", "phrase", "n_words").agg(F.sum("f").alias("f"))
-    return total.where((F.col("f") >= least) | F.col("phrase").isNull())
+    counts = texts.mapInArrow(_exact_counts(marked), "lang string, phrase binary, n_words int, f long")
+    total = counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "n_words").agg(F.sum("f").alias("f"))
+    return total.where((F.col("f") >= least) | F.col("phrase").isNull() & (F.col("f") > 0))
 
 
 def _wide(value: Column) -> Column:

@@ -56,7 +56,7 @@ def phrases(rows, most, least):
 
 @pytest.mark.parametrize("least, most", [(30, 2000), (3, 7)])
 def test_phrases_equal_plain_counts(spark, monkeypatch, least, most):
-    monkeypatch.setattr(collocations, "CHUNK_WORDS", 500)
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", 3000)
     monkeypatch.setattr(collocations, "PART_BYTES", 4000)
     rows = made_up()
     got = collocations.collocations(docs(spark, rows), most, least)
