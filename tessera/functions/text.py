@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import unicodedata
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,19 +79,55 @@ def deletions(word: Column, max_edits: int = 2) -> Column:
     return F.array_distinct(out)
 
 
-def osa_distance(a: str, b: str) -> int:
-    """Edit distance with insertions, deletions, substitutions and adjacent swaps (optimal string alignment)."""
-    la, lb = len(a), len(b)
-    prev2, prev = None, list(range(lb + 1))
-    for i in range(1, la + 1):
-        cur = [i] + [0] * lb
-        for j in range(1, lb + 1):
-            cost = 0 if a[i - 1] == b[j - 1] else 1
-            cur[j] = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + cost)
-            if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
-                cur[j] = min(cur[j], prev2[j - 2] + 1)
-        prev2, prev = prev, cur
-    return prev[lb]
+# Swaps as characters back in either word, and their cost: of neighbours, and around one added or dropped character.
+SWAPS = ((2, 2, 1), (3, 2, 2), (2, 3, 2))
+
+
+def edit_distances(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Damerau-Levenshtein distance of each pair of words: insertions, deletions, substitutions and swaps.
+
+    Distances of 0 to 2 are exact; a larger one may come out larger still. Pairs of equal lengths are
+    compared together, a character place at a time.
+    """
+    def compare(pairs: pd.DataFrame) -> pd.Series:
+        codes = [np.fromiter(map(ord, "".join(pairs[c])), np.int64).reshape(len(pairs), -1).T if pairs[c].iloc[0] else ()
+                 for c in "ab"]
+        one, two = codes
+        rows = [[np.full(len(pairs), j) for j in range(len(two) + 1)]]
+        for i in range(1, len(one) + 1):
+            row = [np.full(len(pairs), i)]
+            for j in range(1, len(two) + 1):
+                best = np.minimum(np.minimum(rows[-1][j], row[-1]) + 1, rows[-1][j - 1] + (one[i - 1] != two[j - 1]))
+                for back, aside, cost in SWAPS:
+                    if i >= back and j >= aside:
+                        swapped = (one[i - back] == two[j - 1]) & (one[i - 1] == two[j - aside])
+                        best = np.where(swapped, np.minimum(best, rows[i - back][j - aside] + cost), best)
+                row.append(best)
+            rows.append(row)
+        return pd.Series(rows[-1][-1], index=pairs.index)
+
+    pairs = pd.DataFrame({"a": a, "b": b})
+    found = [compare(same) for _, same in pairs.groupby([a.str.len(), b.str.len()])]
+    return pd.concat(found).reindex(pairs.index).astype("int32") if found else pd.Series([], dtype="int32")
+
+
+# One letter for the sound of each first consonant, vowel and last consonant of Hangul syllables, in the order of
+# Unicode; those that are easily taken for each other share a letter, "-" is silent.
+FIRST_SOUNDS = "ggnddrmbbss-jjjgdbh"
+VOWEL_SOUNDS = "aeAEoeOEvwxxVuWxyUzZi"
+LAST_SOUNDS = "-kkknnntlkmlllplmppttqttktpt"
+
+
+def phonetic_code(name: Column) -> Column:
+    """A code that names share if they sound alike: Soundex, or the sounds of all syllables for names in Hangul."""
+    def sounds(char: Column) -> Column:
+        n = F.ascii(char) - ord("\uac00")
+        letter = lambda letters, place: F.substring(F.lit(letters), place.cast("int") + 1, 1)
+        return F.when(n.between(0, 11171), F.concat(letter(FIRST_SOUNDS, n / 588), letter(VOWEL_SOUNDS, n % 588 / 28),
+                                                    letter(LAST_SOUNDS, n % 28))).otherwise("")
+
+    hangul = name.rlike("[\uac00-\ud7a3]")
+    return F.when(hangul, F.array_join(F.transform(F.split(name, ""), sounds), "")).otherwise(F.soundex(name))
 
 
 # English stop words of the standard English analyzer.
@@ -179,7 +217,7 @@ def expand_synonyms(tokens: DataFrame, synonyms: DataFrame, key: str = "doc_id")
     """Add synonym tokens at the same position: ``tokens`` (key, pos, term), ``synonyms`` (term, synonym).
 
     Equivalent sets list each pair both ways; one-way rewrites list one
-    direction. The synonym table is a small dictionary and is broadcast.
+    direction.
     """
-    extra = tokens.join(F.broadcast(synonyms), "term").select(key, "pos", F.col("synonym").alias("term"))
+    extra = tokens.join(synonyms, "term").select(key, "pos", F.col("synonym").alias("term"))
     return tokens.select(key, "pos", "term").unionByName(extra).distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import scalar
+from tessera.operators.ranking import global_rank
 from tessera.operators.windows import tumbling_start
 from tessera.sources.tables import read_table
 
@@ -99,14 +100,13 @@ def approx_distinct_users(spark: SparkSession, base: str, lg_k: int = 12) -> Dat
 def composite_bucket_pages(spark: SparkSession, base: str, page_size: int = 1000) -> DataFrame:
     """All (country, device, day) buckets in key order, numbered into pages of ``page_size``.
 
-    Numbering runs over the aggregated buckets only, never over events.
+    Each country numbers its own buckets, after those of the countries before it.
     """
     e = events(spark, base)
     b = e.groupBy("country", "device_type", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("events"))
-    w = Window.orderBy(F.col("country").asc_nulls_first(), F.col("device_type").asc_nulls_first(),
-                       F.col("day").asc_nulls_first())
-    return b.select("country", "device_type", "day", "events",
-                    F.ceil(F.row_number().over(w) / page_size).cast("int").alias("page"))
+    country = F.when(F.col("country").isNull(), "").otherwise(F.concat(F.lit("-"), "country"))
+    ranked = global_rank(b, [F.col(c).asc_nulls_first() for c in ("device_type", "day")], country)
+    return ranked.select("country", "device_type", "day", "events", F.ceil(F.col("rank") / page_size).cast("int").alias("page"))
 
 
 def failed_auth_report(spark: SparkSession, base: str, min_failures: int = 3) -> DataFrame:

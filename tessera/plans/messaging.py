@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions import json as J
 from tessera.operators.sequence import position_in_partition, prior_max
 from tessera.sources import topics as T
+from tessera.sources.folders import next_run
 
 # Ordered validation rules of order ingest; the first failing rule names the error.
 ORDER_RULES = ("malformed_json", "missing_order_id", "missing_user_id", "bad_quantity", "bad_price")
@@ -196,13 +197,19 @@ def lifecycle_event_ingest(spark: SparkSession, base: str) -> DataFrame:
     out = p.select(
         "topic", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
         J.get_str(v, "orderId").alias("order_id"), "event_type", J.get_millis(v, "ts").alias("event_time"),
-        J.get_double(v, "amount").alias("amount"),
+        J.strict_number(v, "amount", "double").alias("amount"),
         F.when(is_inv, J.get_str(v, "productId")).alias("product_id"),
         F.when(is_inv, J.get_int(v, "quantity")).alias("quantity"),
         F.when(F.col("topic") == T.SHIPPING, J.get_str(v, "shippingMethod")).alias("shipping_method"))
     return out.where(F.col("order_id").isNotNull() & F.col("event_type").isNotNull())
 
 
+def write_lifecycle_events(events: DataFrame, path: str) -> None:
+    """Write the typed order-lifecycle table by topic and day of the event; ``latest_run`` finds the newest."""
+    (events.withColumn("event_date", F.to_date("event_time")).write.partitionBy("topic", "event_date")
+     .parquet(next_run(events.sparkSession, path)))
+
+
 def json_schema_profile(spark: SparkSession, base: str) -> DataFrame:
     """Top-level JSON fields per topic with the JSON types seen and how many values carry them."""
     r = T.with_json(T.distinct_records(T.topic_records(spark, base)))

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.text import phonetic_code
 from tessera.operators.buckets import histogram, range_buckets
 from tessera.operators.joins import asof_join, interval_join, scalar
 from tessera.operators.windows import day_spine
 from tessera.sources import topics as T
+from tessera.sources.folders import next_run
 from tessera.sources.tables import read_table
 
 # Order value classes: HIGH above 1000, MEDIUM above 100, else LOW; tax rate 10 %.
@@ -103,6 +105,20 @@ def order_enrichment(spark: SparkSession, base: str) -> DataFrame:
     return enrich_orders(_orders(spark, base))[0]
 
 
+def refused_orders(records: DataFrame) -> DataFrame:
+    """Orders that can't be enriched, with the reason in ``error``; those without an id count once per record."""
+    nameless = T.created_order_records(records).where(F.col("order_id").isNull()).dropDuplicates(["partition", "offset"])
+    return enrich_orders(T.created_orders(records))[1].unionByName(
+        nameless.withColumn("error", F.lit("missing_order_id")), allowMissingColumns=True)
+
+
+def write_enriched(records: DataFrame, valid_path: str, refused_path: str) -> None:
+    """Write the enriched orders and, apart from them, the refused ones; ``latest_run`` finds the newest of each."""
+    spark = records.sparkSession
+    refused_orders(records).write.parquet(next_run(spark, refused_path))
+    enrich_orders(T.created_orders(records))[0].write.parquet(next_run(spark, valid_path))
+
+
 def order_fanout(orders: DataFrame) -> DataFrame:
     """Route each order to its outputs: failed, or valid plus high_value and vip copies."""
     total = F.aggregate("items", F.lit(0.0),
@@ -530,14 +546,14 @@ def sound_alike_users(users: DataFrame) -> DataFrame:
 
     Group sizes come from an aggregation joined back, so no pairs are formed.
     """
-    u = users.where(F.col("username").isNotNull()).withColumn("phonetic_code", F.soundex("username"))
+    u = users.where(F.col("username").isNotNull()).withColumn("phonetic_code", phonetic_code(F.col("username")))
     sizes = u.groupBy("phonetic_code").agg(F.count(F.lit(1)).alias("n"))
     return u.join(sizes, "phonetic_code").where(F.col("n") > 1).select(
         "user_id", "username", "phonetic_code", (F.col("n") - 1).alias("sound_alike_users"))
 
 
 def phonetic_name_match(spark: SparkSession, base: str) -> DataFrame:
-    """Current customers whose names sound alike (same Soundex code)."""
+    """Current customers whose names sound alike (Soundex; Hangul by the sounds of its syllables)."""
     return sound_alike_users(current_users(T.topic_records(spark, base)))
 
 ORDER_ITEM_LINES_SQL = CREATED_ORDERS_SQL + """

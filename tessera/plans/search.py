@@ -124,8 +124,8 @@ def phrase_search(spark: SparkSession, base: str) -> DataFrame:
 
 
 @F.pandas_udf(IntegerType())
-def _osa(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([X.osa_distance(x, y) for x, y in zip(a, b)], dtype="int32")
+def _edits(a: pd.Series, b: pd.Series) -> pd.Series:
+    return X.edit_distances(a, b)
 
 
 def fuzzy_candidates(words: DataFrame, vocab: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -143,7 +143,7 @@ def fuzzy_term_search(spark: SparkSession, base: str) -> DataFrame:
     p = products(spark, base)
     name_terms = p.select("product_id", F.explode(X.analyze(F.col("name"))).alias("term")).distinct()
     vocab = name_terms.select("term").distinct()
-    cand = fuzzy_candidates(q, vocab).withColumn("distance", _osa(F.col("word"), F.col("term")))
+    cand = fuzzy_candidates(q, vocab).withColumn("distance", _edits(F.col("word"), F.col("term")))
     limit = F.when(F.length("word") > 5, 2).otherwise(1)
     m = cand.where(F.col("distance") <= limit)
     counts = name_terms.groupBy("term").agg(F.count(F.lit(1)).alias("products"))
@@ -334,17 +334,13 @@ def product_facets(spark: SparkSession, base: str, top_brands: int = 20) -> Data
     return c.where((F.col("facet") != "brand") | (F.col("rk") <= top_brands)).select("facet", "value", "count")
 
 
-def highlight(text: Column, tokens: Column, pre: str = "<em>", post: str = "</em>", fragments: int = 2,
-              size: int = 150) -> Column:
-    """Up to ``fragments`` sentences of ``text`` holding a query token, matches wrapped in tags.
-
-    Sentences without a match are skipped; fragments are cut to ``size`` characters.
-    """
+def highlight(text: Column, tokens: Column, pre: str = "<em>", post: str = "</em>", fragments: int | None = None) -> Column:
+    """The sentences of ``text`` that hold a query token (the first ``fragments``, if given), matches wrapped in tags."""
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])("), F.array_join(tokens, "|"), F.lit(r")(?![\p{L}\p{N}])"))
     sentences = F.split(X.strip_html(F.coalesce(text, F.lit(""))), r"(?<=[.!?])\s+")
     hits = F.filter(sentences, lambda s: F.regexp_like(s, pattern))
-    return F.transform(F.slice(hits, 1, fragments), lambda s: F.regexp_replace(
-        F.substring(s, 1, size), pattern, F.lit(f"{pre}$1{post}")))
+    return F.transform(F.slice(hits, 1, fragments) if fragments else hits,
+                       lambda s: F.regexp_replace(s, pattern, F.lit(f"{pre}$1{post}")))
 
 
 def highlight_snippets(spark: SparkSession, base: str, hits: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text as X
 from tessera.plans.search import fuzzy_candidates, products, queries
+from tessera.session import working_folder
 from tessera.sources.tables import read_table
 
 # Emoji and the word each counts as; the heart comes with or without its variation selector.
@@ -57,6 +58,59 @@ def corrected(q: DataFrame, vocabulary: DataFrame, max_edits: int = 2) -> DataFr
                        (F.col("edits0") + F.coalesce("edits1", F.lit(0))).cast("int").alias("distance"))
 
 
+def possible_bases(word: Column) -> Column:
+    """Every ``base`` that a word may be a form of, with the ``ending`` that leads to it.
+
+    One to four last characters give way to nothing, e or y, or to nothing with a doubled consonant made single.
+    At least three characters stay, or two before a y.
+    """
+    def cut(n: int) -> list[Column]:
+        stem, ending = F.substring(word, F.lit(1), F.length(word) - n), F.substring(word, -n, n)
+        made = lambda base, add, ok: F.when(ok, F.struct(base.alias("base"), F.concat(ending, F.lit(add)).alias("ending")))
+        double = F.substring(stem, -1, 1) == F.substring(stem, -2, 1)
+        return [made(stem, ">", F.length(stem) >= 3),
+                made(F.concat(stem, F.lit("e")), ">e", (F.length(stem) >= 3) & (ending != "e") & (n > 1)),
+                made(F.concat(stem, F.lit("y")), ">y", (F.length(stem) >= 2) & (n > 1)),
+                made(F.substring(stem, F.lit(1), F.length(stem) - 1), "=>", (F.length(stem) >= 4) & double)]
+
+    return F.array_compact(F.array(*[c for n in range(1, 5) for c in cut(n)]))
+
+
+def word_bases(words: DataFrame, min_words: int = 3, min_share: float = 0.2) -> DataFrame:
+    """``term, base``: the distinct terms of ``words`` and the word that each is a form of, itself if none.
+
+    Which endings make forms is learned from the words themselves: an ending counts if at least ``min_words``
+    words and ``min_share`` of all that could carry it lead to another known word. Of several bases the one
+    with the most regular ending is taken. Forms of forms end at the same base.
+    """
+    terms = words.select("term").where(F.col("term").isNotNull()).distinct()
+    tried = terms.select("term", F.inline(possible_bases(F.col("term"))))
+    led = tried.join(terms.select(F.col("term").alias("base"), F.lit(1).alias("known")), "base", "left")
+    share = F.count("known") / F.count(F.lit(1))
+    endings = led.groupBy("ending").agg(F.count("known").alias("led"), share.alias("share")).where(
+        (F.col("led") >= min_words) & (F.col("share") >= min_share))
+    best = led.where(F.col("known").isNotNull()).join(endings, "ending").groupBy("term").agg(
+        F.max_by("base", F.struct("share", F.length("base"), "base")).alias("base"))
+    path = working_folder(words.sparkSession, "word-bases")
+    terms.join(best, "term", "left").select("term", F.coalesce("base", "term").alias("base")).write.parquet(path)
+    step = words.sparkSession.read.parquet(path)
+    # A base is shorter than its form, so following twice as far each time soon reaches the end.
+    for _ in range(3):
+        onward = step.select(F.col("term").alias("base"), F.col("base").alias("next"))
+        step = step.join(onward, "base").select("term", F.col("next").alias("base"))
+    return step
+
+
+def catalog_word_forms(spark: SparkSession, base: str) -> DataFrame:
+    """Each term of the catalog with its base form and the number of products that hold any form of it."""
+    held = products(spark, base).select("product_id", F.explode(F.array_distinct(F.concat(
+        X.analyze(F.col("name")), X.analyze(F.col("description"))))).alias("term"))
+    forms = word_bases(held)
+    counts = held.join(forms, "term").select("product_id", "base").distinct().groupBy("base").agg(
+        F.count(F.lit(1)).alias("products"))
+    return forms.join(counts, "base").select("term", F.col("base").alias("base_form"), "products")
+
+
 def word_pairs(words: Column) -> Column:
     """Neighbouring words of an array as structs ``a, b``."""
     return F.transform(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),

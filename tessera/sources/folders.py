@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -19,3 +21,14 @@ def folder_names(spark: SparkSession, folder: str, prefix: str, holding: str = "
 def complete_folders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Sorted names of the folders that a finished Spark job has written."""
     return folder_names(spark, folder, prefix, "_SUCCESS")
+
+
+def next_run(spark: SparkSession, folder: str) -> str:
+    """A new folder below ``folder`` for one complete write; it sorts after all finished ones."""
+    done = complete_folders(spark, folder, "run=")
+    return f"{folder}/run={int(done[-1][4:16]) + 1 if done else 0:012d}-{uuid.uuid4().hex}"
+
+
+def latest_run(spark: SparkSession, folder: str) -> str:
+    """The newest finished write below ``folder``."""
+    return f"{folder}/{complete_folders(spark, folder, 'run=')[-1]}"

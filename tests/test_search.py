@@ -1,3 +1,7 @@
+import functools
+import itertools
+
+import pandas as pd
 import pytest
 
 from tessera.functions import text as X
@@ -56,11 +60,27 @@ def F_overlap(df):
     return F.size(F.array_intersect(X.deletions(df["a"], 2), X.deletions(df["b"], 2))) > 0
 
 
-def test_osa_distance():
-    assert X.osa_distance("abcd", "abdc") == 1
-    assert X.osa_distance("abcd", "badc") == 2
-    assert X.osa_distance("kitten", "sitting") == 3
-    assert X.osa_distance("", "ab") == 2
+def whole_distance(a, b):
+    """Damerau-Levenshtein distance by its recurrence, one pair at a time."""
+    @functools.cache
+    def d(i, j):
+        if not i or not j:
+            return i + j
+        best = min(d(i - 1, j) + 1, d(i, j - 1) + 1, d(i - 1, j - 1) + (a[i - 1] != b[j - 1]))
+        for k in range(1, i):
+            for m in range(1, j):
+                if a[k - 1] == b[j - 1] and a[i - 1] == b[m - 1]:
+                    best = min(best, d(k - 1, m - 1) + (i - k - 1) + 1 + (j - m - 1))
+        return best
+    return d(len(a), len(b))
+
+
+def test_edit_distances():
+    words = ["".join(w) for n in range(5) for w in itertools.product("ab가", repeat=n)]
+    pairs = pd.DataFrame([(a, b) for a in words for b in words[::3]], columns=["a", "b"])
+    want = [min(whole_distance(a, b), 3) for a, b in zip(pairs.a, pairs.b)]
+    assert X.edit_distances(pairs.a, pairs.b).clip(upper=3).tolist() == want
+    assert X.edit_distances(pd.Series(["ca", "kitten"]), pd.Series(["abc", "sitting"])).tolist() == [2, 3]
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])

@@ -1,13 +1,15 @@
 """Sinks write exactly the rows of their jobs, laid out as promised."""
 
+import datetime
 import os
 
 import pytest
 
 from pyspark.sql import functions as F
 
-from tessera.plans import applogs, messaging
+from tessera.plans import applogs, messaging, orders
 from tessera.sources import topics as T
+from tessera.sources.folders import latest_run
 
 
 def _rows(df):
@@ -33,10 +35,38 @@ def test_dated_sink_writes_each_row_under_its_destination(spark, sf, scratch_dir
     path = os.path.join(scratch_dir, "logs")
     rows = applogs.routed(applogs.logs(spark, sf))
     applogs.write_dated(rows, path)
-    back = spark.read.parquet(path).select("log_id", "env", "log_date", "route")
+    back = applogs.read_dated(spark, path).select("log_id", "env", "log_date", "route")
     assert _rows(back) == _rows(applogs.dated_log_sink(spark, sf))
 
 
+def test_dated_sink_replaces_whole_days(spark, scratch_dir):
+    path, schema = os.path.join(scratch_dir, "logs"), "log_id string, env string, log_date date, route string"
+    day = [datetime.date(2026, 3, d) for d in (1, 2, 3)]
+    first = [("a", "prod", day[0], "app"), ("b", "prod", day[1], "errors"), ("c", "test", day[1], "app")]
+    again = [("b", "prod", day[1], "http"), ("d", "prod", day[2], "app")]
+    for rows, want in ((first, first), (again, first[:1] + again), (again, first[:1] + again)):
+        applogs.write_dated(spark.createDataFrame(rows, schema), path)
+        back = applogs.read_dated(spark, path).select("log_id", "env", "log_date", "route")
+        assert _rows(back) == sorted(want)
+
+
+def test_refused_orders_and_lifecycle_events_are_written(spark, sf, scratch_dir):
+    records = T.topic_records(spark, sf)
+    created = T.created_order_records(records)
+    nameless = created.where("order_id IS NULL").select("partition", "offset").distinct().count()
+    valid, refused, events = (os.path.join(scratch_dir, n) for n in ("valid", "refused", "events"))
+    for _ in range(2):
+        orders.write_enriched(records, valid, refused)
+        messaging.write_lifecycle_events(messaging.lifecycle_event_ingest(spark, sf), events)
+        good, bad = (spark.read.parquet(latest_run(spark, p)) for p in (valid, refused))
+        assert sorted(map(str, good.collect())) == sorted(map(str, orders.order_enrichment(spark, sf).collect()))
+        assert bad.where("error = 'missing_order_id'").count() == nameless > 0
+        assert good.count() + bad.count() - nameless == T.created_orders(records).count()
+        want = messaging.lifecycle_event_ingest(spark, sf)
+        got = spark.read.parquet(latest_run(spark, events)).select(want.columns)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_keyed_sink_keeps_each_order_in_one_file_in_sequence(spark, sf, scratch_dir):
     path = os.path.join(scratch_dir, "keyed")
     df = messaging.keyed_partition_sink(spark, sf)
