@@ -189,18 +189,25 @@ def boolean_product_search(spark: SparkSession, base: str, k: int = 10) -> DataF
 
 
 def keyword_search(spark: SparkSession, base: str) -> DataFrame:
-    """Query strings with +required, -excluded and optional words, matched against name and description."""
+    """Query strings with +required, -excluded and optional words, matched against name and description.
+
+    A product holds a word of several parts, such as wi-fi, if it holds all of them.
+    """
     q = read_table(spark, base, "user_events").where(F.col("search_query").isNotNull()).select(
         search_query(F.col("search_query")).alias("query")).where(F.col("query") != "").distinct()
     words = q.select("query", F.explode(F.split("query", " ")).alias("w")).where(F.col("w") != "")
     kind = F.when(F.col("w").startswith("+"), "required").when(F.col("w").startswith("-"), "excluded").otherwise(
         "optional")
-    words = words.select("query", kind.alias("kind"),
-                         F.explode(X.analyze(F.regexp_replace("w", r"^[+-]", ""))).alias("term")).distinct()
+    words = words.select("query", kind.alias("kind"), F.array_sort(F.array_distinct(
+        X.analyze(F.regexp_replace("w", r"^[+-]", "")))).alias("tokens")).where(F.size("tokens") > 0).distinct()
     need = words.groupBy("query").agg(F.count_if(F.col("kind") == "required").alias("n_required"))
     terms = product_terms(products(spark, base)).select(
         "product_id", F.explode(F.array_distinct("terms")).alias("term"))
-    j = words.join(terms, "term").groupBy("query", "product_id").agg(
+    # Both groupings below share this one shuffle.
+    met = words.select("*", F.explode("tokens").alias("term")).join(terms, "term").repartition("query", "product_id")
+    held = met.groupBy("query", "product_id", "kind", "tokens").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") == F.size("tokens"))
+    j = held.groupBy("query", "product_id").agg(
         F.count_if(F.col("kind") == "required").alias("req"), F.count_if(F.col("kind") == "excluded").alias("exc"),
         F.count_if(F.col("kind") == "optional").alias("opt"))
     j = j.join(need, "query")
@@ -556,12 +563,15 @@ KEYWORD_SEARCH_SQL = PRODUCTS_SQL + """
 w AS (SELECT query, unnest(string_split(query, ' ')) AS w FROM q),
 k AS (SELECT DISTINCT query, CASE WHEN starts_with(w, '+') THEN 'required' WHEN starts_with(w, '-') THEN 'excluded'
                                   ELSE 'optional' END AS kind,
-             unnest(""" + ANALYZE_SQL.format(x="regexp_replace(w, '^[+-]', '')") + """) AS term FROM w WHERE w <> ''),
-need AS (SELECT query, count(*) FILTER (WHERE kind = 'required') AS nreq FROM k GROUP BY 1),
+             list_sort(list_distinct(""" + ANALYZE_SQL.format(x="regexp_replace(w, '^[+-]', '')") + """)) AS tokens
+      FROM w WHERE w <> ''),
+need AS (SELECT query, count(*) FILTER (WHERE kind = 'required') AS nreq FROM k WHERE len(tokens) > 0 GROUP BY 1),
 pt AS (SELECT DISTINCT product_id, unnest(terms) AS term FROM d),
+kt AS (SELECT *, unnest(tokens) AS term FROM k),
+held AS (SELECT query, product_id, kind, tokens FROM kt JOIN pt USING (term) GROUP BY ALL HAVING count(*) = len(tokens)),
 m AS (SELECT query, product_id, count(*) FILTER (WHERE kind = 'required') AS req,
              count(*) FILTER (WHERE kind = 'excluded') AS exc, count(*) FILTER (WHERE kind = 'optional') AS opt
-      FROM k JOIN pt USING (term) GROUP BY 1, 2)
+      FROM held GROUP BY 1, 2)
 SELECT query, product_id, CAST(opt AS INTEGER) AS matched_optional FROM m JOIN need USING (query)
 WHERE exc = 0 AND req = nreq AND (nreq > 0 OR opt > 0)
 """

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.text import phonetic_code
-from tessera.plans import applogs, rawlogs, search, wording
+from tessera.plans import applogs, metrics, rawlogs, search, wording
 from tessera.sources.tables import read_table, table_path
 
 
@@ -90,3 +90,25 @@ def test_tenant_usage(spark, sf, scratch_dir):
     got = {(r.tenant, r.doc_type): (r.documents, r.active_days, r.first_day.day, r.last_day.day, r.docs_per_active_day)
            for r in applogs.tenant_usage(spark, scratch_dir).collect()}
     assert got == {("web", "INFO"): (3, 2, 1, 4, 1.5), ("unknown", "INFO"): (1, 1, 2, 2, 1.0), ("web", "ERROR"): (1, 1, 2, 2, 1.0)}
+
+
+def test_search_words_of_several_parts(spark, sf, scratch_dir):
+    names = {"p1": "Wi-Fi router", "p2": "Wi router", "p3": "Fi lamp wi"}
+    small_table(spark, sf, scratch_dir, "product_catalog", [{"product_id": i, "name": n} for i, n in names.items()])
+    asked = ["wi-fi", "+wi-fi router", "router -wi-fi", "+!! lamp"]
+    small_table(spark, sf, scratch_dir, "user_events", [{"event_id": q, "search_query": q} for q in asked])
+    got = sorted(map(tuple, search.keyword_search(spark, scratch_dir).collect()))
+    assert got == [("+!! lamp", "p3", 1), ("+wi-fi router", "p1", 1), ("+wi-fi router", "p3", 0), ("router -wi-fi", "p2", 1),
+                   ("wi-fi", "p1", 1), ("wi-fi", "p3", 1)]
+
+
+def test_smoothed_rates_fill_missing_hours(spark, sf, scratch_dir):
+    counts = {0: 0, 1: 3600, 2: 7200, 4: 14400}
+    rows = [{"name": "http_requests_total", "labels": {"service": "web"}, "ts": dt.datetime(2026, 3, 1, h), "value": float(v)}
+            for h, v in counts.items()]
+    small_table(spark, sf, scratch_dir, "metric_samples", rows)
+    got = metrics.series_smoothing(spark, scratch_dir).sort("hour").collect()
+    assert [(r.hour.hour, r.rate) for r in got] == [(1, 1.0), (2, 1.0), (3, 0.0), (4, 2.0)]
+    assert [r.ewma for r in got] == pytest.approx([1, 1, 0.7, 1.09])
+    assert [r.holt for r in got] == pytest.approx([1, 1, 0.67, 1.0789])
+    assert [r.holt_winters for r in got] == pytest.approx([1, 1, 0.67, 1.0789])
