@@ -27,8 +27,12 @@ def value_range(value: Column) -> Column:
 
 
 def join_same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys``, null being a key like any other. ``right`` has no other columns of ``left``'s names."""
-    other = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    """Join on ``keys``, null being a key like any other. ``right`` has no other columns of ``left``'s names.
+
+    Both sides are merged: judged by the size of a compressed file, a table of groups may seem small enough to go whole
+    through the driver when it isn't.
+    """
+    other = right.withColumnsRenamed({k: f"_{k}" for k in keys}).hint("merge")
     same = reduce(and_, [left[k].eqNullSafe(other[f"_{k}"]) for k in keys])
     return left.join(other, same, how).drop(*[f"_{k}" for k in keys])
 
