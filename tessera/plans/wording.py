@@ -39,18 +39,19 @@ def corrected(q: DataFrame, vocabulary: DataFrame, max_edits: int = 2) -> DataFr
     ``q`` has ``query`` and ``tokens``, ``vocabulary`` has ``term``. Unknown words are counted by position.
     """
     placed = q.select("query", F.posexplode("tokens").alias("pos", "word"))
-    unknown = placed.join(vocabulary.withColumnRenamed("term", "word"), "word", "left_anti")
+    # Joins are merged: compressed texts look small enough to send whole to every task, what comes of them isn't.
+    unknown = placed.join(vocabulary.withColumnRenamed("term", "word").hint("merge"), "word", "left_anti")
     places = unknown.groupBy("query").agg(F.sort_array(F.collect_list("pos")).alias("places")).where(F.size("places") <= 2)
-    near = (fuzzy_candidates(unknown.join(places, "query", "left_semi").select("word").distinct(), vocabulary, max_edits)
+    near = (fuzzy_candidates(unknown.join(places.hint("merge"), "query", "left_semi").select("word").distinct(), vocabulary, max_edits)
             .withColumn("edits", F.levenshtein("word", "term")).where(F.col("edits") <= max_edits))
-    todo = q.join(places, "query")
+    todo = q.join(places.hint("merge"), "query")
 
     def fixes(i: int) -> DataFrame:
         pos = F.get("places", F.lit(i))
         at = todo.where(F.size("places") > i).select("query", pos.alias(f"pos{i}"), F.get("tokens", pos).alias("word"))
-        return at.join(near, "word").select("query", f"pos{i}", F.col("term").alias(f"term{i}"), F.col("edits").alias(f"edits{i}"))
+        return at.join(near.hint("merge"), "word").select("query", f"pos{i}", F.col("term").alias(f"term{i}"), F.col("edits").alias(f"edits{i}"))
 
-    both = todo.join(fixes(0), "query").join(fixes(1), "query", "left").where(
+    both = todo.join(fixes(0).hint("merge"), "query").join(fixes(1).hint("merge"), "query", "left").where(
         (F.size("places") == 1) | F.col("term1").isNotNull())
     words = F.transform("tokens", lambda t, i: F.when(i == F.col("pos0"), F.col("term0"))
                         .when(i == F.col("pos1"), F.col("term1")).otherwise(t))
@@ -119,10 +120,10 @@ def word_pairs(words: Column) -> Column:
 
 def in_one_product(phrases: DataFrame, terms: DataFrame, frequency: DataFrame) -> DataFrame:
     """The ``words`` arrays whose words all stand in one product, looked up by the rarest of them."""
-    each = phrases.select("words", F.explode("words").alias("term")).join(frequency, "term")
+    each = phrases.select("words", F.explode("words").alias("term")).join(frequency.hint("merge"), "term")
     rarest = each.groupBy("words").agg(F.min_by("term", F.struct("n", "term")).alias("term"))
     held = terms.select("terms", F.explode("terms").alias("term"))
-    return rarest.join(held, "term").where(F.size(F.array_except("words", "terms")) == 0).select("words").distinct()
+    return rarest.join(held.hint("merge"), "term").where(F.size(F.array_except("words", "terms")) == 0).select("words").distinct()
 
 
 def phrase_suggest(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
@@ -135,13 +136,15 @@ def phrase_suggest(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
                                      X.analyze(F.col("description")).alias("description"))
     terms = p.select(F.array_distinct(F.concat("name", "description")).alias("terms"))
     frequency = terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    found = corrected(queries(spark, base).where(F.size("tokens") >= 2), frequency.select("term"))
+    corrections = working_folder(spark, "corrections")
+    corrected(queries(spark, base).where(F.size("tokens") >= 2), frequency.select("term")).write.parquet(corrections)
+    found = spark.read.parquet(corrections)
     phrases = in_one_product(found.select("words").distinct(), terms, frequency)
     seen = (p.select(F.explode(F.concat(word_pairs(F.col("name")), word_pairs(F.col("description")))).alias("pair"))
             .groupBy("pair").agg(F.count(F.lit(1)).alias("times")))
-    scores = (phrases.select("words", F.explode(word_pairs(F.col("words"))).alias("pair")).join(seen, "pair", "left")
+    scores = (phrases.select("words", F.explode(word_pairs(F.col("words"))).alias("pair")).join(seen.hint("merge"), "pair", "left")
               .groupBy("words").agg(F.coalesce(F.sum("times"), F.lit(0)).alias("score")))
-    ranked = found.join(scores, "words").withColumn("suggestion", F.array_join("words", " "))
+    ranked = found.join(scores.hint("merge"), "words").withColumn("suggestion", F.array_join("words", " "))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "distance", "suggestion")
     return ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query", "rank", "suggestion", "score", "distance")

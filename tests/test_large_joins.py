@@ -1,5 +1,5 @@
 from tessera.operators.quantiles import nearest_ranks
-from tessera.plans import search
+from tessera.plans import search, wording
 
 
 def plan(df):
@@ -20,3 +20,10 @@ def test_phrases_meet_only_where_their_rarest_pair_stands(spark):
     found = search.phrase_matches(asked, docs)
     assert sorted(map(tuple, found.collect())) == [("a b", "p1", 2), ("a b a b", "p1", 1), ("a b c", "p1", 1), ("c", "p1", 1), ("c", "p3", 1)]
     assert "Broadcast" not in plan(found)
+
+
+def test_corrections_stay_off_the_driver(spark):
+    queries = spark.createDataFrame([("red shoo", ["red", "shoo"])], "query string, tokens array<string>")
+    found = wording.corrected(queries, spark.createDataFrame([("red",), ("shoe",), ("shop",)], "term string"))
+    assert sorted(map(tuple, found.collect())) == [("red shoo", ["red", "shoe"], 1), ("red shoo", ["red", "shop"], 1)]
+    assert "Broadcast" not in plan(found)
